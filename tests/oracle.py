@@ -1,0 +1,63 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+FEED_TABLES = ("raw_customers", "raw_users", "raw_subscriptions", "raw_payments", "raw_usage_events")
+
+
+def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in FEED_TABLES:
+        path = os.path.join(raw_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return value.quantize(decimal.Decimal("0.01"))
+    if isinstance(value, dt.datetime):
+        return value.date() if value.time() == dt.time() else value
+    return value
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def rows_of_spark(df, columns=None):
+    cols = columns or df.columns
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=_key)
+
+
+def rows_of_sql(con, sql, columns):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_key)
+
+
+def assert_matches_sql(df, sql, raw_dir, columns=None, rel_tol=1e-9):
+    cols = columns or df.columns
+    got = rows_of_spark(df, cols)
+    want = rows_of_sql(duck(raw_dir), sql, cols)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        for a, b, name in zip(g, w, cols):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-12), f"{name}: {g} != {w}"
+            else:
+                assert a == b, f"{name}: {g} != {w}"
