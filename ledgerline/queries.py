@@ -12,9 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import gold, silver
+import uuid
+from functools import reduce
+
+from pyspark.sql import functions as F
+
+from ledgerline import refresh
+from ledgerline.plans import gold, profile, quality, silver
+from ledgerline.schemas import FEEDS
 from ledgerline.session import scratch_root
-from ledgerline.sources.raw import read_feed
+from ledgerline.sources.raw import read_feed, read_feed_as_is
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -104,3 +111,110 @@ def gold_dashboard_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     wh.replace(dashboard, "gold.dashboard_monthly")
     return wh.read("gold.dashboard_monthly")
+
+
+# Quality rules and the audit log.
+
+
+def dq_primary_key_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.duplicate_customers(typed(spark, raw_dir, "customers"))
+
+
+def dq_foreign_key_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.users_without_customer(typed(spark, raw_dir, "users"), read_feed(spark, raw_dir, "customers"))
+
+
+def dq_foreign_key_subscriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.subscriptions_without_customer(
+        typed(spark, raw_dir, "subscriptions"), read_feed(spark, raw_dir, "customers")
+    )
+
+
+def dq_subscription_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.negative_subscription_amounts(typed(spark, raw_dir, "subscriptions"))
+
+
+def dq_payment_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.non_positive_payments(typed(spark, raw_dir, "payments"))
+
+
+def dq_event_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.negative_event_counts(typed(spark, raw_dir, "usage_events"))
+
+
+def _silver_frames(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {feed: typed(spark, raw_dir, feed) for feed in FEEDS}
+
+
+def audit_rejected_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Appends this run's audit records to the log and returns them as read back."""
+    wh = warehouse_for(spark, "audit_rejected_rows")
+    _, at = refresh.write_audit(wh, quality.violations(_silver_frames(spark, raw_dir)))
+    return wh.read(refresh.AUDIT_TABLE).where(F.col("rejected_at") == F.lit(at).cast("timestamp"))
+
+
+def dq_violation_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.violation_summary(quality.violations(_silver_frames(spark, raw_dir)))
+
+
+def audit_payload_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.payload_key_counts(quality.violations(_silver_frames(spark, raw_dir)))
+
+
+def feed_parse_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    parts = [profile.parse_profile(read_feed_as_is(spark, raw_dir, feed), feed) for feed in FEEDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def duplicate_event_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profile.duplicate_deliveries(read_feed(spark, raw_dir, "usage_events"))
+
+
+# Refresh jobs.
+
+
+def _raw_bronze(spark: SparkSession, raw_dir: str) -> refresh.BronzeSource:
+    return lambda feed: read_feed(spark, raw_dir, feed)
+
+
+def refresh_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, "refresh_silver")
+    return refresh.counts_frame(spark, refresh.refresh_silver(wh, _raw_bronze(spark, raw_dir)))
+
+
+def refresh_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver is stored first so the gold refresh reads stored silver tables."""
+    wh = warehouse_for(spark, "refresh_gold")
+    for feed in ("subscriptions", "usage_events"):
+        wh.replace(typed(spark, raw_dir, feed), f"silver.{feed}")
+    return refresh.counts_frame(spark, refresh.refresh_gold(wh))
+
+
+def refresh_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, "refresh_all")
+    return refresh.counts_frame(spark, refresh.refresh_all(wh, _raw_bronze(spark, raw_dir)))
+
+
+def refresh_rerun_idempotent(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Two full refreshes in a row; compares each table's rows after the first and second run."""
+    wh = warehouse_for(spark, f"refresh_rerun_idempotent/{uuid.uuid4().hex}")
+    bronze = _raw_bronze(spark, raw_dir)
+    first_counts = refresh.refresh_all(wh, bronze)
+    tables = tuple(t for t, _ in first_counts)
+    first = refresh.table_fingerprints(wh, tables)
+    refresh.refresh_all(wh, bronze)
+    second = refresh.table_fingerprints(wh, tables)
+    rows = [(t, first[t][0], second[t][0], first[t] == second[t]) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, same_content boolean")
+
+
+def refresh_restart_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A refresh stopped after a few tables, then rerun to completion; returns silver and gold counts."""
+    wh = warehouse_for(spark, "refresh_restart_after_stop")
+    bronze = _raw_bronze(spark, raw_dir)
+    try:
+        refresh.refresh_all(wh, bronze, on_written=refresh.stop_after(3))
+    except refresh.RefreshStopped:
+        pass
+    counts = refresh.refresh_all(wh, bronze)
+    return refresh.counts_frame(spark, [(t, n) for t, n in counts if t != refresh.AUDIT_TABLE])
