@@ -90,19 +90,14 @@ def silver(feed: str) -> str:
     return f"SELECT {body} FROM ({b}) b"
 
 
-# Calendar of month starts used to expand intervals by a range join.
-CALENDAR = (
-    "SELECT CAST(m AS DATE) AS month "
-    "FROM range(TIMESTAMP '0001-01-01', TIMESTAMP '9999-12-02', INTERVAL 1 MONTH) t(m)"
-)
-
-
 def expanded_subscriptions() -> str:
-    """Typed subscription rows joined to every calendar month they cover."""
+    """Typed subscription rows repeated for every calendar month they cover."""
+    lo = "CAST(date_trunc('month', s.start_date) AS DATE)"
+    hi = "CAST(date_trunc('month', coalesce(s.end_date, s.start_date)) AS DATE)"
     return (
-        f"SELECT s.*, c.month FROM ({silver('subscriptions')}) s JOIN ({CALENDAR}) c "
-        "ON c.month >= CAST(date_trunc('month', s.start_date) AS DATE) "
-        "AND c.month <= CAST(date_trunc('month', coalesce(s.end_date, s.start_date)) AS DATE)"
+        f"SELECT s.*, CAST(g.m AS DATE) AS month FROM ({silver('subscriptions')}) s, "
+        f"LATERAL (SELECT unnest(generate_series({lo}, {hi}, INTERVAL 1 MONTH)) AS m) g "
+        f"WHERE s.start_date IS NOT NULL AND {hi} >= {lo}"
     )
 
 

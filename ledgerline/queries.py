@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from ledgerline import refresh
-from ledgerline.plans import gold, profile, quality, silver
+from ledgerline.plans import engagement, gold, payments, profile, quality, revenue, silver
 from ledgerline.schemas import FEEDS
 from ledgerline.session import scratch_root
 from ledgerline.sources.raw import read_feed, read_feed_as_is
@@ -218,3 +218,136 @@ def refresh_restart_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
         pass
     counts = refresh.refresh_all(wh, bronze)
     return refresh.counts_frame(spark, [(t, n) for t, n in counts if t != refresh.AUDIT_TABLE])
+
+
+# Revenue.
+
+
+def subscription_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.subscription_months(typed(spark, raw_dir, "subscriptions"))
+
+
+def customer_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.customer_months(typed(spark, raw_dir, "subscriptions"))
+
+
+def customer_first_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.customer_first_month(typed(spark, raw_dir, "subscriptions"))
+
+
+def mrr_by_plan_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.mrr_by_plan_monthly(typed(spark, raw_dir, "subscriptions"))
+
+
+def mrr_by_country_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.mrr_by_country_monthly(typed(spark, raw_dir, "subscriptions"), read_feed(spark, raw_dir, "customers"))
+
+
+def mrr_rollup_country_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.mrr_rollup_country_plan(
+        typed(spark, raw_dir, "subscriptions"), read_feed(spark, raw_dir, "customers"))
+
+
+def mrr_movement_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    return revenue.mrr_movement_monthly(subs, gold.mrr_monthly(subs))
+
+
+def top_customers_by_mrr(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.top_customers_by_mrr(typed(spark, raw_dir, "subscriptions"))
+
+
+def arpa_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.arpa_monthly(typed(spark, raw_dir, "subscriptions"))
+
+
+def mrr_growth_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.mrr_growth_monthly(gold.mrr_monthly(typed(spark, raw_dir, "subscriptions")))
+
+
+def billed_vs_collected_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    mrr = gold.mrr_monthly(typed(spark, raw_dir, "subscriptions"))
+    return revenue.billed_vs_collected_monthly(mrr, typed(spark, raw_dir, "payments"))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    last = revenue.customer_months(subs).agg(F.max("month")).first()[0]
+    return revenue.customer_cohort_retention(subs, last)
+
+
+def churn_by_industry_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.churn_by_industry_monthly(
+        typed(spark, raw_dir, "subscriptions"), read_feed(spark, raw_dir, "customers"))
+
+
+# Payments.
+
+
+def payments_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.payments_monthly(typed(spark, raw_dir, "payments"))
+
+
+def payment_failure_rate_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.payment_failure_rate_monthly(typed(spark, raw_dir, "payments"))
+
+
+def customer_revenue_lifetime(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.customer_revenue_lifetime(typed(spark, raw_dir, "payments"))
+
+
+def payments_without_subscription(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.payments_without_subscription(
+        typed(spark, raw_dir, "payments"), read_feed(spark, raw_dir, "subscriptions"))
+
+
+def payment_subscription_asof(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.payment_subscription_asof(
+        typed(spark, raw_dir, "payments"), typed(spark, raw_dir, "subscriptions"))
+
+
+# Engagement and accounts.
+
+
+def event_type_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.event_type_monthly(typed(spark, raw_dir, "usage_events"))
+
+
+def user_activity_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.user_activity_streaks(typed(spark, raw_dir, "usage_events"))
+
+
+def rolling_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.rolling_active_users(typed(spark, raw_dir, "usage_events"))
+
+
+def user_engagement_by_customer_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.user_engagement_by_customer_monthly(
+        typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"))
+
+
+def inactive_paying_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.inactive_paying_customers(
+        typed(spark, raw_dir, "subscriptions"), typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"))
+
+
+def customer_360_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.customer_360_monthly(
+        typed(spark, raw_dir, "subscriptions"),
+        typed(spark, raw_dir, "usage_events"),
+        typed(spark, raw_dir, "users"),
+        typed(spark, raw_dir, "payments"),
+    )
+
+
+def users_per_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.users_per_customer(read_feed(spark, raw_dir, "customers"), typed(spark, raw_dir, "users"))
+
+
+def customer_active_spells(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.customer_active_spells(typed(spark, raw_dir, "subscriptions"))
+
+
+def customers_without_subscription(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.customers_without_subscription(
+        typed(spark, raw_dir, "customers"), read_feed(spark, raw_dir, "subscriptions"))
