@@ -18,9 +18,10 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from ledgerline import refresh
-from ledgerline.plans import engagement, gold, payments, profile, quality, revenue, silver
-from ledgerline.schemas import FEEDS
+from ledgerline.plans import engagement, gold, payments, profile, quality, reports, revenue, silver
+from ledgerline.schemas import FEEDS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from ledgerline.session import scratch_root
+from ledgerline.sources import export, jdbc
 from ledgerline.sources.raw import read_feed, read_feed_as_is
 from ledgerline.sources.warehouse import Warehouse
 
@@ -351,3 +352,99 @@ def customer_active_spells(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customers_without_subscription(spark: SparkSession, raw_dir: str) -> DataFrame:
     return engagement.customers_without_subscription(
         typed(spark, raw_dir, "customers"), read_feed(spark, raw_dir, "subscriptions"))
+
+
+# Reports and reconciliation.
+
+
+def _marts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    subs = typed(spark, raw_dir, "subscriptions")
+    events = typed(spark, raw_dir, "usage_events")
+    mrr = gold.mrr_monthly(subs)
+    active = gold.active_customers_monthly(subs)
+    churn = gold.churn_from_active(active)
+    dau_mau = gold.dau_mau_monthly(events)
+    return {
+        "mrr": mrr,
+        "active": active,
+        "churn": churn,
+        "dau_mau": dau_mau,
+        "dashboard": gold.dashboard_monthly(mrr, active, churn, dau_mau),
+    }
+
+
+def first_months_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.first_months(gold.mrr_monthly(typed(spark, raw_dir, "subscriptions")))
+
+
+def report_kpi_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.kpi_snapshot(_marts(spark, raw_dir)["dashboard"])
+
+
+def report_kpi_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.kpi_labels(reports.kpi_snapshot(_marts(spark, raw_dir)["dashboard"]))
+
+
+def report_trend_series(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.trend_series(_marts(spark, raw_dir)["dashboard"])
+
+
+def reconcile_mrr(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    return reports.reconcile_mrr(subs, gold.mrr_monthly(subs))
+
+
+def reconcile_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    return reports.reconcile_active_customers(subs, gold.active_customers_monthly(subs))
+
+
+def reconcile_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    events = typed(spark, raw_dir, "usage_events")
+    return reports.reconcile_engagement(events, gold.dau_mau_monthly(events))
+
+
+# Sinks and connectors.
+
+
+def export_marts_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exports four marts as headed CSV folders and summarises what reads back."""
+    root = workspace(spark, "export_marts_csv")
+    marts = _marts(spark, raw_dir)
+    exports = [
+        ("mrr_monthly", marts["mrr"], GOLD_SCHEMAS["mrr_monthly"]),
+        ("churn_monthly", marts["churn"], GOLD_SCHEMAS["customer_churn_monthly"]),
+        ("active_customers_monthly", marts["active"], GOLD_SCHEMAS["active_customers_monthly"]),
+        ("dau_mau_monthly", marts["dau_mau"], GOLD_SCHEMAS["dau_mau_monthly"]),
+    ]
+    summaries = []
+    for name, df, schema in exports:
+        path = f"{root}/{name}"
+        export.export_mart(df, path)
+        summaries.append(export.export_summary(export.read_export(spark, path, schema), name))
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def silver_events_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores typed usage events split by event_year and counts rows per year from the stored table."""
+    wh = warehouse_for(spark, "silver_events_by_year")
+    wh.replace(typed(spark, raw_dir, "usage_events"), "silver.usage_events", partition_by=["event_year"])
+    stored = wh.read("silver.usage_events")
+    return stored.groupBy("event_year").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def jdbc_table_transfer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Copies typed subscriptions into an embedded Derby database and reads them back.
+
+    The in-memory database lives in this process, which is the whole cluster
+    only in local mode; against a server database pass its URL to
+    sources.jdbc directly.
+    """
+    url = f"jdbc:derby:memory:ledgerline_{uuid.uuid4().hex};create=true"
+    table = "SILVER_SUBSCRIPTIONS"
+    subs = typed(spark, raw_dir, "subscriptions")
+    jdbc.write_table(subs, url, table, mode="overwrite")
+    back = jdbc.read_table(spark, url, table, pushDownPredicate="false")
+    columns = {c.lower(): c for c in back.columns}
+    schema = SILVER_SCHEMAS["subscriptions"]
+    return back.select(*[F.col(columns[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
