@@ -75,7 +75,11 @@ def dau_mau_monthly(events: DataFrame) -> DataFrame:
     monthly counts read that one exchange (Spark reuses it), so the event log
     is scanned once.  Average DAU is over days with activity only.
     """
-    user_days = _user_days(events)
+    return dau_mau_from_user_days(_user_days(events))
+
+
+def dau_mau_from_user_days(user_days: DataFrame) -> DataFrame:
+    """DAU/MAU mart from distinct (event_date, user_id) activity pairs, NULL users included."""
     daily = user_days.groupBy("event_date").agg(F.count("user_id").alias("dau"))
     avg_dau = daily.groupBy(F.trunc("event_date", "month").alias("month")).agg(F.avg("dau").alias("dau"))
     mau = user_days.groupBy(F.trunc("event_date", "month").alias("month")).agg(

@@ -24,6 +24,8 @@ from ledgerline.session import scratch_root
 from ledgerline.sources import export, jdbc
 from ledgerline.sources.raw import read_feed, read_feed_as_is
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.streaming import jobs
+from ledgerline.streaming.sources import stream_feed
 
 
 def workspace(spark: SparkSession, name: str) -> str:
@@ -448,3 +450,44 @@ def jdbc_table_transfer(spark: SparkSession, raw_dir: str) -> DataFrame:
     columns = {c.lower(): c for c in back.columns}
     schema = SILVER_SCHEMAS["subscriptions"]
     return back.select(*[F.col(columns[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Streams.  Each call uses a fresh run folder, so its checkpoint starts empty;
+# the stream runs twice on that checkpoint, the second run resuming from the
+# saved progress and finding nothing new.
+
+
+def _stream_run(spark: SparkSession, name: str) -> str:
+    return f"{workspace(spark, name)}/run-{uuid.uuid4().hex}"
+
+
+def stream_usage_silver_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_usage_silver_audit")
+    for _ in range(2):
+        jobs.silver_events_with_audit(
+            stream_feed(spark, raw_dir, "usage_events"), f"{run}/silver", f"{run}/audit", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/silver").drop("batch_id")
+
+
+def stream_dau_mau_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_dau_mau_monthly")
+    for _ in range(2):
+        jobs.dau_mau_incremental(
+            stream_feed(spark, raw_dir, "usage_events"), f"{run}/user_days", f"{run}/mart", f"{run}/checkpoint")
+    return spark.read.schema(GOLD_SCHEMAS["dau_mau_monthly"]).parquet(f"{run}/mart").select(
+        "month", "dau", "mau", "dau_mau_ratio")
+
+
+def stream_daily_active_watermark(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_daily_active_watermark")
+    for _ in range(2):
+        jobs.daily_active_with_watermark(
+            stream_feed(spark, raw_dir, "usage_events"), f"{run}/daily", f"{run}/checkpoint")
+    return spark.read.schema("event_date date, dau bigint").parquet(f"{run}/daily")
+
+
+def stream_payments_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_payments_monthly")
+    for _ in range(2):
+        jobs.payments_monthly_stream(stream_feed(spark, raw_dir, "payments"), f"{run}/mart", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/mart")
