@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from ledgerline import refresh
-from ledgerline.plans import engagement, gold, payments, profile, quality, reports, revenue, silver
+from ledgerline.plans import accounts, approx, engagement, gold, models, payments, profile, quality, reports, revenue, silver
 from ledgerline.schemas import FEEDS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from ledgerline.session import scratch_root
 from ledgerline.sources import export, jdbc
@@ -491,3 +491,64 @@ def stream_payments_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     for _ in range(2):
         jobs.payments_monthly_stream(stream_feed(spark, raw_dir, "payments"), f"{run}/mart", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/mart")
+
+
+# Approximate metrics.
+
+
+def approx_dau_mau_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_dau_mau_monthly(typed(spark, raw_dir, "usage_events"))
+
+
+def approx_event_count_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_event_count_quantiles(typed(spark, raw_dir, "usage_events"))
+
+
+def approx_heavy_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_heavy_users(typed(spark, raw_dir, "usage_events"))
+
+
+# Account structure and learned models.
+
+
+def duplicate_account_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    scratch_root(spark)
+    return accounts.duplicate_account_groups(typed(spark, raw_dir, "users"))
+
+
+def customer_state_steady_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Long-run share of each lifecycle state, next to the share observed in the last month."""
+    subs = typed(spark, raw_dir, "subscriptions")
+    last = models.observation_month(typed(spark, raw_dir, "payments"))
+    schema = "state string, steady_share double, current_share double, transitions bigint"
+    if last is None:
+        return spark.createDataFrame([], schema)
+    states = accounts.monthly_states(subs, last)
+    moves = {(r["from_state"], r["to_state"]): r["moves"] for r in accounts.transition_counts(states).collect()}
+    steady = accounts.steady_shares(moves)
+    current = states.where(F.col("month") == F.lit(last)).groupBy("state").agg(F.count(F.lit(1)).alias("n"))
+    steady_df = spark.createDataFrame(
+        [(s, steady[s], sum(n for (a, _), n in moves.items() if a == s)) for s in accounts.STATES],
+        "state string, steady_share double, transitions bigint")
+    total = current.agg(F.sum("n").alias("total")).select(F.lit(1).alias("_one"), "total")
+    shares = current.select(F.lit(1).alias("_one"), "state", "n").join(total, "_one").select(
+        "state", (F.col("n") / F.col("total")).alias("current_share"))
+    return steady_df.join(shares, "state", "left").select(
+        "state", "steady_share", F.coalesce("current_share", F.lit(0.0)).alias("current_share"), "transitions")
+
+
+def churn_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    features = models.churn_features(
+        subs, typed(spark, raw_dir, "payments"), typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"))
+    as_of = models.observation_month(typed(spark, raw_dir, "payments"))
+    return models.churn_risk_scores(features, as_of)
+
+
+def mrr_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    mrr = gold.mrr_monthly(typed(spark, raw_dir, "subscriptions"))
+    return models.mrr_forecast(mrr, models.observation_month(typed(spark, raw_dir, "payments")))
+
+
+def usage_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.usage_anomaly_days(gold.daily_active_users(typed(spark, raw_dir, "usage_events")))
