@@ -334,3 +334,33 @@ SELECT f.month, i.industry, count(*) AS active_customers,
 FROM f LEFT JOIN ({_INDUSTRY}) i ON i.customer_id = f.customer_id
 GROUP BY f.month, i.industry
 """
+
+
+def subscription_overlap_pairs(subscriptions: DataFrame) -> DataFrame:
+    """(customer_id, subscription_a, subscription_b, overlap_months) for a customer's subscriptions sharing months.
+
+    Distinct (customer, subscription, month) rows are joined to themselves on
+    (customer, month) with subscription_a < subscription_b.  Every joined row is
+    one shared month of a returned pair, so the work is proportional to the
+    output's total overlap, with no candidate pairs that fail a test.  A
+    customer-month with very many subscriptions is split across tasks by
+    adaptive skew-join handling.
+    """
+    known = subscriptions.where(F.col("customer_id").isNotNull() & F.col("subscription_id").isNotNull())
+    months = expand_months(known.select("customer_id", "subscription_id", "start_date", "end_date")).select(
+        "customer_id", "subscription_id", "month").distinct()
+    a = months.select("customer_id", "month", F.col("subscription_id").alias("subscription_a"))
+    b = months.select("customer_id", "month", F.col("subscription_id").alias("subscription_b"))
+    shared = a.join(b, ["customer_id", "month"]).where(F.col("subscription_a") < F.col("subscription_b"))
+    return shared.groupBy("customer_id", "subscription_a", "subscription_b").agg(
+        F.count(F.lit(1)).cast("int").alias("overlap_months"))
+
+
+SUBSCRIPTION_OVERLAP_PAIRS_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, subscription_id, month FROM ({_EXP}) x
+           WHERE customer_id IS NOT NULL AND subscription_id IS NOT NULL)
+SELECT a.customer_id, a.subscription_id AS subscription_a, b.subscription_id AS subscription_b,
+       CAST(count(*) AS INTEGER) AS overlap_months
+FROM m a JOIN m b ON a.customer_id = b.customer_id AND a.month = b.month AND a.subscription_id < b.subscription_id
+GROUP BY 1, 2, 3
+"""

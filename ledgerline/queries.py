@@ -552,3 +552,7 @@ def mrr_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def usage_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.usage_anomaly_days(gold.daily_active_users(typed(spark, raw_dir, "usage_events")))
+
+
+def subscription_overlap_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.subscription_overlap_pairs(typed(spark, raw_dir, "subscriptions"))
