@@ -31,8 +31,22 @@ def as_bronze(df: DataFrame, feed: str) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores over all of them.
+
+    A feed delivered as one large file with one row group is read by a single
+    task; parsing is the heavy per-row step, so the rows are redistributed
+    first.  Feeds of many files already yield enough splits and pass through
+    without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str, name: str = DEFAULT_NAME) -> DataFrame:
-    return as_bronze(spark.read.parquet(feed_path(folder, feed, name)), feed)
+    return as_bronze(spread(spark.read.parquet(feed_path(folder, feed, name))), feed)
 
 
 def read_feed_as_is(spark: SparkSession, folder: str, feed: str, name: str = DEFAULT_NAME) -> DataFrame:
