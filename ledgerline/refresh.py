@@ -41,7 +41,9 @@ def _done(hook: Hook | None, table: str, rows: int) -> None:
 def write_audit(wh: Warehouse, records: DataFrame, at: dt.datetime | None = None) -> tuple[int, dt.datetime]:
     """Append audit records stamped with one write time; returns (rows appended, write time)."""
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return wh.append(stamp(records, at), AUDIT_TABLE), at
+    wh.append(stamp(records, at), AUDIT_TABLE)
+    appended = wh.read(AUDIT_TABLE).where(F.col("rejected_at") == F.lit(at).cast("timestamp")).count()
+    return appended, at
 
 
 def refresh_silver(wh: Warehouse, bronze: BronzeSource, on_written: Hook | None = None) -> list[tuple[str, int]]:

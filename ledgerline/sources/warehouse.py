@@ -2,8 +2,8 @@
 
 A table name is ``<layer>.<table>`` (``silver.customers``) and lives in
 ``<root>/<layer>/<table>``.  Replacing a table is an overwrite write; appending
-adds files.  Row counts come from an observed metric of the write itself, so
-reporting them costs no second pass over the data.
+adds files.  Row counts are read back from the written files, where Parquet keeps them
+in each file's footer, so reporting them does not rescan the data.
 
 Overwrites are not atomic: a write stopped midway can leave a partial table.
 Every layer is rebuilt from the one below, so the recovery is to rerun the
@@ -12,10 +12,7 @@ refresh, which replaces each table whole.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -31,21 +28,19 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def _write(self, df: DataFrame, table: str, mode: str, partition_by: list[str] | None) -> int:
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode(mode)
+        writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        return int(obs.get["rows"])
+        return self.spark.read.parquet(self.path(table)).count()
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
         """Replace the table's rows and schema; returns the rows written."""
         return self._write(df, table, "overwrite", partition_by)
 
-    def append(self, df: DataFrame, table: str) -> int:
-        """Append rows, creating the table when absent; returns the rows appended."""
-        return self._write(df, table, "append", None)
+    def append(self, df: DataFrame, table: str) -> None:
+        """Append rows, creating the table when absent."""
+        df.write.mode("append").parquet(self.path(table))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
