@@ -69,27 +69,36 @@ def _user_days(events: DataFrame) -> DataFrame:
 
 
 def dau_mau_monthly(events: DataFrame) -> DataFrame:
-    """(month, dau, mau, dau_mau_ratio).
-
-    Distinct (day, user) pairs are computed once; both the daily and the
-    monthly counts read that one exchange (Spark reuses it), so the event log
-    is scanned once.  Average DAU is over days with activity only.
+    """(month, dau, mau, dau_mau_ratio) in one scan and one shuffle keyed by (month, user).
+
+    Each (month, user) keeps a 31-bit mask of its active days, combined
+    map-side, so a service user with a large share of all rows sends one small
+    row per month from each task.  Per month, MAU counts the non-NULL users;
+    the sum of their masks' bit counts is the sum of the daily distinct-user
+    counts, and the bit count of all masks OR-ed together (NULL users
+    included) is the number of days with activity, the divisor of average DAU.
     """
-    return dau_mau_from_user_days(_user_days(events))
+    act = events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull())
+    return dau_mau_from_user_days(act.select("event_date", "user_id"))
 
 
 def dau_mau_from_user_days(user_days: DataFrame) -> DataFrame:
-    """DAU/MAU mart from distinct (event_date, user_id) activity pairs, NULL users included."""
-    daily = user_days.groupBy("event_date").agg(F.count("user_id").alias("dau"))
-    avg_dau = daily.groupBy(F.trunc("event_date", "month").alias("month")).agg(F.avg("dau").alias("dau"))
-    mau = user_days.groupBy(F.trunc("event_date", "month").alias("month")).agg(
-        F.count_distinct("user_id").alias("mau")
+    """DAU/MAU mart from (event_date, user_id) activity rows, NULL users included; repeats are harmless."""
+    day_bit = F.expr("shiftleft(CAST(1 AS BIGINT), dayofmonth(event_date) - 1)")
+    per_user = user_days.groupBy(F.trunc("event_date", "month").alias("month"), "user_id").agg(
+        F.bit_or(day_bit).alias("days"))
+    known = F.col("user_id").isNotNull()
+    monthly = per_user.groupBy("month").agg(
+        F.count("user_id").alias("mau"),
+        F.sum(F.when(known, F.bit_count("days"))).alias("user_days"),
+        F.bit_count(F.bit_or("days")).alias("active_days"),
     )
-    return avg_dau.join(mau, "month").select(
+    dau = (F.coalesce(F.col("user_days"), F.lit(0)) / F.col("active_days")).cast("double")
+    return monthly.select(
         "month",
-        F.col("dau").cast("double").alias("dau"),
+        dau.alias("dau"),
         "mau",
-        F.try_divide(F.col("dau"), F.col("mau")).cast("double").alias("dau_mau_ratio"),
+        F.try_divide(dau, F.col("mau")).cast("double").alias("dau_mau_ratio"),
     )
 
 
