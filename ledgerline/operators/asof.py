@@ -25,24 +25,25 @@ def asof_match(
     matched: str = "matched_id",
 ) -> DataFrame:
     """`events` with `matched`: the candidate id of the same key with the latest date on or before
-    the event date, ties to the smallest id; NULL when none or when the key or date is NULL."""
+    the event date, ties to the smallest id (NULL ids last); NULL when none or when the key or date is NULL."""
     best = (
-        candidates.where(F.col(key).isNotNull() & F.col(candidate_date).isNotNull() & F.col(candidate_id).isNotNull())
+        candidates.where(F.col(key).isNotNull() & F.col(candidate_date).isNotNull())
         .groupBy(key, F.col(candidate_date).alias("_d"))
-        .agg(F.min(candidate_id).alias("_cand"))
+        .agg(F.struct(F.min(candidate_id).alias("id")).alias("_cand"))
     )
     asked = (
         events.where(F.col(key).isNotNull() & F.col(event_date).isNotNull())
         .select(key, F.col(event_date).alias("_d"))
         .distinct()
     )
-    # Candidates sort before events on the same date, so "on or before" holds.
+    # Candidates sort before events on the same date, so "on or before" holds.  A candidate is
+    # wrapped in a struct so that a candidate whose id is NULL still counts as the latest one.
     timeline = best.select(key, "_d", F.lit(0).alias("_kind"), "_cand").unionByName(
-        asked.select(key, "_d", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_cand"))
+        asked.select(key, "_d", F.lit(1).alias("_kind"), F.lit(None).cast("struct<id:string>").alias("_cand"))
     )
     w = Window.partitionBy(key).orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = timeline.select(
         key, "_d", "_kind", F.last("_cand", ignorenulls=True).over(w).alias("_answer")
-    ).where(F.col("_kind") == 1).select(F.col(key).alias("_k"), "_d", "_answer")
+    ).where(F.col("_kind") == 1).select(F.col(key).alias("_k"), "_d", F.col("_answer.id").alias("_answer"))
     cond = (F.col(key) == F.col("_k")) & (F.col(event_date) == F.col("_d"))
     return events.join(answers, cond, "left").drop("_k", "_d").withColumnRenamed("_answer", matched)

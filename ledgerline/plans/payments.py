@@ -93,7 +93,7 @@ SELECT p.payment_id, p.customer_id, p.payment_date, m.sid AS matched_subscriptio
        m.sid = p.subscription_id AS matches_own
 FROM p LEFT JOIN LATERAL (
   SELECT s.subscription_id AS sid FROM s
-  WHERE s.customer_id = p.customer_id AND s.start_date <= p.payment_date AND s.subscription_id IS NOT NULL
-  ORDER BY s.start_date DESC, s.subscription_id ASC LIMIT 1
+  WHERE s.customer_id = p.customer_id AND s.start_date <= p.payment_date
+  ORDER BY s.start_date DESC, s.subscription_id ASC NULLS LAST LIMIT 1
 ) m ON true
 """

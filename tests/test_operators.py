@@ -32,7 +32,7 @@ def test_orphans_respect_null_parent(spark):
 
 def test_asof_matches_brute_force(spark):
     subs = [("K1", d(0), "s2"), ("K1", d(0), "s1"), ("K1", d(10), "s3"), ("K2", d(5), "s4"),
-            ("K2", None, "s5"), (None, d(0), "s6"), ("K1", d(20), None)]
+            ("K2", None, "s5"), (None, d(0), "s6"), ("K1", d(20), None), ("K2", d(2), None), ("K2", d(2), "s7")]
     pays = [("p1", "K1", d(0)), ("p2", "K1", d(9)), ("p3", "K1", d(10)), ("p4", "K1", d(30)),
             ("p5", "K2", d(4)), ("p6", "K2", d(5)), ("p7", None, d(5)), ("p8", "K1", None), ("p8", "K1", d(9))]
     cand = spark.createDataFrame(subs, "k string, start date, sid string")
@@ -43,11 +43,12 @@ def test_asof_matches_brute_force(spark):
     def brute(k, day):
         if k is None or day is None:
             return None
-        ok = [(s, i) for kk, s, i in subs if kk == k and s is not None and i is not None and s <= day]
+        ok = [(s, i) for kk, s, i in subs if kk == k and s is not None and s <= day]
         if not ok:
             return None
         latest = max(s for s, _ in ok)
-        return min(i for s, i in ok if s == latest)
+        ids = [i for s, i in ok if s == latest and i is not None]
+        return min(ids) if ids else None
 
     want = sorted((p, str(day), brute(k, day)) for p, k, day in pays)
     assert got == want
