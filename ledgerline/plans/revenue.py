@@ -364,3 +364,56 @@ SELECT a.customer_id, a.subscription_id AS subscription_a, b.subscription_id AS
 FROM m a JOIN m b ON a.customer_id = b.customer_id AND a.month = b.month AND a.subscription_id < b.subscription_id
 GROUP BY 1, 2, 3
 """
+
+
+def net_revenue_retention_monthly(subscriptions: DataFrame) -> DataFrame:
+    """(month, starting_mrr, expansion_mrr, contraction_mrr, churned_mrr, net_retention, gross_retention).
+
+    Starting MRR is the previous calendar month's c(K, M-1) summed over the
+    customers present then; net retention is what those customers bring in
+    month M (expansion minus contraction and churn added to the start) over
+    the start, gross retention leaves expansion out.  Months whose previous
+    month had no paying customer are absent; new customers play no part.
+    """
+    p = _present_pairs(subscriptions).where(F.col("prev").isNotNull())
+    cur, prev = F.col("cur"), F.col("prev")
+    zero = F.lit(0).cast("decimal(28,2)")
+
+    def total(expr):
+        return F.coalesce(F.sum(expr), zero).cast("decimal(28,2)")
+
+    moves = p.groupBy("month").agg(
+        total(prev).alias("starting_mrr"),
+        total(F.when(cur > prev, cur - prev)).alias("expansion_mrr"),
+        total(F.when(prev > cur, prev - cur)).alias("contraction_mrr"),
+        total(F.when(cur.isNull(), prev)).alias("churned_mrr"),
+    )
+    start = F.col("starting_mrr").cast("double")
+    kept = F.col("starting_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+    return moves.select(
+        "month", "starting_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr",
+        F.when(start != 0, (kept + F.col("expansion_mrr")).cast("double") / start).alias("net_retention"),
+        F.when(start != 0, kept.cast("double") / start).alias("gross_retention"),
+    )
+
+
+NET_REVENUE_RETENTION_MONTHLY_SQL = f"""
+WITH c AS ({_C}),
+p AS (
+  SELECT CAST(b.month + INTERVAL 1 MONTH AS DATE) AS month, b.mrr AS prev, a.mrr AS cur
+  FROM c b LEFT JOIN c a ON a.customer_id = b.customer_id AND a.month = CAST(b.month + INTERVAL 1 MONTH AS DATE)
+),
+m AS (
+  SELECT month,
+    CAST(coalesce(sum(prev), 0) AS DECIMAL(28,2)) AS starting_mrr,
+    CAST(coalesce(sum(CASE WHEN cur > prev THEN cur - prev END), 0) AS DECIMAL(28,2)) AS expansion_mrr,
+    CAST(coalesce(sum(CASE WHEN prev > cur THEN prev - cur END), 0) AS DECIMAL(28,2)) AS contraction_mrr,
+    CAST(coalesce(sum(CASE WHEN cur IS NULL THEN prev END), 0) AS DECIMAL(28,2)) AS churned_mrr
+  FROM p GROUP BY month
+)
+SELECT *, CASE WHEN starting_mrr <> 0 THEN CAST(starting_mrr - contraction_mrr - churned_mrr + expansion_mrr AS DOUBLE)
+            / CAST(starting_mrr AS DOUBLE) END AS net_retention,
+       CASE WHEN starting_mrr <> 0 THEN CAST(starting_mrr - contraction_mrr - churned_mrr AS DOUBLE)
+            / CAST(starting_mrr AS DOUBLE) END AS gross_retention
+FROM m
+"""

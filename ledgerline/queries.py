@@ -556,3 +556,7 @@ def usage_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def subscription_overlap_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.subscription_overlap_pairs(typed(spark, raw_dir, "subscriptions"))
+
+
+def net_revenue_retention_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.net_revenue_retention_monthly(typed(spark, raw_dir, "subscriptions"))

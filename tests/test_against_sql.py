@@ -47,6 +47,7 @@ CASES = {
     "customer_cohort_retention": revenue.CUSTOMER_COHORT_RETENTION_SQL,
     "churn_by_industry_monthly": revenue.CHURN_BY_INDUSTRY_MONTHLY_SQL,
     "subscription_overlap_pairs": revenue.SUBSCRIPTION_OVERLAP_PAIRS_SQL,
+    "net_revenue_retention_monthly": revenue.NET_REVENUE_RETENTION_MONTHLY_SQL,
     "payments_monthly": payments.PAYMENTS_MONTHLY_SQL,
     "payment_failure_rate_monthly": payments.PAYMENT_FAILURE_RATE_MONTHLY_SQL,
     "customer_revenue_lifetime": payments.CUSTOMER_REVENUE_LIFETIME_SQL,
