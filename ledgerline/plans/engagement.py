@@ -147,7 +147,7 @@ def customers_without_subscription(customers: DataFrame, subscriptions: DataFram
 
 
 
-# Reference SQL over the raw tables.
+# Results stated as SQL over the raw tables, for checking with an independent engine.
 
 _ACT = q.activity()
 

@@ -115,7 +115,7 @@ def dashboard_monthly(
     )
 
 
-# Reference SQL over the raw tables for each mart.
+# Each mart stated as SQL over the raw tables, for checking with an independent engine.
 
 MRR_MONTHLY_SQL = f"""
 SELECT month, CAST(coalesce(sum(monthly_amount), 0) AS DECIMAL(28,2)) AS mrr,

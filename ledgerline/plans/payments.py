@@ -58,7 +58,7 @@ def payment_subscription_asof(payments: DataFrame, subscriptions: DataFrame) ->
     )
 
 
-# Reference SQL over the raw tables.
+# Results stated as SQL over the raw tables, for checking with an independent engine.
 
 _P = q.silver("payments")
 

@@ -91,7 +91,7 @@ def payload_key_counts(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the raw tables.
+# Results stated as SQL over the raw tables, for checking with an independent engine.
 
 _CUSTOMERS = q.silver("customers")
 

@@ -94,7 +94,7 @@ def _check(name: str, silver_side: DataFrame, gold_side: DataFrame, passed) -> D
     return joined.select(F.lit(name).alias("check_name"), "silver_value", "gold_value", passed.alias("passed"))
 
 
-# Reference SQL over the raw tables.
+# Results stated as SQL over the raw tables, for checking with an independent engine.
 
 FIRST_MONTHS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS row_number, month, mrr, active_subscriptions

@@ -199,7 +199,7 @@ def churn_by_industry_monthly(subscriptions: DataFrame, customers: DataFrame) ->
              (F.col("churned_customers") / F.col("active_customers")).cast("double").alias("churn_rate"))
 
 
-# Reference SQL over the raw tables.
+# Results stated as SQL over the raw tables, for checking with an independent engine.
 
 _EXP = q.expanded_subscriptions()
 

@@ -1,4 +1,4 @@
-"""Table contracts: the raw feed columns and the typed silver and gold schemas."""
+"""Table layouts: the raw feed columns and the typed silver and gold schemas."""
 
 from __future__ import annotations
 

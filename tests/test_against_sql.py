@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what DuckDB computes from that SQL over the same raw tables."""
+"""Every query stated as SQL returns exactly what DuckDB computes from that SQL over the same raw tables."""
 
 import os
 
@@ -9,7 +9,7 @@ from ledgerline.functions import sql_text
 from ledgerline.plans import engagement, gold, payments, profile, quality, reports, revenue
 
 from .conftest import DATA_ROOT
-from .oracle import assert_matches_sql
+from .sql_check import assert_matches_sql
 
 CASES = {
     "silver_customers": sql_text.silver("customers"),
@@ -82,6 +82,6 @@ if not os.path.isdir(os.path.join(DATA_ROOT, "odd")) and os.path.isdir(os.path.j
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_its_sql(spark, name, folder):
     raw_dir = os.path.join(DATA_ROOT, folder)
     assert_matches_sql(getattr(Q, name)(spark, raw_dir), CASES[name], raw_dir)
