@@ -82,11 +82,20 @@ def dau_mau_monthly(events: DataFrame) -> DataFrame:
     return dau_mau_from_user_days(act.select("event_date", "user_id"))
 
 
-def dau_mau_from_user_days(user_days: DataFrame) -> DataFrame:
-    """DAU/MAU mart from (event_date, user_id) activity rows, NULL users included; repeats are harmless."""
+def user_month_masks(user_days: DataFrame) -> DataFrame:
+    """(month, user_id, days): each user's active days of a month as bits 0-30 of a long, NULL users included.
+
+    OR-ing masks is idempotent and order-free, so masks from separate batches
+    or repeated rows merge into the same result.
+    """
     day_bit = F.expr("shiftleft(CAST(1 AS BIGINT), dayofmonth(event_date) - 1)")
-    per_user = user_days.groupBy(F.trunc("event_date", "month").alias("month"), "user_id").agg(
+    return user_days.groupBy(F.trunc("event_date", "month").alias("month"), "user_id").agg(
         F.bit_or(day_bit).alias("days"))
+
+
+def dau_mau_from_masks(masks: DataFrame) -> DataFrame:
+    """DAU/MAU mart from (month, user_id, days) masks; several masks per user and month are merged."""
+    per_user = masks.groupBy("month", "user_id").agg(F.bit_or("days").alias("days"))
     known = F.col("user_id").isNotNull()
     monthly = per_user.groupBy("month").agg(
         F.count("user_id").alias("mau"),
@@ -102,6 +111,11 @@ def dau_mau_from_user_days(user_days: DataFrame) -> DataFrame:
     )
 
 
+def dau_mau_from_user_days(user_days: DataFrame) -> DataFrame:
+    """DAU/MAU mart from (event_date, user_id) activity rows, NULL users included; repeats are harmless."""
+    return dau_mau_from_masks(user_month_masks(user_days))
+
+
 def dashboard_monthly(
     mrr: DataFrame, active_customers: DataFrame, churn: DataFrame, dau_mau: DataFrame
 ) -> DataFrame:

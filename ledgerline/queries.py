@@ -473,7 +473,7 @@ def stream_dau_mau_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     run = _stream_run(spark, "stream_dau_mau_monthly")
     for _ in range(2):
         jobs.dau_mau_incremental(
-            stream_feed(spark, raw_dir, "usage_events"), f"{run}/user_days", f"{run}/mart", f"{run}/checkpoint")
+            stream_feed(spark, raw_dir, "usage_events"), f"{run}/masks", f"{run}/mart", f"{run}/checkpoint")
     return spark.read.schema(GOLD_SCHEMAS["dau_mau_monthly"]).parquet(f"{run}/mart").select(
         "month", "dau", "mau", "dau_mau_ratio")
 

@@ -65,32 +65,33 @@ def silver_events_with_audit(
 
 
 def dau_mau_incremental(
-    bronze_stream: DataFrame, user_days_path: str, mart_path: str, checkpoint: str, trigger_once: bool = True
+    bronze_stream: DataFrame, masks_path: str, mart_path: str, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
     """Keep the DAU/MAU mart current as events arrive, late rows included.
 
-    Each batch appends its distinct (month, day, user) activity pairs to a table
-    partitioned by month, then recomputes only the months the batch touched
-    from that table and overwrites those months of the mart.  Repeated pairs,
-    from repeated rows or a replayed batch, do not change distinct counts.
-    The state is a table on shared storage, not executor memory, so it grows
-    with the data without limits on a state store.
+    Each batch reduces its activity to one active-days bit mask per
+    (month, user) and appends the masks to a table partitioned by month; it
+    then recomputes only the months the batch touched from that table and
+    overwrites those months of the mart.  Masks merge by OR, so repeated rows
+    and a replayed batch change nothing.  The state is a table on shared
+    storage with one row per user and month per batch (compactable by OR-ing),
+    not executor memory, so it grows with the data without limits on a state
+    store.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         typed = silver.silver_usage_events(batch)
         act = typed.where((F.col("event_count") > 0) & F.col("event_date").isNotNull())
-        pairs = act.select(F.trunc("event_date", "month").alias("month"), "event_date", "user_id").distinct()
-        pairs.persist()
-        pairs.write.mode("append").partitionBy("month").parquet(user_days_path)
+        masks = gold.user_month_masks(act.select("event_date", "user_id"))
+        masks.persist()
+        masks.write.mode("append").partitionBy("month").parquet(masks_path)
         # At most one value per calendar month.
-        touched = [r["month"] for r in pairs.select("month").distinct().collect()]
-        pairs.unpersist()
+        touched = [r["month"] for r in masks.select("month").distinct().collect()]
+        masks.unpersist()
         if not touched:
             return
-        stored = batch.sparkSession.read.parquet(user_days_path).where(F.col("month").isin(touched))
-        mart = gold.dau_mau_from_user_days(stored.select("event_date", "user_id").distinct())
-        _overwrite_partitions(mart, mart_path, ["month"])
+        stored = batch.sparkSession.read.parquet(masks_path).where(F.col("month").isin(touched))
+        _overwrite_partitions(gold.dau_mau_from_masks(stored), mart_path, ["month"])
 
     writer = bronze_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)
