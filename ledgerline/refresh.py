@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import stamp
 from ledgerline.plans import gold, quality, silver
-from ledgerline.schemas import FEEDS
+from ledgerline.schemas import FEEDS, SILVER_SCHEMAS
 from ledgerline.sources.warehouse import Warehouse
 
 BronzeSource = Callable[[str], DataFrame]
@@ -46,25 +46,35 @@ def write_audit(wh: Warehouse, records: DataFrame, at: dt.datetime | None = None
     return appended, at
 
 
+# The two large fact tables are stored split by year (their last column), so
+# readers that filter on the year skip the other folders.
+YEAR_SPLIT = {"payments": ["payment_year"], "usage_events": ["event_year"]}
+
+
 def refresh_silver(wh: Warehouse, bronze: BronzeSource, on_written: Hook | None = None) -> list[tuple[str, int]]:
     """Replace the five silver tables, customers first, then append the rules' audit records."""
     counts = []
     for feed in FEEDS:
         table = f"silver.{feed}"
-        rows = wh.replace(silver.BUILDERS[feed](bronze(feed)), table)
+        rows = wh.replace(silver.BUILDERS[feed](bronze(feed)), table, partition_by=YEAR_SPLIT.get(feed))
         counts.append((table, rows))
         _done(on_written, table, rows)
-    stored = {feed: wh.read(f"silver.{feed}") for feed in FEEDS}
+    stored = {feed: read_silver(wh, feed) for feed in FEEDS}
     appended, _ = write_audit(wh, quality.violations(stored))
     counts.append((AUDIT_TABLE, appended))
     _done(on_written, AUDIT_TABLE, appended)
     return counts
 
 
+def read_silver(wh: Warehouse, feed: str) -> DataFrame:
+    """A stored silver table with its declared column types, whatever its folders hold."""
+    return wh.read(f"silver.{feed}", SILVER_SCHEMAS[feed])
+
+
 def refresh_gold(wh: Warehouse, on_written: Hook | None = None) -> list[tuple[str, int]]:
     """Replace the five marts from stored silver; the churn mart and dashboard read stored marts."""
-    subs = wh.read("silver.subscriptions")
-    events = wh.read("silver.usage_events")
+    subs = read_silver(wh, "subscriptions")
+    events = read_silver(wh, "usage_events")
     steps = [
         ("gold.mrr_monthly", lambda: gold.mrr_monthly(subs)),
         ("gold.active_customers_monthly", lambda: gold.active_customers_monthly(subs)),
