@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import sql_text as q
 from ledgerline.operators.lookup import user_customers
+from ledgerline.plans.gold import engaged_events
 from ledgerline.operators.movement import customer_month_flags, customer_monthly_mrr
 from ledgerline.operators.rolling import trailing_distinct_counts
 from ledgerline.operators.runs import consecutive_runs, day_index, month_index
 
 
 def activity(events: DataFrame) -> DataFrame:
-    return events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull())
+    return engaged_events(events)
 
 
 def event_type_monthly(events: DataFrame) -> DataFrame:

@@ -15,6 +15,16 @@ from ledgerline.operators.months import expand_months
 from ledgerline.operators.movement import customer_month_flags, monthly_customer_counts
 
 
+def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
+    """Subscription rows whose status is active; revenue counts only these."""
+    return subscriptions.where(F.col("is_active"))
+
+
+def engaged_events(events: DataFrame) -> DataFrame:
+    """Usage rows that count as activity: a positive count on a known day."""
+    return events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull())
+
+
 def mrr_monthly(subscriptions: DataFrame) -> DataFrame:
     """(month, mrr, active_subscriptions) over active subscriptions expanded to months.
 
@@ -22,9 +32,7 @@ def mrr_monthly(subscriptions: DataFrame) -> DataFrame:
     Spark plans the distinct count as a two-level aggregation keyed first by
     (month, subscription_id), so no single month lands in one task unaggregated.
     """
-    active = subscriptions.where(F.col("is_active")).select(
-        "subscription_id", "start_date", "end_date", "monthly_amount"
-    )
+    active = active_subscriptions(subscriptions).select("subscription_id", "start_date", "end_date", "monthly_amount")
     return (
         expand_months(active)
         .groupBy("month")
@@ -64,8 +72,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def _user_days(events: DataFrame) -> DataFrame:
-    act = events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull())
-    return act.select("event_date", "user_id").distinct()
+    return engaged_events(events).select("event_date", "user_id").distinct()
 
 
 def dau_mau_monthly(events: DataFrame) -> DataFrame:
@@ -78,8 +85,7 @@ def dau_mau_monthly(events: DataFrame) -> DataFrame:
     counts, and the bit count of all masks OR-ed together (NULL users
     included) is the number of days with activity, the divisor of average DAU.
     """
-    act = events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull())
-    return dau_mau_from_user_days(act.select("event_date", "user_id"))
+    return dau_mau_from_user_days(engaged_events(events).select("event_date", "user_id"))
 
 
 def user_month_masks(user_days: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import stamp
 from ledgerline.plans import gold, quality, silver
-from ledgerline.schemas import FEEDS, SILVER_SCHEMAS
+from ledgerline.schemas import AUDIT_SCHEMA, FEEDS, SILVER_SCHEMAS, feed_schema
 from ledgerline.sources.warehouse import Warehouse
 
 BronzeSource = Callable[[str], DataFrame]
@@ -33,6 +33,16 @@ GOLD_TABLES = (
 )
 
 
+def create_layers(spark: SparkSession, wh: Warehouse) -> None:
+    """Empty bronze tables with their declared all-text schemas, and the audit log if it is absent.
+
+    Bronze tables are recreated empty; the audit log keeps whatever it holds.
+    """
+    for feed in FEEDS:
+        wh.replace(spark.createDataFrame([], feed_schema(feed)), f"bronze.{feed}")
+    wh.append(spark.createDataFrame([], AUDIT_SCHEMA), AUDIT_TABLE)
+
+
 def _done(hook: Hook | None, table: str, rows: int) -> None:
     if hook is not None:
         hook(table, rows)

@@ -89,3 +89,14 @@ def test_refresh_recovers_after_a_stop(spark, small_dir, tmp_path):
     refresh.refresh_all(clean, bronze)
     tables = refresh.SILVER_TABLES + refresh.GOLD_TABLES
     assert refresh.table_fingerprints(wh, tables) == refresh.table_fingerprints(clean, tables)
+
+
+def test_create_layers_makes_empty_typed_tables_and_keeps_the_audit_log(spark, tmp_path):
+    wh = Warehouse(spark, fresh(tmp_path))
+    refresh.create_layers(spark, wh)
+    assert wh.read("bronze.customers").columns == FEED_COLUMNS["customers"]
+    assert wh.read("bronze.usage_events").count() == 0
+    refresh.write_audit(wh, spark.createDataFrame([("silver.x", "R", "why", "{}")],
+                                                  "table_name string, rule_name string, rejected_reason string, row_data string"))
+    refresh.create_layers(spark, wh)
+    assert wh.read(refresh.AUDIT_TABLE).count() == 1
