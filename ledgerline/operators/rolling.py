@@ -5,46 +5,55 @@ has an activity day in [t - L + 1, t].  Per user, activity days closer than L
 apart merge into one covered interval [first, last + L - 1]; the count for a
 day is then the number of intervals covering it, a running sum of +1/-1
 boundary markers over the calendar.  Work is proportional to the distinct
-(user, day) pairs, not to pairs times L, and the per-user window holds at most
-one row per calendar day.  The final running sum runs over one row per
-calendar day between the first and last activity, which the calendar bounds.
+(user, day) pairs, not to pairs times L: one window pass per user (at most
+one row per calendar day) numbers the intervals of every length at once.
+The final running sum runs over one row per calendar day between the first
+and last activity, which the calendar bounds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def covered_intervals(user_days: DataFrame, user: str, day: str, length: int) -> DataFrame:
-    """(user, start, end) merged intervals of days whose trailing `length`-day window holds activity."""
+def interval_marks(user_days: DataFrame, user: str, day: str, lengths: dict[str, int]) -> DataFrame:
+    """(day, name, delta): +1 where a merged covered interval starts, -1 the day after it ends."""
     w = Window.partitionBy(user).orderBy(day)
     gap = F.date_diff(F.col(day), F.lag(day).over(w))
-    starts_new = F.when(gap.isNull() | (gap >= length), F.lit(1)).otherwise(F.lit(0))
-    marked = user_days.select(user, day, starts_new.alias("_new"))
-    grouped = marked.select(user, day, F.sum("_new").over(w).alias("_interval"))
-    return grouped.groupBy(user, "_interval").agg(
-        F.min(day).alias("start"), F.date_add(F.max(day), length - 1).alias("end")
-    ).drop("_interval")
+    numbered = user_days.select(
+        user,
+        day,
+        *[
+            F.sum(F.when(gap.isNull() | (gap >= length), F.lit(1)).otherwise(F.lit(0))).over(w).alias(f"_i_{name}")
+            for name, length in lengths.items()
+        ],
+    )
+    marks = []
+    for name, length in lengths.items():
+        iv = numbered.groupBy(user, f"_i_{name}").agg(F.min(day).alias("s"), F.max(day).alias("e"))
+        marks.append(iv.select(F.col("s").alias("day"), F.lit(name).alias("name"), F.lit(1).alias("delta")))
+        marks.append(iv.select(F.date_add("e", length).alias("day"), F.lit(name).alias("name"), F.lit(-1).alias("delta")))
+    return reduce(DataFrame.unionByName, marks)
 
 
 def trailing_distinct_counts(
-    user_days: DataFrame, user: str, day: str, lengths: dict[str, int], out_day: str = "day"
+    user_days: DataFrame, user: str, day: str, lengths: dict[str, int], calendar: DataFrame | None = None,
+    out_day: str = "day",
 ) -> DataFrame:
-    """(out_day, <name> per length) for every day from the first to the last activity day."""
-    bounds = user_days.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias(out_day))
-    result = calendar
-    for name, length in lengths.items():
-        iv = covered_intervals(user_days, user, day, length)
-        marks = iv.select(F.col("start").alias(out_day), F.lit(1).alias("_d")).unionByName(
-            iv.select(F.date_add("end", 1).alias(out_day), F.lit(-1).alias("_d"))
-        )
-        deltas = marks.groupBy(out_day).agg(F.sum("_d").alias(f"_{name}"))
-        result = result.join(deltas, out_day, "left")
+    """(out_day, <name> per length) for every day of `calendar` (default: first to last activity day)."""
+    if calendar is None:
+        bounds = user_days.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
+        calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias(out_day))
+    marks = interval_marks(user_days, user, day, lengths)
+    deltas = marks.groupBy(F.col("day").alias(out_day)).agg(
+        *[F.sum(F.when(F.col("name") == name, F.col("delta"))).alias(f"_{name}") for name in lengths]
+    )
     # One row per calendar day: a running sum over days only.
     w = Window.orderBy(out_day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return result.select(
+    return calendar.join(deltas, out_day, "left").select(
         out_day,
         *[F.sum(F.coalesce(F.col(f"_{name}"), F.lit(0))).over(w).cast("bigint").alias(name) for name in lengths],
     )

@@ -50,15 +50,12 @@ def user_activity_streaks(events: DataFrame) -> DataFrame:
 def rolling_active_users(events: DataFrame) -> DataFrame:
     """(day, active_7d, active_28d) for every day from the first to the last activity day."""
     days = activity(events).select("user_id", "event_date").distinct()
-    known = days.where(F.col("user_id").isNotNull())
-    counts = trailing_distinct_counts(known, "user_id", "event_date", {"active_7d": 7, "active_28d": 28})
     # Days whose activity rows all lack a user still belong to the calendar.
     bounds = days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return calendar.join(counts, "day", "left").select(
-        "day",
-        F.coalesce("active_7d", F.lit(0)).cast("bigint").alias("active_7d"),
-        F.coalesce("active_28d", F.lit(0)).cast("bigint").alias("active_28d"),
+    known = days.where(F.col("user_id").isNotNull())
+    return trailing_distinct_counts(
+        known, "user_id", "event_date", {"active_7d": 7, "active_28d": 28}, calendar=calendar
     )
 
 

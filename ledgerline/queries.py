@@ -43,7 +43,7 @@ def typed(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
 
 def _store_silver(spark: SparkSession, raw_dir: str, feed: str, name: str) -> DataFrame:
     wh = warehouse_for(spark, name)
-    wh.replace(typed(spark, raw_dir, feed), f"silver.{feed}")
+    wh.replace(typed(spark, raw_dir, feed), f"silver.{feed}", count_rows=False)
     return wh.read(f"silver.{feed}")
 
 
@@ -69,7 +69,7 @@ def silver_usage_events(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _store_gold(spark: SparkSession, df: DataFrame, mart: str, name: str) -> DataFrame:
     wh = warehouse_for(spark, name)
-    wh.replace(df, f"gold.{mart}")
+    wh.replace(df, f"gold.{mart}", count_rows=False)
     return wh.read(f"gold.{mart}")
 
 
@@ -102,17 +102,18 @@ def gold_dashboard_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse_for(spark, "gold_dashboard_monthly")
     subs = typed(spark, raw_dir, "subscriptions")
     events = typed(spark, raw_dir, "usage_events")
-    wh.replace(gold.mrr_monthly(subs), "gold.mrr_monthly")
-    wh.replace(gold.active_customers_monthly(subs), "gold.active_customers_monthly")
-    wh.replace(gold.churn_from_active(wh.read("gold.active_customers_monthly")), "gold.customer_churn_monthly")
-    wh.replace(gold.dau_mau_monthly(events), "gold.dau_mau_monthly")
+    wh.replace(gold.mrr_monthly(subs), "gold.mrr_monthly", count_rows=False)
+    wh.replace(gold.active_customers_monthly(subs), "gold.active_customers_monthly", count_rows=False)
+    wh.replace(gold.churn_from_active(wh.read("gold.active_customers_monthly")), "gold.customer_churn_monthly",
+               count_rows=False)
+    wh.replace(gold.dau_mau_monthly(events), "gold.dau_mau_monthly", count_rows=False)
     dashboard = gold.dashboard_monthly(
         wh.read("gold.mrr_monthly"),
         wh.read("gold.active_customers_monthly"),
         wh.read("gold.customer_churn_monthly"),
         wh.read("gold.dau_mau_monthly"),
     )
-    wh.replace(dashboard, "gold.dashboard_monthly")
+    wh.replace(dashboard, "gold.dashboard_monthly", count_rows=False)
     return wh.read("gold.dashboard_monthly")
 
 
@@ -189,7 +190,7 @@ def refresh_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver is stored first so the gold refresh reads stored silver tables."""
     wh = warehouse_for(spark, "refresh_gold")
     for feed in ("subscriptions", "usage_events"):
-        wh.replace(typed(spark, raw_dir, feed), f"silver.{feed}")
+        wh.replace(typed(spark, raw_dir, feed), f"silver.{feed}", count_rows=False)
     return refresh.counts_frame(spark, refresh.refresh_gold(wh))
 
 
@@ -430,7 +431,8 @@ def export_marts_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
 def silver_events_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stores typed usage events split by event_year and counts rows per year from the stored table."""
     wh = warehouse_for(spark, "silver_events_by_year")
-    wh.replace(typed(spark, raw_dir, "usage_events"), "silver.usage_events", partition_by=["event_year"])
+    wh.replace(typed(spark, raw_dir, "usage_events"), "silver.usage_events", partition_by=["event_year"],
+               count_rows=False)
     stored = wh.read("silver.usage_events")
     return stored.groupBy("event_year").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -27,16 +27,15 @@ class Warehouse:
             raise ValueError(f"table names are <layer>.<table>, got {table!r}")
         return f"{self.root}/{layer}/{name}"
 
-    def _write(self, df: DataFrame, table: str, mode: str, partition_by: list[str] | None) -> int:
-        writer = df.write.mode(mode)
+    def replace(
+        self, df: DataFrame, table: str, partition_by: list[str] | None = None, count_rows: bool = True
+    ) -> int | None:
+        """Replace the table's rows and schema; returns the rows written, or None without `count_rows`."""
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table)).count()
-
-    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
-        """Replace the table's rows and schema; returns the rows written."""
-        return self._write(df, table, "overwrite", partition_by)
+        return self.spark.read.parquet(self.path(table)).count() if count_rows else None
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows, creating the table when absent."""
