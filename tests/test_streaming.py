@@ -45,3 +45,26 @@ def test_stream_jobs_survive_restart(spark, tmp_path):
     mart = spark.read.parquet(f"{run}/mart").select("month", "dau", "mau", "dau_mau_ratio")
     want = gold.dau_mau_monthly(silver.silver_usage_events(everything))
     assert sorted(map(tuple, mart.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_watermark_drops_rows_later_than_the_bound(spark, tmp_path):
+    run = str(tmp_path / uuid.uuid4().hex)
+    incoming = f"{run}/incoming"
+    os.makedirs(incoming)
+    # Made-up events: the second wave carries one row dated far behind the first wave.
+    waves = [
+        [("A1", "U1", "login", "2024-01-01", "1"), ("A2", "U2", "login", "2024-01-10", "1")],
+        [("B1", "U3", "login", "2024-01-02", "1"), ("B2", "U4", "login", "2024-01-20", "1"),
+         ("B3", "U5", "login", "2024-01-10", "1")],
+    ]
+    for i, wave in enumerate(waves):
+        write_csv(spark.createDataFrame(wave, schema()).coalesce(1), f"{run}/staged{i}")
+        for name in os.listdir(f"{run}/staged{i}"):
+            if name.endswith(".csv"):
+                os.link(f"{run}/staged{i}/{name}", f"{incoming}/wave{i}-{name}")
+        jobs.daily_active_with_watermark(
+            stream_csv_feed(spark, incoming, "usage_events"), f"{run}/daily", f"{run}/ck", lateness="3 days")
+    daily = {str(r["event_date"]): r["dau"] for r in spark.read.parquet(f"{run}/daily").collect()}
+    assert "2024-01-02" not in daily
+    assert daily.get("2024-01-01") == 1
+    assert daily.get("2024-01-10") == 2
