@@ -417,3 +417,24 @@ SELECT *, CASE WHEN starting_mrr <> 0 THEN CAST(starting_mrr - contraction_mrr -
             / CAST(starting_mrr AS DOUBLE) END AS gross_retention
 FROM m
 """
+
+
+def mrr_by_cohort_monthly(subscriptions: DataFrame) -> DataFrame:
+    """(cohort_month, month, paying_customers, mrr): revenue of each first-month cohort over time.
+
+    A customer's cohort is its earliest covered month over all statuses; its
+    revenue in a month is c(K, M).  Next to the customer retention grid this
+    shows revenue retention by cohort.
+    """
+    first = customer_first_month(subscriptions).withColumnRenamed("first_month", "cohort_month")
+    c = customer_monthly_mrr(subscriptions)
+    return c.join(first, "customer_id").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("paying_customers"), F.sum("mrr").cast("decimal(28,2)").alias("mrr"))
+
+
+MRR_BY_COHORT_MONTHLY_SQL = f"""
+WITH cohort AS ({CUSTOMER_FIRST_MONTH_SQL})
+SELECT k.first_month AS cohort_month, c.month, count(*) AS paying_customers, CAST(sum(c.mrr) AS DECIMAL(28,2)) AS mrr
+FROM ({_C}) c JOIN cohort k ON k.customer_id = c.customer_id
+GROUP BY 1, 2
+"""

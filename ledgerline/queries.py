@@ -562,3 +562,7 @@ def subscription_overlap_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def net_revenue_retention_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.net_revenue_retention_monthly(typed(spark, raw_dir, "subscriptions"))
+
+
+def mrr_by_cohort_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.mrr_by_cohort_monthly(typed(spark, raw_dir, "subscriptions"))
