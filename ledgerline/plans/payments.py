@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import sql_text as q
@@ -97,3 +97,49 @@ FROM p LEFT JOIN LATERAL (
   ORDER BY s.start_date DESC, s.subscription_id ASC NULLS LAST LIMIT 1
 ) m ON true
 """
+
+
+def payment_recovery_monthly(payments: DataFrame, within_days: int = 30) -> DataFrame:
+    """(month, failed_payments, recovered, recovery_rate) by month of the failed attempt.
+
+    A failed payment (status 'failed' in any case, with a date and a
+    subscription) is recovered when the same subscription has a succeeded
+    payment with a positive amount on the same day or within `within_days`
+    days after it.  The next success is found per subscription over its
+    distinct payment days, so the window holds at most one row per calendar
+    day whatever the number of attempts.
+    """
+    dated = payments.where(F.col("payment_date").isNotNull() & F.col("subscription_id").isNotNull())
+    status = F.lower("payment_status")
+    failed = dated.where(status == "failed")
+    success_days = dated.where((status == "succeeded") & (F.col("payment_amount") > 0)).select(
+        "subscription_id", "payment_date").distinct()
+    failed_days = failed.select("subscription_id", "payment_date").distinct()
+    timeline = success_days.select("subscription_id", "payment_date", F.col("payment_date").alias("_ok")).unionByName(
+        failed_days.select("subscription_id", "payment_date", F.lit(None).cast("date").alias("_ok")))
+    w = Window.partitionBy("subscription_id").orderBy("payment_date").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    nxt = timeline.select("subscription_id", "payment_date", F.min("_ok").over(w).alias("_next_ok")).groupBy(
+        "subscription_id", "payment_date").agg(F.min("_next_ok").alias("_next_ok"))
+    recovered = F.coalesce(F.date_diff("_next_ok", "payment_date") <= within_days, F.lit(False))
+    return failed.join(nxt, ["subscription_id", "payment_date"], "left").groupBy(
+        F.trunc("payment_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("failed_payments"),
+        F.count(F.when(recovered, F.lit(1))).alias("recovered"),
+    ).select("month", "failed_payments", "recovered",
+             (F.col("recovered") / F.col("failed_payments")).cast("double").alias("recovery_rate"))
+
+
+PAYMENT_RECOVERY_MONTHLY_SQL = f"""
+WITH p AS ({_P}),
+f AS (SELECT * FROM p WHERE payment_date IS NOT NULL AND subscription_id IS NOT NULL AND lower(payment_status) = 'failed')
+SELECT {q.month_of('f.payment_date')} AS month, count(*) AS failed_payments,
+  count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM p s WHERE s.subscription_id = f.subscription_id AND lower(s.payment_status) = 'succeeded'
+      AND s.payment_amount > 0 AND s.payment_date >= f.payment_date AND s.payment_date <= f.payment_date + 30)) AS recovered,
+  CAST(count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM p s WHERE s.subscription_id = f.subscription_id AND lower(s.payment_status) = 'succeeded'
+      AND s.payment_amount > 0 AND s.payment_date >= f.payment_date AND s.payment_date <= f.payment_date + 30))
+    AS DOUBLE) / count(*) AS recovery_rate
+FROM f GROUP BY 1
+"""

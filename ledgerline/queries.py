@@ -566,3 +566,7 @@ def net_revenue_retention_monthly(spark: SparkSession, raw_dir: str) -> DataFram
 
 def mrr_by_cohort_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.mrr_by_cohort_monthly(typed(spark, raw_dir, "subscriptions"))
+
+
+def payment_recovery_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.payment_recovery_monthly(typed(spark, raw_dir, "payments"))

@@ -49,6 +49,7 @@ CASES = {
     "subscription_overlap_pairs": revenue.SUBSCRIPTION_OVERLAP_PAIRS_SQL,
     "net_revenue_retention_monthly": revenue.NET_REVENUE_RETENTION_MONTHLY_SQL,
     "mrr_by_cohort_monthly": revenue.MRR_BY_COHORT_MONTHLY_SQL,
+    "payment_recovery_monthly": payments.PAYMENT_RECOVERY_MONTHLY_SQL,
     "payments_monthly": payments.PAYMENTS_MONTHLY_SQL,
     "payment_failure_rate_monthly": payments.PAYMENT_FAILURE_RATE_MONTHLY_SQL,
     "customer_revenue_lifetime": payments.CUSTOMER_REVENUE_LIFETIME_SQL,
