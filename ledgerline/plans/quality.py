@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import sql_text as q
+from ledgerline.schemas import SILVER_SCHEMAS
 from ledgerline.operators.quality import (
     Rule,
     audit_records,
@@ -137,3 +138,22 @@ UNION ALL SELECT 'AMOUNT_POSITIVE', subscription_id, count(*) FROM ({NEGATIVE_SU
 UNION ALL SELECT 'PAYMENT_AMOUNT_POSITIVE', payment_id, count(*) FROM ({NON_POSITIVE_PAYMENTS_SQL}) x GROUP BY 2
 UNION ALL SELECT 'EVENT_COUNT_NON_NEGATIVE', event_id, count(*) FROM ({NEGATIVE_EVENT_COUNTS_SQL}) x GROUP BY 2
 """
+
+
+def _payload_sql(feed: str) -> str:
+    cols = [f.name for f in SILVER_SCHEMAS[feed].fields]
+    return "to_json({" + ", ".join(f"'{c}': CAST({c} AS VARCHAR)" for c in cols) + "})"
+
+
+AUDIT_RECORDS_SQL = f"""
+SELECT 'silver.customers' AS table_name, 'PK_UNIQUENESS' AS rule_name, 'Duplicate customer_id found' AS rejected_reason,
+       {_payload_sql('customers')} AS row_data FROM ({DUPLICATE_CUSTOMERS_SQL}) x
+UNION ALL SELECT 'silver.users', 'FK_CUSTOMER_EXISTS', 'Invalid customer_id', {_payload_sql('users')}
+FROM ({USERS_WITHOUT_CUSTOMER_SQL}) x
+UNION ALL SELECT 'silver.subscriptions', 'AMOUNT_POSITIVE', 'monthly_amount is negative', {_payload_sql('subscriptions')}
+FROM ({NEGATIVE_SUBSCRIPTION_AMOUNTS_SQL}) x
+UNION ALL SELECT 'silver.payments', 'PAYMENT_AMOUNT_POSITIVE', 'payment_amount is zero or negative',
+       {_payload_sql('payments')} FROM ({NON_POSITIVE_PAYMENTS_SQL}) x
+UNION ALL SELECT 'silver.usage_events', 'EVENT_COUNT_NON_NEGATIVE', 'event_count is negative', {_payload_sql('usage_events')}
+FROM ({NEGATIVE_EVENT_COUNTS_SQL}) x
+"""

@@ -87,3 +87,10 @@ if not os.path.isdir(os.path.join(DATA_ROOT, "odd")) and os.path.isdir(os.path.j
 def test_query_matches_its_sql(spark, name, folder):
     raw_dir = os.path.join(DATA_ROOT, folder)
     assert_matches_sql(getattr(Q, name)(spark, raw_dir), CASES[name], raw_dir)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_audit_records_match_their_sql_apart_from_write_time(spark, folder):
+    raw_dir = os.path.join(DATA_ROOT, folder)
+    columns = ["table_name", "rule_name", "rejected_reason", "row_data"]
+    assert_matches_sql(Q.audit_rejected_rows(spark, raw_dir), quality.AUDIT_RECORDS_SQL, raw_dir, columns=columns)
