@@ -100,3 +100,14 @@ def test_create_layers_makes_empty_typed_tables_and_keeps_the_audit_log(spark, t
                                                   "table_name string, rule_name string, rejected_reason string, row_data string"))
     refresh.create_layers(spark, wh)
     assert wh.read(refresh.AUDIT_TABLE).count() == 1
+
+
+def test_exported_values_equal_the_mart(spark, small_dir):
+    from ledgerline.schemas import GOLD_SCHEMAS
+    from ledgerline.sources.export import read_export
+
+    Q.export_marts_csv(spark, small_dir)
+    path = f"{Q.workspace(spark, 'export_marts_csv')}/mrr_monthly"
+    back = read_export(spark, path, GOLD_SCHEMAS["mrr_monthly"]).drop("_file", "_pos")
+    mart = Q.gold_mrr_monthly(spark, small_dir)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, mart.collect()))
