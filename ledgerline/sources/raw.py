@@ -39,12 +39,14 @@ def spread(df: DataFrame) -> DataFrame:
     first, by a hash of the whole row.  The hash is deterministic, so a
     recomputed task sends every row to the same place, and unlike a
     round-robin split it needs no sort first.  Exact copies of a row share a
-    partition, which is no worse than the single task it replaces.  Feeds of
-    many files already yield enough splits and pass through without a shuffle.
+    partition, which is no worse than the single task it replaces.  The number
+    of partitions is left to the session, so adaptive execution merges them
+    again when the feed is small.  Feeds of many files already yield enough
+    splits and pass through without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.repartition(F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 
