@@ -237,3 +237,5 @@ WHERE customer_id IS NOT NULL AND customer_id NOT IN (
   SELECT customer_id FROM ({q.bronze('subscriptions')}) s WHERE customer_id IS NOT NULL)
 GROUP BY customer_id
 """
+
+EVENTS_BY_YEAR_SQL = f"SELECT event_year, count(*) AS rows FROM ({q.silver('usage_events')}) e GROUP BY 1"

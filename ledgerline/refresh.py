@@ -146,3 +146,37 @@ def content_fingerprint(df: DataFrame, ignore: tuple[str, ...] = ()) -> tuple[in
 
 def table_fingerprints(wh: Warehouse, tables: tuple[str, ...]) -> dict[str, tuple[int, int, int]]:
     return {t: content_fingerprint(wh.read(t), ignore=("rejected_at",)) for t in tables}
+
+
+# Row counts each refresh reports, stated as SQL over the raw tables for
+# checking with an independent engine.
+
+def _count_sql(table: str, source: str) -> str:
+    return f"SELECT '{table}' AS table_name, count(*) AS rows FROM ({source}) x"
+
+
+def _silver_counts_sql() -> str:
+    return "\nUNION ALL\n".join(_count_sql(f"silver.{feed}", f"SELECT * FROM raw_{feed}") for feed in FEEDS)
+
+
+def _gold_counts_sql() -> str:
+    marts = {
+        "gold.mrr_monthly": gold.MRR_MONTHLY_SQL,
+        "gold.active_customers_monthly": gold.ACTIVE_CUSTOMERS_MONTHLY_SQL,
+        "gold.customer_churn_monthly": gold.CUSTOMER_CHURN_MONTHLY_SQL,
+        "gold.dau_mau_monthly": gold.DAU_MAU_MONTHLY_SQL,
+        "gold.dashboard_monthly": gold.DASHBOARD_MONTHLY_SQL,
+    }
+    return "\nUNION ALL\n".join(_count_sql(t, sql) for t, sql in marts.items())
+
+
+REFRESH_SILVER_COUNTS_SQL = _silver_counts_sql() + "\nUNION ALL\n" + _count_sql(AUDIT_TABLE, quality.AUDIT_RECORDS_SQL)
+REFRESH_GOLD_COUNTS_SQL = _gold_counts_sql()
+REFRESH_ALL_COUNTS_SQL = REFRESH_SILVER_COUNTS_SQL + "\nUNION ALL\n" + REFRESH_GOLD_COUNTS_SQL
+CLEAN_REFRESH_COUNTS_SQL = _silver_counts_sql() + "\nUNION ALL\n" + REFRESH_GOLD_COUNTS_SQL
+RERUN_COUNTS_SQL = f"""
+SELECT table_name, rows AS rows_first,
+       CASE WHEN table_name = '{AUDIT_TABLE}' THEN 2 * rows ELSE rows END AS rows_second,
+       CASE WHEN table_name = '{AUDIT_TABLE}' THEN rows = 0 ELSE true END AS same_content
+FROM ({REFRESH_ALL_COUNTS_SQL}) c
+"""

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerline import queries as Q
+from ledgerline import refresh
 from ledgerline.functions import sql_text
 from ledgerline.plans import engagement, gold, payments, profile, quality, reports, revenue
 
@@ -50,6 +51,12 @@ CASES = {
     "net_revenue_retention_monthly": revenue.NET_REVENUE_RETENTION_MONTHLY_SQL,
     "mrr_by_cohort_monthly": revenue.MRR_BY_COHORT_MONTHLY_SQL,
     "payment_recovery_monthly": payments.PAYMENT_RECOVERY_MONTHLY_SQL,
+    "refresh_silver": refresh.REFRESH_SILVER_COUNTS_SQL,
+    "refresh_gold": refresh.REFRESH_GOLD_COUNTS_SQL,
+    "refresh_all": refresh.REFRESH_ALL_COUNTS_SQL,
+    "refresh_restart_after_stop": refresh.CLEAN_REFRESH_COUNTS_SQL,
+    "refresh_rerun_idempotent": refresh.RERUN_COUNTS_SQL,
+    "silver_events_by_year": engagement.EVENTS_BY_YEAR_SQL,
     "payments_monthly": payments.PAYMENTS_MONTHLY_SQL,
     "payment_failure_rate_monthly": payments.PAYMENT_FAILURE_RATE_MONTHLY_SQL,
     "customer_revenue_lifetime": payments.CUSTOMER_REVENUE_LIFETIME_SQL,
