@@ -44,8 +44,13 @@ def spread(df: DataFrame) -> DataFrame:
     again when the feed is small.  Feeds of many files already yield enough
     splits and pass through without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
