@@ -109,3 +109,32 @@ def test_misra_gries_bounds(spark):
         true = values.count(item)
         assert true - total / 21 <= e <= true
     assert list(itertools.islice(sorted(est, key=lambda k: -est[k][0]), 1)) == ["hot"]
+
+
+def test_month_expansion_matches_brute_force(spark):
+    import random
+
+    from ledgerline.operators.months import expand_months
+
+    rng = random.Random(7)
+
+    def some_day():
+        return d(rng.randint(-400, 900)) if rng.random() > 0.1 else None
+
+    rows = [(i, some_day(), some_day()) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, start_date date, end_date date")
+    got = sorted((r["id"], r["month"]) for r in expand_months(df).select("id", "month").collect())
+
+    def months(start, end):
+        if start is None:
+            return []
+        lo = start.replace(day=1)
+        hi = (end or start).replace(day=1)
+        out = []
+        while lo <= hi:
+            out.append(lo)
+            lo = lo.replace(year=lo.year + (lo.month == 12), month=lo.month % 12 + 1)
+        return out
+
+    want = sorted((i, m) for i, s, e in rows for m in months(s, e))
+    assert got == want
