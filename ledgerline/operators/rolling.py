@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 
 def interval_marks(user_days: DataFrame, user: str, day: str, lengths: dict[str, int]) -> DataFrame:
-    """(day, name, delta): +1 where a merged covered interval starts, -1 the day after it ends."""
+    """(day, name, delta): +1 where a merged covered interval starts, -1 the day after it ends.
+
+    Rows with a NULL user mark nothing (delta 0) but keep their days, so the
+    same distinct rows can also supply the calendar without a second scan.
+    """
     w = Window.partitionBy(user).orderBy(day)
     gap = F.date_diff(F.col(day), F.lag(day).over(w))
     numbered = user_days.select(
@@ -34,8 +38,9 @@ def interval_marks(user_days: DataFrame, user: str, day: str, lengths: dict[str,
     marks = []
     for name, length in lengths.items():
         iv = numbered.groupBy(user, f"_i_{name}").agg(F.min(day).alias("s"), F.max(day).alias("e"))
-        marks.append(iv.select(F.col("s").alias("day"), F.lit(name).alias("name"), F.lit(1).alias("delta")))
-        marks.append(iv.select(F.date_add("e", length).alias("day"), F.lit(name).alias("name"), F.lit(-1).alias("delta")))
+        counted = F.when(F.col(user).isNotNull(), F.lit(1)).otherwise(F.lit(0))
+        marks.append(iv.select(F.col("s").alias("day"), F.lit(name).alias("name"), counted.alias("delta")))
+        marks.append(iv.select(F.date_add("e", length).alias("day"), F.lit(name).alias("name"), (-counted).alias("delta")))
     return reduce(DataFrame.unionByName, marks)
 
 
@@ -43,7 +48,10 @@ def trailing_distinct_counts(
     user_days: DataFrame, user: str, day: str, lengths: dict[str, int], calendar: DataFrame | None = None,
     out_day: str = "day",
 ) -> DataFrame:
-    """(out_day, <name> per length) for every day of `calendar` (default: first to last activity day)."""
+    """(out_day, <name> per length) for every day of `calendar` (default: first to last day of `user_days`).
+
+    Counts distinct non-NULL users; rows with a NULL user only extend the calendar.
+    """
     if calendar is None:
         bounds = user_days.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
         calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias(out_day))

@@ -48,15 +48,13 @@ def user_activity_streaks(events: DataFrame) -> DataFrame:
 
 
 def rolling_active_users(events: DataFrame) -> DataFrame:
-    """(day, active_7d, active_28d) for every day from the first to the last activity day."""
+    """(day, active_7d, active_28d) for every day from the first to the last activity day.
+
+    Days whose activity rows all lack a user still belong to the calendar; the
+    same distinct (user, day) rows supply the calendar and the counts.
+    """
     days = activity(events).select("user_id", "event_date").distinct()
-    # Days whose activity rows all lack a user still belong to the calendar.
-    bounds = days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    known = days.where(F.col("user_id").isNotNull())
-    return trailing_distinct_counts(
-        known, "user_id", "event_date", {"active_7d": 7, "active_28d": 28}, calendar=calendar
-    )
+    return trailing_distinct_counts(days, "user_id", "event_date", {"active_7d": 7, "active_28d": 28})
 
 
 def _monthly_user_activity(events: DataFrame) -> DataFrame:
