@@ -30,8 +30,12 @@ class Warehouse:
     def replace(
         self, df: DataFrame, table: str, partition_by: list[str] | None = None, count_rows: bool = True
     ) -> int | None:
-        """Replace the table's rows and schema; returns the rows written, or None without `count_rows`."""
-        writer = df.write.mode("overwrite")
+        """Replace the table's rows and schema; returns the rows written, or None without `count_rows`.
+
+        The whole table is replaced even when the session overwrites partitions
+        dynamically by default, so no folder of an earlier run survives.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
