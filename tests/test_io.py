@@ -111,3 +111,17 @@ def test_exported_values_equal_the_mart(spark, small_dir):
     back = read_export(spark, path, GOLD_SCHEMAS["mrr_monthly"]).drop("_file", "_pos")
     mart = Q.gold_mrr_monthly(spark, small_dir)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, mart.collect()))
+
+
+def test_replace_drops_partitions_of_the_previous_version(spark, tmp_path):
+    wh = Warehouse(spark, fresh(tmp_path))
+    first = spark.createDataFrame([("a", 2023), ("b", 2024)], "v string, y int")
+    second = spark.createDataFrame([("c", 2024)], "v string, y int")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.replace(first, "silver.split", partition_by=["y"])
+        assert wh.replace(second, "silver.split", partition_by=["y"]) == 1
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert [tuple(r) for r in wh.read("silver.split").collect()] == [("c", 2024)]
