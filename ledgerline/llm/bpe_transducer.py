@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Parts and states that one Python worker remembers before it starts anew; this bounds memory, not results.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -37,73 +38,103 @@ def read_ranks(path: str) -> bytes:
 class Transducer(dict):
     """Token ids of each part of a text, as little-endian 32-bit integers, worked out when first asked for."""
 
-    START = ((), -1, b"")
-
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
         self.tokens = {i: t for t, i in self.ranks.items()}
         self.prefixes = {t[:k] for t in self.ranks for k in range(1, len(t) + 1)}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.steps: dict[tuple, tuple] = {}
+        self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
+        self.forget()
 
-    def merged(self, data: bytes) -> list[int]:
-        """Merge the lowest rank first, leftmost on ties: the definition, used on pairs of tokens only."""
+    def merged(self, data: bytes, below: int = 1 << 32) -> list[bytes]:
+        """Merge the lowest rank first, leftmost on ties, while there are ranks below the given one."""
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 32), i) for i in range(len(parts) - 1))
-            if rank == 1 << 32:
+            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], below), i) for i in range(len(parts) - 1))
+            if rank >= below:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
+
+    def edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """What stands at one side (0: first, -1: last) of a token while it is merged, with the rank that ends it."""
+        found = self.edges.get((token, side))
+        if found is None:
+            part, ends, found = self.tokens[token], 1 << 32, []
+            while True:
+                found.append((part, ends))
+                if len(part) == 1:
+                    break
+                ends = self.ranks[part]
+                part = self.merged(part, ends)[side]
+            self.edges[token, side] = found
+        return found
 
     def stays(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay as they are when their bytes are merged together."""
+        """Whether the two tokens stay as they are when their bytes are merged together.
+
+        They do unless some merge across their border comes before both sides have merged on within their tokens.
+        """
         if left < 0:
             return True
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) > 4 * REMEMBERED:
+            if len(self.pairs) > 2 * REMEMBERED:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
+            rank, first = self.ranks.get, self.edge(right, 0)
+            known = self.pairs[left, right] = not any(
+                rank(a + b, 1 << 32) < a_ends and rank(a + b, 1 << 32) <= b_ends for a, a_ends in self.edge(left, -1) for b, b_ends in first)
         return known
 
-    def step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
-        """The next state and the tokens that are now certain.
+    def forget(self) -> None:
+        """Begin with the start state alone. A state has a number; steps are kept under 256 * number + byte."""
+        self.states = [((b"", -1, b""),)]
+        self.numbers = {self.states[0]: 0}
+        self.goes: dict[int, int] = {}
+        self.emits: dict[int, bytes] = {}
+
+    def step(self, state: int, byte: int) -> int:
+        """Work out one step: the next state and the tokens that are then certain.
 
-        A state holds (tokens not emitted yet, last token, bytes of the token being read) of each live sequence.
+        A state holds (tokens not emitted yet, last token, bytes of the token being read) of each live sequence; tokens
+        are little-endian 32-bit integers.
         """
-        live = []
-        for pending, last, partial in state:
-            partial += bytes((byte,))
+        live, data = [], bytes((byte,))
+        for pending, last, partial in self.states[state]:
+            partial += data
             if partial not in self.prefixes:
                 continue
             live.append((pending, last, partial))
             token = self.ranks.get(partial)
             if token is not None and self.stays(last, token):
-                live.append(((*pending, token), token, b""))
-        agreed = 0
-        shortest = min(len(p) for p, _, _ in live)
-        while agreed < shortest and len({p[agreed] for p, _, _ in live}) == 1:
-            agreed += 1
-        return tuple((p[agreed:], last, partial) for p, last, partial in live), live[0][0][:agreed]
-
-    def encode(self, data: bytes) -> list[int]:
-        state: tuple = (self.START,)
-        steps, out = self.steps, []
+                live.append((pending + token.to_bytes(4, "little"), token, b""))
+        agreed = len(os.path.commonprefix([pending for pending, _, _ in live])) & ~3
+        if agreed:
+            self.emits[state << 8 | byte] = live[0][0][:agreed]
+            live = [(pending[agreed:], last, partial) for pending, last, partial in live]
+        following = self.numbers.setdefault(tuple(live), len(self.states))
+        if following == len(self.states):
+            self.states.append(tuple(live))
+        self.goes[state << 8 | byte] = following
+        return following
+
+    def encode(self, data: bytes) -> bytes:
+        if len(self.goes) > REMEMBERED:
+            self.forget()
+        state, out, goes, emits = 0, b"", self.goes, self.emits
         for byte in data:
-            found = steps.get((state, byte))
-            if found is None:
-                if len(steps) > REMEMBERED:
-                    steps.clear()
-                found = steps[state, byte] = self.step(state, byte)
-            state = found[0]
-            out += found[1]
-        return out + [t for pending, _, partial in state if not partial for t in pending]
+            at = state << 8 | byte
+            state = goes.get(at, -1)
+            if state < 0:
+                state = self.step(at >> 8, byte)
+            if at in emits:
+                out += emits[at]
+        return out + next(pending for pending, _, partial in self.states[state] if not partial)
 
     def __missing__(self, part: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        ids = self[part] = np.array(self.encode(part.encode()), dtype="<u4").tobytes()
+        ids = self[part] = self.encode(part.encode())
         return ids
 
 

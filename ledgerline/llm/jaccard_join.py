@@ -59,7 +59,7 @@ def _signatures(words: int, percent: int, whole: bool):
                 misses = _misses(len(own), percent)
                 ids.append(ta.mix(np.add.reduce(ta.mix(own + np.uint64(7)), dtype=np.uint64)) if len(own) else None)
                 sizes.append(len(own))
-                sets.append(own if whole else own[: misses + misses // 2 + 1])
+                sets.append(own if whole else own[: 2 * misses + 1])
             members = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(ta.signed(np.concatenate(sets or [np.zeros(0, np.uint64)]))))
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
@@ -83,11 +83,10 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     base = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = base.schema["id"].dataType.simpleString()
     found = "set_id long, n_shingles long, members array<long>"
-    signed = base.mapInArrow(_signatures(words, percent, False), f"id {kind}, {found}")
-    signed = signed.checkpoint()
-    by_set = signed.where("set_id is not null").groupBy("set_id", "n_shingles").agg(F.min("id").alias("id"))
-    heads = signed.where("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "members")
-    links = _links(base, by_set, heads, words, percent).checkpoint()
+    signed = base.mapInArrow(_signatures(words, percent, False), f"id {kind}, {found}").checkpoint()
+    by_set = signed.where("set_id is not null").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("members").alias("members")).checkpoint()
+    links = _links(base, by_set, words, percent).checkpoint()
     groups = connected(links, "a", "b").withColumnRenamed("node", "set_id")
     least = by_set.join(groups, "set_id", "left").withColumn("root", F.coalesce("component", "set_id"))
     lowest = least.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -101,32 +100,35 @@ def _spread(signed: DataFrame, roots: DataFrame, lowest: DataFrame, id_col: str)
         F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _links(base: DataFrame, by_set: DataFrame, heads: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(base: DataFrame, by_set: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): linked pairs of different sets that connect every group of linked sets."""
     size = F.col("n_shingles")
     misses = size - F.ceil(size * percent / 100)
-    keys = heads.select("set_id", "n_shingles", F.explode("members").alias("token"))
+    keys = by_set.select("set_id", F.explode("members").alias("token"))
     shared = keys.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    # A partner of at least `percent` of the size shares this many prefix members.
-    least = F.floor(F.floor(F.ceil(size * percent / 100) * (100 - percent) / 100) / 2) + 1
-    suspects = keys.join(shared, "token").groupBy("set_id").agg(
-        F.count("*").alias("met"), F.first("n_shingles").alias("n_shingles")).where(F.col("met") >= least)
-    chosen = suspects.join(by_set.select("set_id", "id"), "set_id").select("id")
+    met = keys.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("met"))
+    # Of any partner's members, at least this many are in both prefixes.
+    least = F.floor(F.ceil(size * percent / 100) * (100 - percent) / 100) + 1
+    chosen = by_set.select("set_id", "id", "n_shingles").join(met, "set_id").where(F.col("met") >= least).select("id")
     texts = base.join(chosen, base["id"].eqNullSafe(chosen["id"]), "left_semi").select("text")
     sets = texts.mapInArrow(_signatures(words, percent, True), "set_id long, n_shingles long, members array<long>")
-    sets = sets.where("set_id is not null").dropDuplicates(["set_id"]).checkpoint()
+    sets = sets.where("set_id is not null").checkpoint()
 
-    tokens = sets.select("set_id", "n_shingles", F.explode("members").alias("token"))
+    tokens = sets.select("set_id", F.explode("members").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = tokens.join(common, "token").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n_shingles"), F.sort_array(F.collect_list(F.struct("df", "token"))).alias("t"))
-    room = misses + 1 - (size - F.size("t"))  # prefix places left after the members that no other set has
-    index = ranked.where(room > 0).select("set_id", "n_shingles", F.explode(F.slice("t", F.lit(1), room.cast("int"))["token"]).alias("token"))
-    index = index.checkpoint()
-
-    centre = index.groupBy("token").agg(F.min(F.struct("n_shingles", "set_id")).alias("c"))
-    first = index.join(centre, "token").select(F.col("c.set_id").alias("a"), F.col("set_id").alias("b")).where("a != b").distinct()
-    links = _verified(first, sets, percent).checkpoint()
+    ranked = tokens.join(common, "token").groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("df", "token"))).alias("t"))
+    ranked = ranked.join(sets.select("set_id", "n_shingles").distinct(), "set_id")
+    # Members that no other set has come first in this order: they take places of the prefix and join with nothing.
+    alone = size - F.size("t")
+    place = F.explode(F.slice(F.transform("t", lambda x, i: F.struct(x["token"], (i + alone).alias("place"))), F.lit(1), (misses + 1 - alone).cast("int")))
+    index = ranked.where(alone <= misses).select("set_id", "n_shingles", alone.alias("alone"), place.alias("k"))
+    index = index.select("set_id", "n_shingles", "alone", "k.token", "k.place").checkpoint()
+
+    # The set with the fewest members of its own stands nearest to the others that share a key.
+    centre = index.groupBy("token").agg(F.min(F.struct("alone", "n_shingles", "set_id", "place")).alias("c"))
+    first = index.join(centre, "token").where(F.col("c.set_id") != F.col("set_id")).where(
+        _near("c.n_shingles", "c.place", "n_shingles", "place", percent)).select(F.col("c.set_id").alias("a"), F.col("set_id").alias("b"))
+    links = _verified(first.distinct(), sets, percent).checkpoint()
     roots = index.select("set_id").distinct().join(connected(links, "a", "b").withColumnRenamed("node", "set_id"), "set_id", "left")
     index = index.join(roots.select("set_id", F.coalesce("component", "set_id").alias("root")), "set_id").checkpoint()
 
@@ -134,14 +136,23 @@ def _links(base: DataFrame, by_set: DataFrame, heads: DataFrame, words: int, per
     sizes = index.groupBy("token", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     small = index.join(largest, "token").where("root != top.root").select(
-        "token", F.col("set_id").alias("a"), F.col("root").alias("ra"), F.col("n_shingles").alias("na"))
-    other = index.select("token", F.col("set_id").alias("b"), F.col("root").alias("rb"), F.col("n_shingles").alias("nb"))
-    rest = small.join(other, "token").where("ra != rb").where(
-        (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)).select(
+        "token", F.col("set_id").alias("a"), F.col("root").alias("ra"), F.col("n_shingles").alias("na"), F.col("place").alias("pa"))
+    other = index.select(
+        "token", F.col("set_id").alias("b"), F.col("root").alias("rb"), F.col("n_shingles").alias("nb"), F.col("place").alias("pb"))
+    rest = small.join(other, "token").where("ra != rb").where(_near("na", "pa", "nb", "pb", percent)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return links.unionByName(_verified(rest, sets, percent))
 
 
+def _near(size_a: str, place_a: str, size_b: str, place_b: str, percent: int):
+    """Whether two sets can be similar enough if they first meet at these places of their members' common order.
+
+    All members before those places are missing from the other set, so the rest of either bounds what both hold.
+    """
+    both = F.least(F.col(size_a) - F.col(place_a), F.col(size_b) - F.col(place_b))
+    return both * (100 + percent) >= (F.col(size_a) + F.col(size_b)) * percent
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that meet in the last members of both sets and whose whole sets are similar enough."""
     def side(name: str) -> DataFrame:
