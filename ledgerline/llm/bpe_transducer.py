@@ -41,7 +41,7 @@ class Transducer(dict):
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
         self.tokens = {i: t for t, i in self.ranks.items()}
-        self.prefixes = {t[:k] for t in self.ranks for k in range(1, len(t) + 1)}
+        self.reach = {t[:k]: -1 for t in self.ranks for k in range(1, len(t) + 1)} | self.ranks
         self.pairs: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self.forget()
@@ -75,8 +75,6 @@ class Transducer(dict):
 
         They do unless some merge across their border comes before both sides have merged on within their tokens.
         """
-        if left < 0:
-            return True
         known = self.pairs.get((left, right))
         if known is None:
             if len(self.pairs) > 2 * REMEMBERED:
@@ -99,18 +97,23 @@ class Transducer(dict):
         A state holds (tokens not emitted yet, last token, bytes of the token being read) of each live sequence; tokens
         are little-endian 32-bit integers.
         """
-        live, data = [], bytes((byte,))
+        live, data, reach, pairs = [], bytes((byte,)), self.reach, self.pairs
+        certain = None  # what all sequences have pending, as far as it is the same
         for pending, last, partial in self.states[state]:
             partial += data
-            if partial not in self.prefixes:
+            token = reach.get(partial)
+            if token is None:
                 continue
             live.append((pending, last, partial))
-            token = self.ranks.get(partial)
-            if token is not None and self.stays(last, token):
+            if certain is None:
+                certain = pending
+            elif not pending.startswith(certain):
+                certain = os.path.commonprefix((certain, pending))
+            if token >= 0 and (last < 0 or pairs.get((last, token)) or self.stays(last, token)):
                 live.append((pending + token.to_bytes(4, "little"), token, b""))
-        agreed = len(os.path.commonprefix([pending for pending, _, _ in live])) & ~3
+        agreed = len(certain) & ~3
         if agreed:
-            self.emits[state << 8 | byte] = live[0][0][:agreed]
+            self.emits[state << 8 | byte] = certain[:agreed]
             live = [(pending[agreed:], last, partial) for pending, last, partial in live]
         following = self.numbers.setdefault(tuple(live), len(self.states))
         if following == len(self.states):
@@ -119,7 +122,7 @@ class Transducer(dict):
         return following
 
     def encode(self, data: bytes) -> bytes:
-        if len(self.goes) > REMEMBERED:
+        if len(self.goes) > REMEMBERED // 2:
             self.forget()
         state, out, goes, emits = 0, b"", self.goes, self.emits
         for byte in data:
