@@ -57,7 +57,7 @@ def _signatures(words: int, percent: int, whole: bool):
             sets, ids, sizes = [], [], []
             for own in shingle_sets(batch.column(batch.num_columns - 1), words):
                 misses = _misses(len(own), percent)
-                ids.append(ta.mix(np.add.reduce(ta.mix(own + np.uint64(7)), dtype=np.uint64)) if len(own) else None)
+                ids.append(ta.mix(ta.mix(own + np.uint64(7)).sum(keepdims=True))[0] if len(own) else None)
                 sizes.append(len(own))
                 sets.append(own if whole else own[: 2 * misses + 1])
             members = pa.ListArray.from_arrays(
