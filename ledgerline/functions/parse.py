@@ -36,9 +36,10 @@ NULL_TOKENS = (
 
 # Accepted date text: y-M-d with a four-digit year, optionally followed by a
 # time of day H:mm:ss (separated by a space or 'T') with an optional fraction.
+# \z ends the text itself; $ would also match before a last line break.
 DATE_PATTERN = (
     r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
-    r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?$"
+    r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?\z"
 )
 
 # Accepted number text once surrounding white space is removed: optional sign,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +11,15 @@ def expand_months(
     start: str = "start_date",
     end: str = "end_date",
     month: str = "month",
-    horizon: dt.date | None = None,
 ) -> DataFrame:
     """Add `month`, emitting each row once per month from its start month to its end month.
 
     Months compare after truncation to the first day, so both boundary months
     count and dates inverted within one month give that month.  A NULL end
     means the start month only; an end month before the start month and a NULL
-    start give no rows.  `horizon`, off by default, caps the last month for
-    far-future end dates.  The expansion is a narrow generator: no shuffle.
+    start give no rows.  The expansion is a narrow generator: no shuffle.
     """
     lo = F.trunc(F.col(start), "month")
     hi = F.trunc(F.coalesce(F.col(end), F.col(start)), "month")
-    if horizon is not None:
-        hi = F.least(hi, F.trunc(F.lit(horizon), "month"))
     months = F.when(hi >= lo, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
     return df.withColumn(month, F.explode(months))

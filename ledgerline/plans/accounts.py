@@ -63,19 +63,21 @@ def transition_counts(states: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("moves"))
 
 
-def steady_shares(moves: dict[tuple[str, str], int], tol: float = 1e-12, max_rounds: int = 10_000) -> dict[str, float]:
+def steady_shares(moves: dict[tuple[str, str], int], tol: float = 1e-12, max_rounds: int = 1_000_000) -> dict[str, float]:
     """Fixed point of the monthly transition matrix by repeated application from a uniform start.
 
     The matrix has one row per lifecycle state (five), so the iteration runs on
     the aggregated counts alone.  A state with no recorded exits stays put.
+    Each round keeps half of the shares, so states that take turns settle too.
+    Raises an error if the shares have not settled after `max_rounds`.
     """
     out = {s: sum(n for (a, _), n in moves.items() if a == s) for s in STATES}
     prob = {(a, b): (moves.get((a, b), 0) / out[a] if out[a] else float(a == b)) for a in STATES for b in STATES}
     share = {s: 1.0 / len(STATES) for s in STATES}
     for _ in range(max_rounds):
-        nxt = {b: sum(share[a] * prob[(a, b)] for a in STATES) for b in STATES}
+        nxt = {b: (share[b] + sum(share[a] * prob[(a, b)] for a in STATES)) / 2 for b in STATES}
         delta = sum(abs(nxt[s] - share[s]) for s in STATES)
         share = nxt
         if delta < tol:
-            break
-    return share
+            return share
+    raise RuntimeError(f"state shares still change after {max_rounds} rounds")

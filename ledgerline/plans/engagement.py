@@ -111,6 +111,40 @@ def customer_360_monthly(
     )
 
 
+def customer_health_monthly(
+    subscriptions: DataFrame, events: DataFrame, users: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """A grade per customer-month for outreach: 'A' without warning signs to 'D' with all three.
+
+    The signs are fewer active users than in the previous calendar month, a
+    failed payment, and less MRR than in the previous calendar month.  Every
+    measure is sent to its own month and to the next one, so a month and the
+    month before meet in one aggregation.
+    """
+    months = customer_month_flags(subscriptions).where(F.col("customer_id").isNotNull()).select("customer_id", "month")
+    failed = payments.where(F.col("payment_date").isNotNull() & (F.lower("payment_status") == "failed")).groupBy(
+        "customer_id", F.trunc("payment_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("failed"))
+    measures = customer_monthly_mrr(subscriptions).unionByName(
+        _active_customer_months(events, users), allowMissingColumns=True).unionByName(failed, allowMissingColumns=True)
+    both = measures.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "month", F.add_months("month", F.col("later")))
+
+    def total(column: str, later: int, kind: str):
+        return F.coalesce(F.sum(F.when(F.col("later") == later, F.col(column))), F.lit(0)).cast(kind)
+
+    money = "decimal(28,2)"
+    summed = both.groupBy("customer_id", "month").agg(
+        total("active_users", 0, "bigint").alias("active_users"), total("active_users", 1, "bigint").alias("users_before"),
+        total("failed", 0, "bigint").alias("failed_payments"), total("mrr", 0, money).alias("mrr"), total("mrr", 1, money).alias("mrr_before"))
+    known = months.join(summed, ["customer_id", "month"], "left").na.fill(0)
+    rows = known.select(
+        "customer_id", "month", "active_users", (F.col("active_users") - F.col("users_before")).alias("active_users_change"), "failed_payments",
+        F.coalesce("mrr", F.lit(0)).cast(money).alias("mrr"),
+        F.coalesce(F.col("mrr") - F.col("mrr_before"), F.lit(0)).cast("decimal(29,2)").alias("mrr_change"))
+    signs = (F.col("active_users_change") < 0).cast("int") + (F.col("failed_payments") > 0).cast("int") + (F.col("mrr_change") < 0).cast("int")
+    return rows.withColumn("health_grade", F.substring(F.lit("ABCD"), signs + 1, F.lit(1)))
+
+
 def users_per_customer(customers: DataFrame, users: DataFrame) -> DataFrame:
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     counts = users.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
@@ -212,6 +246,23 @@ LEFT JOIN ({_ACTIVE_CM}) a ON a.customer_id = cm.customer_id AND a.month = cm.mo
 LEFT JOIN col ON col.customer_id = cm.customer_id AND col.month = cm.month
 """
 
+CUSTOMER_HEALTH_MONTHLY_SQL = f"""
+WITH cm AS (SELECT DISTINCT customer_id, month FROM ({q.expanded_subscriptions()}) x WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, {q.month_of('payment_date')} AS month, count(*) AS n FROM ({q.silver('payments')}) p
+      WHERE payment_date IS NOT NULL AND lower(payment_status) = 'failed' GROUP BY 1, 2),
+v AS (
+  SELECT cm.customer_id, cm.month, coalesce(a.active_users, 0) AS active_users,
+         coalesce(a.active_users, 0) - coalesce(b.active_users, 0) AS active_users_change, coalesce(f.n, 0) AS failed_payments,
+         CAST(coalesce(c.mrr, 0) AS DECIMAL(28,2)) AS mrr, CAST(coalesce(c.mrr, 0) - coalesce(d.mrr, 0) AS DECIMAL(29,2)) AS mrr_change
+  FROM cm LEFT JOIN ({_C}) c ON c.customer_id = cm.customer_id AND c.month = cm.month
+  LEFT JOIN ({_C}) d ON d.customer_id = cm.customer_id AND d.month = cm.month - INTERVAL 1 MONTH
+  LEFT JOIN ({_ACTIVE_CM}) a ON a.customer_id = cm.customer_id AND a.month = cm.month
+  LEFT JOIN ({_ACTIVE_CM}) b ON b.customer_id = cm.customer_id AND b.month = cm.month - INTERVAL 1 MONTH
+  LEFT JOIN f ON f.customer_id = cm.customer_id AND f.month = cm.month)
+SELECT *, substr('ABCD', 1 + CAST(active_users_change < 0 AS INTEGER) + CAST(failed_payments > 0 AS INTEGER) + CAST(mrr_change < 0 AS INTEGER), 1) AS health_grade
+FROM v
+"""
+
 USERS_PER_CUSTOMER_SQL = f"""
 WITH u AS ({q.silver('users')})
 SELECT c.customer_id,

@@ -1,21 +1,21 @@
 """Learned models over the marts: churn risk, MRR forecast and usage anomalies.
 
-Training data is built with DataFrame joins and aggregations and the models
-are Spark ML estimators, so features and fitting stay distributed.  Monthly
-series are cut at the observation month, the latest month with material
-payment activity: subscriptions run into contracted future months and raw
-dates include far-future typos, so the latest date seen is not "now".
+Churn features are built with DataFrame joins and aggregations and fitted with
+Spark ML, so they stay distributed; the MRR forecast works on the monthly mart,
+one row per calendar month.  Series end at the present month: subscriptions run
+into contracted future months and raw dates include far-future typos, so the
+latest date seen is not "now".
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +24,13 @@ from ledgerline.operators.months import expand_months
 from ledgerline.operators.movement import customer_month_flags, customer_monthly_mrr
 
 
-def observation_month(payments: DataFrame, min_share: float = 0.1) -> dt.date | None:
-    """The month the data describes as current: the latest month with material payment activity.
+def present_month(subscriptions: DataFrame, run_date: dt.date | None = None) -> dt.date | None:
+    """The latest month, not after the run date (today by default), in which a subscription starts.
 
-    Subscriptions extend into contracted future months, so the latest
-    subscription month is not "now"; payments are only recorded once made.
+    Later months of the marts hold only contracted or mistyped end dates.
     """
-    monthly = payments.where(F.col("payment_date").isNotNull()).groupBy(
-        F.trunc("payment_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("payments"))
-    return latest_material_month(monthly, "payments", min_share)
-
-
-def latest_material_month(monthly: DataFrame, measure: str, min_share: float = 0.1) -> dt.date | None:
-    """Latest month whose `measure` reaches `min_share` of its peak (one scalar from a monthly mart)."""
-    peak = monthly.agg(F.max(measure)).first()[0]
-    if peak is None:
-        return None
-    return monthly.where(F.col(measure) >= F.lit(min_share * float(peak))).agg(F.max("month")).first()[0]
+    started = subscriptions.where(F.col("start_date") <= F.lit(run_date or dt.date.today()))
+    return started.agg(F.max(F.trunc("start_date", "month"))).first()[0]
 
 
 CHURN_FEATURES = [
@@ -103,39 +93,46 @@ def churn_risk_scores(features: DataFrame, as_of: dt.date) -> DataFrame:
         "customer_id", "month", vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def mrr_forecast(mrr: DataFrame, last_month: dt.date, horizon: int = 6) -> DataFrame:
-    """(month, forecast_mrr, lower_80, upper_80) for the `horizon` months after `last_month`.
+def _growth_path(history: list[tuple[int, float]], months: list[int], window: int = 12) -> list[tuple[float, float, float]]:
+    """Forecast with lower and upper 80% bounds for each month number after a history of (month number, MRR).
 
-    A linear model with a trend and a month-of-year effect is fitted to the
-    monthly MRR series up to `last_month`; the band uses the residual spread.
+    MRR grows by a rate, so its logarithm is taken as a random walk with drift. Drift and spread are learned from the
+    changes of the last `window` months; the bounds widen with the distance and with how few changes there are.
     """
-    history = mrr.where(F.col("month") <= F.lit(last_month)).select(
-        "month", F.col("mrr").cast("double").alias("label"))
-    origin = history.agg(F.min("month")).first()[0]
-
-    def design(df: DataFrame) -> DataFrame:
-        return df.withColumn("t", F.months_between("month", F.lit(origin)).cast("double")).withColumn(
-            "moy", (F.month("month") - 1).cast("double"))
-
-    encoder = OneHotEncoder(inputCols=["moy"], outputCols=["moy_vec"], dropLast=True, handleInvalid="keep")
-    pipeline = Pipeline(stages=[
-        encoder,
-        VectorAssembler(inputCols=["t", "moy_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
-    ])
-    fitted = pipeline.fit(design(history))
-    residual = fitted.transform(design(history)).agg(
-        F.stddev_samp(F.col("label") - F.col("prediction")).alias("s")).first()["s"] or 0.0
-    future = history.sparkSession.range(1, horizon + 1).select(
-        F.add_months(F.lit(last_month), F.col("id").cast("int")).alias("month"))
-    predicted = fitted.transform(design(future))
-    band = 1.2816 * residual
-    return predicted.select(
-        "month",
-        F.col("prediction").alias("forecast_mrr"),
-        (F.col("prediction") - band).alias("lower_80"),
-        (F.col("prediction") + band).alias("upper_80"),
-    )
+    known = [(m, math.log(v)) for m, v in history if v > 0]
+    if not known:
+        return [(0.0, 0.0, 0.0)] * len(months)
+    last, level = known[-1]
+    recent = [x for x in known if x[0] >= last - window]
+    steps = [((b - a) / (n - m), n - m) for (m, a), (n, b) in zip(recent, recent[1:])]
+    span = sum(n for _, n in steps)
+    drift = sum(g * n for g, n in steps) / span if span else 0.0
+    spread = math.sqrt(sum((g - drift) ** 2 * n for g, n in steps) / (len(steps) - 1)) if len(steps) > 1 else 0.0
+    out = []
+    for month in months:
+        k = month - last
+        middle, band = level + drift * k, 1.2816 * spread * math.sqrt(k + k * k / max(span, 1))
+        out.append((math.exp(middle), math.exp(middle - band), math.exp(middle + band)))
+    return out
+
+
+def mrr_forecast(mrr: DataFrame, last_month: dt.date | None, months: int = 6, tested: int = 6) -> DataFrame:
+    """(month, kind, mrr, predicted, lower, upper): the last months of history predicted without them, then the next ones.
+
+    `mrr` is the monthly mart, one row per calendar month; months after `last_month` are contracted revenue and not used.
+    Rows of kind 'test' show what a forecast made before the last `tested` months would have said of them; rows of kind
+    'forecast' follow `last_month` and have no mrr yet. The bounds are those of an 80% interval.
+    """
+    past = mrr.where(F.col("month") <= F.lit(last_month)).orderBy("month").select("month", "mrr").collect() if last_month else []
+    number = lambda month: month.year * 12 + month.month - 1
+    series = [(number(r["month"]), float(r["mrr"] or 0)) for r in past]
+    checked = past[-tested:] if len(past) > tested else []
+    before = _growth_path(series[: len(series) - len(checked)], [number(r["month"]) for r in checked])
+    rows = [(r["month"], "test", r["mrr"], *p) for r, p in zip(checked, before)]
+    if series:
+        ahead = [number(last_month) + k for k in range(1, months + 1)]
+        rows += [(dt.date(n // 12, n % 12 + 1, 1), "forecast", None, *p) for n, p in zip(ahead, _growth_path(series, ahead))]
+    return mrr.sparkSession.createDataFrame(rows, "month date, kind string, mrr decimal(28,2), predicted double, lower double, upper double")
 
 
 def usage_anomaly_days(daily: DataFrame, window_days: int = 28, min_history: int = 7, threshold: float = 3.0) -> DataFrame:

@@ -43,7 +43,8 @@ def _two_places(value):
 
 
 def _percent(c: str):
-    return F.when(F.col(c).isNotNull(), F.concat(_two_places(F.col(c) * 100), F.lit("%")))
+    """The rate in percent. format_number rounds the exact value of a double, where bround takes its printed form."""
+    return F.when(F.col(c).isNotNull(), F.concat(F.call_function("format_number", F.col(c) * 100, F.lit("0.00")), F.lit("%")))
 
 
 def kpi_labels(snapshot: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ def _mrr():
     return F.coalesce(F.sum("monthly_amount"), F.lit(0)).cast("decimal(28,2)")
 
 
-def subscription_months(subscriptions: DataFrame, horizon: dt.date | None = None) -> DataFrame:
+def subscription_months(subscriptions: DataFrame) -> DataFrame:
     """One row per (typed subscription row, covered month), any status."""
     cols = ["subscription_id", "customer_id", "start_date", "end_date", "monthly_amount", "is_active"]
-    return expand_months(subscriptions.select(*cols), horizon=horizon).select(
+    return expand_months(subscriptions.select(*cols)).select(
         "subscription_id", "customer_id", "month", "monthly_amount", "is_active"
     )
 

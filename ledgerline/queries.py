@@ -28,7 +28,8 @@ from ledgerline.streaming.sources import stream_feed
 
 
 def workspace(spark: SparkSession, name: str) -> str:
-    return f"{scratch_root(spark)}/ledgerline/{name}"
+    """A folder of its own for each call, so that results already handed out stay readable."""
+    return f"{scratch_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex}"
 
 
 def warehouse_for(spark: SparkSession, name: str) -> Warehouse:
@@ -334,6 +335,15 @@ def inactive_paying_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
         typed(spark, raw_dir, "subscriptions"), typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"))
 
 
+def customer_health_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return engagement.customer_health_monthly(
+        typed(spark, raw_dir, "subscriptions"),
+        typed(spark, raw_dir, "usage_events"),
+        typed(spark, raw_dir, "users"),
+        typed(spark, raw_dir, "payments"),
+    )
+
+
 def customer_360_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return engagement.customer_360_monthly(
         typed(spark, raw_dir, "subscriptions"),
@@ -520,7 +530,7 @@ def duplicate_account_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_state_steady_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Long-run share of each lifecycle state, next to the share observed in the last month."""
     subs = typed(spark, raw_dir, "subscriptions")
-    last = models.observation_month(typed(spark, raw_dir, "payments"))
+    last = models.present_month(subs)
     schema = "state string, steady_share double, current_share double, transitions bigint"
     if last is None:
         return spark.createDataFrame([], schema)
@@ -542,13 +552,12 @@ def churn_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     subs = typed(spark, raw_dir, "subscriptions")
     features = models.churn_features(
         subs, typed(spark, raw_dir, "payments"), typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"))
-    as_of = models.observation_month(typed(spark, raw_dir, "payments"))
-    return models.churn_risk_scores(features, as_of)
+    return models.churn_risk_scores(features, models.present_month(subs))
 
 
 def mrr_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
-    mrr = gold.mrr_monthly(typed(spark, raw_dir, "subscriptions"))
-    return models.mrr_forecast(mrr, models.observation_month(typed(spark, raw_dir, "payments")))
+    subs = typed(spark, raw_dir, "subscriptions")
+    return models.mrr_forecast(gold.mrr_monthly(subs), models.present_month(subs))
 
 
 def usage_anomaly_days(spark: SparkSession, raw_dir: str) -> DataFrame:

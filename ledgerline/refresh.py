@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import stamp
@@ -50,10 +50,10 @@ def _done(hook: Hook | None, table: str, rows: int) -> None:
 
 def write_audit(wh: Warehouse, records: DataFrame, at: dt.datetime | None = None) -> tuple[int, dt.datetime]:
     """Append audit records stamped with one write time; returns (rows appended, write time)."""
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    wh.append(stamp(records, at), AUDIT_TABLE)
-    appended = wh.read(AUDIT_TABLE).where(F.col("rejected_at") == F.lit(at).cast("timestamp")).count()
-    return appended, at
+    at = at or dt.datetime.now(dt.timezone.utc)
+    written = Observation()
+    wh.append(stamp(records, at).observe(written, F.count(F.lit(1)).alias("rows")), AUDIT_TABLE)
+    return written.get["rows"], at
 
 
 # The two large fact tables are stored split by year (their last column), so

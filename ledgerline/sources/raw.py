@@ -31,32 +31,17 @@ def as_bronze(df: DataFrame, feed: str) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores over all of them.
-
-    A feed delivered as one large file with one row group is read by a single
-    task; parsing is the heavy per-row step, so the rows are redistributed
-    first, by a hash of the whole row.  The hash is deterministic, so a
-    recomputed task sends every row to the same place, and unlike a
-    round-robin split it needs no sort first.  Exact copies of a row share a
-    partition, which is no worse than the single task it replaces.  The number
-    of partitions is left to the session, so adaptive execution merges them
-    again when the feed is small.  Feeds of many files already yield enough
-    splits and pass through without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (remote clients) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df
+#: Session setting: number of partitions to deal a feed's rows to before they are parsed. Unset by default. It helps where
+#: a feed comes as one file that a single task would read, and costs a shuffle of every column of the feed.
+FEED_PARTITIONS = "spark.ledgerline.feedPartitions"
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str, name: str = DEFAULT_NAME) -> DataFrame:
-    return as_bronze(spread(spark.read.parquet(feed_path(folder, feed, name))), feed)
+    rows = spark.read.parquet(feed_path(folder, feed, name))
+    partitions = spark.conf.get(FEED_PARTITIONS, None)
+    if partitions:
+        rows = rows.repartition(int(partitions), F.xxhash64(*[F.col(c) for c in rows.columns]))
+    return as_bronze(rows, feed)
 
 
 def read_feed_as_is(spark: SparkSession, folder: str, feed: str, name: str = DEFAULT_NAME) -> DataFrame:

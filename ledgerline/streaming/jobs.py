@@ -52,13 +52,11 @@ def silver_events_with_audit(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         typed = silver.silver_usage_events(batch).withColumn("batch_id", F.lit(batch_id))
-        typed.persist()
         _overwrite_partitions(typed, silver_path, ["batch_id"])
         flagged = quality.negative_event_counts(typed.drop("batch_id"))
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         records = stamp(audit_records(quality.EVENT_COUNT, flagged), now).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(records, audit_path, ["batch_id"])
-        typed.unpersist()
 
     writer = bronze_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)
@@ -103,10 +101,11 @@ def daily_active_with_watermark(
     """Daily active users, finalised once the event-time watermark passes the day.
 
     Rows dated more than `lateness` behind the latest day seen are dropped;
-    state for a day is freed once the watermark passes it.
+    state for a day is freed once the watermark passes it.  Rows dated after
+    today are mistyped: they are left out, so they never move the watermark.
     """
     typed = silver.silver_usage_events(bronze_stream)
-    act = typed.where((F.col("event_count") > 0) & F.col("event_date").isNotNull() & F.col("user_id").isNotNull())
+    act = typed.where((F.col("event_count") > 0) & (F.col("event_date") <= F.current_date()) & F.col("user_id").isNotNull())
     timed = act.select(F.col("event_date").cast("timestamp").alias("event_time"), "user_id").withWatermark(
         "event_time", lateness)
     daily = (

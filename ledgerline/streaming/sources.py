@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.functions.parse import clean_cell
 from ledgerline.schemas import FEED_COLUMNS, feed_schema
 from ledgerline.sources.csv_feed import CSV_READ_OPTIONS
-from ledgerline.sources.raw import DEFAULT_NAME
+from ledgerline.sources.raw import DEFAULT_NAME, feed_path
 
 
 def stream_feed(
     spark: SparkSession, folder: str, feed: str, name: str = DEFAULT_NAME, max_files: int | None = None
 ) -> DataFrame:
-    """A raw Parquet feed file of `folder` as a stream of bronze rows."""
-    reader = spark.readStream.schema(feed_schema(feed)).option("pathGlobFilter", name.format(feed=feed))
+    """A raw Parquet feed of `folder`, one file or a folder of part files, as a stream of bronze rows."""
+    reader = spark.readStream.schema(feed_schema(feed))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder).select(*[clean_cell(c).alias(c) for c in FEED_COLUMNS[feed]])
+    return reader.parquet(feed_path(folder, feed, name) + "*").select(*[clean_cell(c).alias(c) for c in FEED_COLUMNS[feed]])
 
 
 def stream_csv_feed(spark: SparkSession, folder: str, feed: str, max_files: int | None = None) -> DataFrame:

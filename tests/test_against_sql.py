@@ -67,6 +67,7 @@ CASES = {
     "rolling_active_users": engagement.ROLLING_ACTIVE_USERS_SQL,
     "user_engagement_by_customer_monthly": engagement.USER_ENGAGEMENT_BY_CUSTOMER_MONTHLY_SQL,
     "inactive_paying_customers": engagement.INACTIVE_PAYING_CUSTOMERS_SQL,
+    "customer_health_monthly": engagement.CUSTOMER_HEALTH_MONTHLY_SQL,
     "customer_360_monthly": engagement.CUSTOMER_360_MONTHLY_SQL,
     "users_per_customer": engagement.USERS_PER_CUSTOMER_SQL,
     "customer_active_spells": engagement.CUSTOMER_ACTIVE_SPELLS_SQL,

@@ -102,12 +102,12 @@ def test_create_layers_makes_empty_typed_tables_and_keeps_the_audit_log(spark, t
     assert wh.read(refresh.AUDIT_TABLE).count() == 1
 
 
-def test_exported_values_equal_the_mart(spark, small_dir):
+def test_exported_values_equal_the_mart(spark, small_dir, tmp_path):
     from ledgerline.schemas import GOLD_SCHEMAS
-    from ledgerline.sources.export import read_export
+    from ledgerline.sources.export import export_mart, read_export
 
-    Q.export_marts_csv(spark, small_dir)
-    path = f"{Q.workspace(spark, 'export_marts_csv')}/mrr_monthly"
+    path = f"{tmp_path}/mrr_monthly"
+    export_mart(Q.gold_mrr_monthly(spark, small_dir), path)
     back = read_export(spark, path, GOLD_SCHEMAS["mrr_monthly"]).drop("_file", "_pos")
     mart = Q.gold_mrr_monthly(spark, small_dir)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, mart.collect()))

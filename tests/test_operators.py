@@ -138,3 +138,9 @@ def test_month_expansion_matches_brute_force(spark):
 
     want = sorted((i, m) for i, s, e in rows for m in months(s, e))
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    rows = [(f"n{i + k:03d}", f"l{i:03d}") for i in range(200) for k in (0, 1)]
+    got = components(spark.createDataFrame(rows, "node string, link string"), "node", "link").collect()
+    assert len(got) == 201 and {r["component"] for r in got} == {"n000"}

@@ -60,3 +60,7 @@ def test_row_payload_keeps_nulls_and_text_forms(spark):
     )
     payload = df.select(row_to_json(df)).first()[0]
     assert payload == '{"a":null,"b":"x","d":"2024-01-02","m":"-25.50","c":"-1.0","f":"true","y":"2024"}'
+
+
+def test_date_before_a_line_break_is_no_date(spark):
+    assert one_column(spark, ["2024-01-01", "2024-01-01\n", "2024-01-01 10:00:00\n"], parse_date) == [dt.date(2024, 1, 1), None, None]

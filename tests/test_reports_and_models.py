@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline import queries as Q
-from ledgerline.plans import approx, gold, models, reports
+from ledgerline.plans import approx, engagement, gold, models, reports
 
 
 def test_labels_round_half_to_even_and_keep_nulls(spark):
@@ -64,13 +64,15 @@ def test_anomaly_detector_flags_an_injected_spike(spark):
     assert [r["event_date"] for r in flagged.where("is_anomaly").collect()] == [days[45][0]]
 
 
-def test_churn_scores_are_probabilities_for_current_customers(spark, mid_dir):
+def test_churn_scores_rank_customers_who_leave_higher(spark, mid_dir):
     scores = Q.churn_risk_scores(spark, mid_dir)
-    as_of = models.observation_month(Q.typed(spark, mid_dir, "payments"))
-    current = Q.customer_months(spark, mid_dir).where(F.col("month") == F.lit(as_of)).count()
-    rows = scores.collect()
-    assert len(rows) == current > 0
+    as_of = models.present_month(Q.typed(spark, mid_dir, "subscriptions"))
+    current = Q.customer_months(spark, mid_dir).where(F.col("month") == F.lit(as_of))
+    rows = scores.join(current.select("customer_id", "is_churned"), "customer_id").collect()
+    assert len(rows) == current.count() > 0
     assert all(0.0 <= r["churn_probability"] <= 1.0 and r["month"] == as_of for r in rows)
+    mean = {left: sum(p) / len(p) for left in (True, False) if (p := [r["churn_probability"] for r in rows if r["is_churned"] == left])}
+    assert mean[True] > mean[False]
 
 
 def test_steady_shares_form_a_distribution(spark, mid_dir):
@@ -80,7 +82,52 @@ def test_steady_shares_form_a_distribution(spark, mid_dir):
     assert abs(sum(r["current_share"] for r in rows) - 1.0) < 1e-9
 
 
-def test_forecast_covers_the_next_months(spark, mid_dir):
+def test_forecast_beats_repeating_the_last_value(spark, mid_dir):
     rows = Q.mrr_forecast(spark, mid_dir).orderBy("month").collect()
-    assert len(rows) == 6
-    assert all(r["lower_80"] <= r["forecast_mrr"] <= r["upper_80"] for r in rows)
+    assert [r["kind"] for r in rows] == ["test"] * 6 + ["forecast"] * 6
+    assert all(r["lower"] <= r["predicted"] <= r["upper"] for r in rows)
+    tests = [r for r in rows if r["kind"] == "test"]
+    mart = {r["month"]: float(r["mrr"]) for r in Q.gold_mrr_monthly(spark, mid_dir).collect()}
+    last = mart[max(m for m in mart if m < tests[0]["month"])]
+    error = sum(abs(r["predicted"] - float(r["mrr"])) for r in tests)
+    assert error < sum(abs(last - float(r["mrr"])) for r in tests)
+    assert sum(r["lower"] <= r["mrr"] <= r["upper"] for r in tests) > 3
+
+
+def test_forecast_of_short_histories(spark):
+    mart = spark.createDataFrame([(dt.date(2024, 1, 1), 100)], "month date, mrr int")
+    rows = models.mrr_forecast(mart, dt.date(2024, 1, 1)).collect()
+    assert [(r["kind"], round(r["predicted"], 6)) for r in rows] == [("forecast", 100.0)] * 6
+    assert models.mrr_forecast(mart.limit(0), None).count() == 0
+
+
+def test_present_month_ignores_dates_to_come(spark):
+    days = spark.createDataFrame([(dt.date(2024, 3, 9),), (dt.date(2099, 12, 31),), (None,)], "start_date date")
+    assert models.present_month(days, dt.date(2025, 1, 1)) == dt.date(2024, 3, 1)
+
+
+def test_rates_round_their_exact_value(spark):
+    row = spark.createDataFrame([(1.0, 5, 0.07745, 0.5)], "mrr double, active_customers long, avg_churn_3m double, dau_mau_ratio double")
+    label = reports.kpi_labels(row.withColumn("mrr", F.col("mrr").cast("decimal(28,2)"))).first()
+    assert (label["churn_label"], label["dau_mau_label"]) == ("7.75%", "50.00%")
+
+
+def test_results_stay_readable_after_another_run(spark, small_dir, mid_dir):
+    first = Q.silver_customers(spark, small_dir)
+    second = Q.silver_customers(spark, mid_dir)
+    assert 0 < first.count() < second.count()
+
+
+def test_health_grades_of_a_worked_example(spark):
+    day = dt.date
+    subs = spark.createDataFrame([
+        ("S1", "C1", day(2024, 1, 5), day(2024, 3, 1), True, Decimal("50.00")), ("S2", "C1", day(2024, 1, 5), day(2024, 1, 20), True, Decimal("20.00"))],
+        "subscription_id string, customer_id string, start_date date, end_date date, is_active boolean, monthly_amount decimal(18,2)")
+    users = spark.createDataFrame([("U1", "C1"), ("U2", "C1")], "user_id string, customer_id string")
+    events = spark.createDataFrame([("U1", day(2024, 1, 9), 1), ("U2", day(2024, 1, 9), 2), ("U1", day(2024, 2, 2), 1), ("U1", day(2024, 3, 2), 1)],
+                                   "user_id string, event_date date, event_count int")
+    payments = spark.createDataFrame([("C1", day(2024, 2, 7), "Failed"), ("C1", day(2024, 3, 7), "succeeded")],
+                                     "customer_id string, payment_date date, payment_status string")
+    rows = engagement.customer_health_monthly(subs, events, users, payments).orderBy("month").collect()
+    assert [(r["active_users"], r["active_users_change"], r["failed_payments"], r["mrr_change"], r["health_grade"]) for r in rows] == [
+        (2, 2, 0, 70, "A"), (1, -1, 1, -20, "D"), (1, 0, 0, 0, "A")]

@@ -7,7 +7,7 @@ from ledgerline.plans import gold, silver
 from ledgerline.schemas import FEED_COLUMNS
 from ledgerline.sources.csv_feed import write_csv
 from ledgerline.streaming import jobs
-from ledgerline.streaming.sources import stream_csv_feed
+from ledgerline.streaming.sources import stream_csv_feed, stream_feed
 
 # Made-up events: two arrive late, one repeats, one has a negative count, one lacks a user.
 WAVES = [
@@ -68,3 +68,15 @@ def test_watermark_drops_rows_later_than_the_bound(spark, tmp_path):
     assert "2024-01-02" not in daily
     assert daily.get("2024-01-01") == 1
     assert daily.get("2024-01-10") == 2
+
+
+def test_stream_reads_a_feed_of_part_files_and_ignores_days_to_come(spark, tmp_path):
+    rows = [(f"E{i}", f"U{i % 4}", "login", f"2024-01-{1 + i % 20:02d}", "1") for i in range(60)] + [("F", "U1", "login", "2099-12-31", "1")]
+    spark.createDataFrame(rows, schema()).repartition(3).write.parquet(f"{tmp_path}/feeds/raw_usage_events.parquet")
+    stream = stream_feed(spark, f"{tmp_path}/feeds", "usage_events", max_files=1)
+    jobs.daily_active_with_watermark(stream, f"{tmp_path}/daily", f"{tmp_path}/ck", lateness="30 days")
+    events = stream_feed(spark, f"{tmp_path}/feeds", "usage_events")
+    jobs.silver_events_with_audit(events, f"{tmp_path}/silver", f"{tmp_path}/audit", f"{tmp_path}/ck2")
+    assert spark.read.parquet(f"{tmp_path}/silver").count() == 61
+    days = [r["event_date"] for r in spark.read.schema("event_date date, dau long").parquet(f"{tmp_path}/daily").collect()]
+    assert all(day.year == 2024 for day in days)
