@@ -27,6 +27,10 @@ from ledgerline.llm import text_arrays as ta
 from ledgerline.operators.components import connected
 
 
+#: Ids of documents to look at more closely are sent to every task up to this number (some 30 MB), and joined beyond it.
+SENT_IDS = 1_000_000
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's word n-grams, A-Z lower-cased; all words as one if there are fewer."""
     for first, end, data, offsets in ta.slices(texts):
@@ -59,7 +63,7 @@ def _signatures(words: int, percent: int, whole: bool):
                 misses = _misses(len(own), percent)
                 ids.append(ta.mix(ta.mix(own + np.uint64(7)).sum(keepdims=True))[0] if len(own) else None)
                 sizes.append(len(own))
-                sets.append(own if whole else own[: 2 * misses + 1])
+                sets.append(own if whole else own[: misses + min(misses, len(own) // 10) + 1])
             members = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(ta.signed(np.concatenate(sets or [np.zeros(0, np.uint64)]))))
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
@@ -83,7 +87,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     base = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = base.schema["id"].dataType.simpleString()
     found = "set_id long, n_shingles long, members array<long>"
-    signed = base.mapInArrow(_signatures(words, percent, False), f"id {kind}, {found}").checkpoint()
+    # Worked out twice, once for the groups and once for the result, which costs less than storing it for every document.
+    signed = base.mapInArrow(_signatures(words, percent, False), f"id {kind}, {found}")
     by_set = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("members").alias("members")).checkpoint()
     links = _links(base, by_set, words, percent).checkpoint()
@@ -108,8 +113,11 @@ def _links(base: DataFrame, by_set: DataFrame, words: int, percent: int) -> Data
     shared = keys.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     met = keys.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("met"))
     # Of any partner's members, at least this many are in both prefixes.
-    least = F.floor(F.ceil(size * percent / 100) * (100 - percent) / 100) + 1
-    chosen = by_set.select("set_id", "id", "n_shingles").join(met, "set_id").where(F.col("met") >= least).select("id")
+    partner = F.ceil(size * percent / 100)
+    least = F.least(F.floor(partner * (100 - percent) / 100), F.floor(partner / 10)) + 1
+    chosen = by_set.select("set_id", "id", "n_shingles").join(met, "set_id").where(F.col("met") >= least).select("id").checkpoint()
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
     texts = base.join(chosen, base["id"].eqNullSafe(chosen["id"]), "left_semi").select("text")
     sets = texts.mapInArrow(_signatures(words, percent, True), "set_id long, n_shingles long, members array<long>")
     sets = sets.where("set_id is not null").checkpoint()

@@ -26,7 +26,7 @@ class Phrases:
     """The phrases of a text, which may be given in parts."""
 
     def __init__(self) -> None:
-        self.known: dict[int, int] = {}  # phrase number and next character -> phrase number
+        self.known: dict[int, int] = {}  # phrase and next character -> phrase; a phrase is its number times 2 ** 21
         self.hashes = [0]
         self.at = 0
 
@@ -35,10 +35,10 @@ class Phrases:
         known, hashes, at, new = self.known, self.hashes, self.at, []
         find = known.get
         for char in map(ord, text):
-            key = at << 21 | char
+            key = at | char
             at = find(key, -1)
             if at < 0:
-                known[key] = len(hashes)
+                known[key] = len(hashes) << 21
                 hashes.append((hashes[key >> 21] * 1000003 + char) & _MASK)
                 new.append(key)
                 at = 0
