@@ -57,7 +57,7 @@ def _signatures(words: int, percent: int, whole: bool):
     """Arrow function: id columns as they are, then set_id, n_shingles and members (the whole set, or its prefix)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole_batch.slice(i, 1000) for whole_batch in batches for i in range(0, whole_batch.num_rows, 1000)):
             sets, ids, sizes = [], [], []
             for own in shingle_sets(batch.column(batch.num_columns - 1), words):
                 misses = _misses(len(own), percent)

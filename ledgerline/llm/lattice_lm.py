@@ -54,37 +54,36 @@ class Lattice:
 
     def __init__(self, weights: dict[str, float], outside: float = -16.0):
         self.weights, self.outside = weights, outside
-        self.longest = max(map(len, weights))
+        self.longest = max((len(p) for p in weights if len(p.lstrip(_START)) or len(p) == 1), default=1)
 
-    def _arcs(self, word: str) -> Iterator[tuple[int, int, float, str]]:
+    def _arcs(self, word: str) -> list[tuple[int, int, float, str]]:
+        """(start, end, weight, piece) of every arc, ordered by end; piece is '' for a character outside the vocabulary."""
         text, find = _START + word, self.weights.get
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                weight = find(text[start:end])
-                if weight is not None:
-                    yield start, end, weight, text[start:end]
-                elif end - start == 1:
-                    yield start, end, self.outside, ""
-
-    def forward(self, word: str, arcs: list | None = None) -> list[float]:
+        arcs = [(start, end, weight, piece) for end in range(1, len(text) + 1) for start in range(max(0, end - self.longest), end)
+                if (weight := find(piece := text[start:end])) is not None]
+        outside = [(i, i + 1, self.outside, "") for i, char in enumerate(text) if char not in self.weights]
+        return sorted(arcs + outside, key=lambda arc: arc[1]) if outside else arcs
+
+    def forward(self, arcs: list[tuple[int, int, float, str]]) -> list[float]:
         """Log of the summed probability of all spellings of each beginning of the word."""
-        sums: list[float] = [0.0] + [-math.inf] * (len(word) + 1)
-        for start, end, weight, _ in arcs or self._arcs(word):
+        sums: list[float] = [0.0] + [-math.inf] * arcs[-1][1]
+        for start, end, weight, _ in arcs:
             one, other = sums[start] + weight, sums[end]
             if other == -math.inf:
                 sums[end] = one
+            elif one > other:
+                sums[end] = one + math.log1p(math.exp(other - one))
             else:
-                high, low = (one, other) if one > other else (other, one)
-                sums[end] = high + math.log1p(math.exp(low - high))
+                sums[end] = other + math.log1p(math.exp(one - other))
         return sums
 
     def log_probability(self, word: str) -> float:
-        return self.forward(word)[-1]
+        return self.forward(self._arcs(word))[-1]
 
     def expected(self, word: str) -> Iterator[tuple[str, float]]:
         """Expected number of times each piece is used, over all spellings."""
-        arcs = list(self._arcs(word))
-        before = self.forward(word, arcs)
+        arcs = self._arcs(word)
+        before = self.forward(arcs)
         after = [-math.inf] * (len(word) + 1) + [0.0]
         for start, end, weight, piece in reversed(arcs):
             one, other = after[end] + weight, after[start]
