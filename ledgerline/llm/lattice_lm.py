@@ -6,8 +6,8 @@ from the corpus. A word that the corpus holds is one more arc across its whole l
 lattice of pieces has what absolute discounting leaves. Pieces never run across words, so a text's log probability is the
 sum over its words, and each distinct word is worked out once.
 
-Words of all texts are counted first. The most frequent ones, a fixed number, are sent to every task; the others are
-joined, so that no frequent word gathers its documents in one task.
+Words of all texts are counted first. Frequent ones, of which there is a bounded number, are sent to every task; the others
+are joined, so that no frequent word gathers its documents in one task.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import text_arrays as ta
 
-#: This many words are sent to every task (24 bytes each).
-SENT_WORDS = 200_000
+#: Words that make up at least one part in this many of the corpus are sent to every task (24 bytes each). There can't be
+#: more of them than this.
+SENT_WORDS = 1_000_000
 
 #: Distinct words that a task gathers before it passes their counts on.
 GATHERED = 400_000
@@ -177,7 +178,7 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str, id_col: str = "
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], ["hash", "c", "score"])
 
     known = words.select("hash", "c", "word").mapInArrow(run, "hash long, c long, score double").checkpoint()
-    sent = known.orderBy(F.desc("c"), "hash").limit(SENT_WORDS).toArrow().sort_by("hash")
+    sent = known.where((F.col("c") > 0) & (F.col("c") * SENT_WORDS >= total)).toArrow().sort_by("hash")
     table = [np.ascontiguousarray(sent.column(k).to_numpy()) for k in ("hash", "c", "score")]
     end_base, end_score = float(base(ends)), math.log10(max(ends - DISCOUNT, 0) / total) if ends else -1.0
 
