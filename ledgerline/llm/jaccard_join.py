@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text_arrays as ta
@@ -53,6 +53,14 @@ def _misses(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
+def _spare(percent: int) -> int:
+    """Percent of a set that its prefix has beyond the members it may lack; the prefix stays within a quarter if it can.
+
+    Two linked sets then share more than one member of their prefixes, which few other sets do.
+    """
+    return min(100 - percent, max(0, percent - 75))
+
+
 def _signatures(words: int, percent: int, whole: bool):
     """Arrow function: id columns as they are, then set_id, n_shingles and members (the whole set, or its prefix)."""
 
@@ -63,7 +71,7 @@ def _signatures(words: int, percent: int, whole: bool):
                 misses = _misses(len(own), percent)
                 ids.append(ta.mix(ta.mix(own + np.uint64(7)).sum(keepdims=True))[0] if len(own) else None)
                 sizes.append(len(own))
-                sets.append(own if whole else own[: misses + min(misses, len(own) // 10) + 1])
+                sets.append(own if whole else own[: misses + len(own) * _spare(percent) // 100 + 1])
             members = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(ta.signed(np.concatenate(sets or [np.zeros(0, np.uint64)]))))
             kept = [batch.column(i) for i in range(batch.num_columns - 1)]
@@ -113,8 +121,7 @@ def _links(base: DataFrame, by_set: DataFrame, words: int, percent: int) -> Data
     shared = keys.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     met = keys.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("met"))
     # Of any partner's members, at least this many are in both prefixes.
-    partner = F.ceil(size * percent / 100)
-    least = F.least(F.floor(partner * (100 - percent) / 100), F.floor(partner / 10)) + 1
+    least = F.floor(F.ceil(size * percent / 100) * _spare(percent) / 100) + 1
     chosen = by_set.select("set_id", "id", "n_shingles").join(met, "set_id").where(F.col("met") >= least).select("id").checkpoint()
     if chosen.count() <= SENT_IDS:
         chosen = F.broadcast(chosen)
@@ -164,10 +171,12 @@ def _near(size_a: str, place_a: str, size_b: str, place_b: str, percent: int):
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that meet in the last members of both sets and whose whole sets are similar enough."""
     def side(name: str) -> DataFrame:
-        n = F.col("n_shingles")
-        keep = (n - F.ceil(n * percent / 100) + 1).cast("int")
-        return sets.select(F.col("set_id").alias(name), F.col("members").alias(f"m{name}"), F.slice("members", -keep, keep).alias(f"t{name}"))
+        return sets.select(F.col("set_id").alias(name), F.col("members").alias(f"m{name}"))
+
+    def last(members: str) -> Column:
+        keep = (F.size(members) - F.ceil(F.size(members) * percent / 100) + 1).cast("int")
+        return F.slice(members, -keep, keep)
 
     both = F.size(F.array_intersect("ma", "mb"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(F.arrays_overlap("ta", "tb")).where(
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(F.arrays_overlap(last("ma"), last("mb"))).where(
         both * 100 >= (F.size("ma") + F.size("mb") - both) * percent).select("a", "b")
