@@ -457,7 +457,10 @@ def jdbc_table_transfer(spark: SparkSession, raw_dir: str) -> DataFrame:
     table = "SILVER_SUBSCRIPTIONS"
     subs = typed(spark, raw_dir, "subscriptions")
     jdbc.write_table(subs, url, table, mode="overwrite")
-    back = jdbc.read_table(spark, url, table, pushDownPredicate="false")
+    years = subs.agg(F.min("start_year"), F.max("start_year")).first()
+    back = jdbc.read_table(
+        spark, url, table, "start_year", None if years[0] is None else tuple(years),
+        spark.sparkContext.defaultParallelism, pushDownPredicate="false")
     columns = {c.lower(): c for c in back.columns}
     schema = SILVER_SCHEMAS["subscriptions"]
     return back.select(*[F.col(columns[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -476,7 +479,7 @@ def stream_usage_silver_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     run = _stream_run(spark, "stream_usage_silver_audit")
     for _ in range(2):
         jobs.silver_events_with_audit(
-            stream_feed(spark, raw_dir, "usage_events"), f"{run}/silver", f"{run}/audit", f"{run}/checkpoint")
+            stream_feed(spark, raw_dir, "usage_events"), f"{run}/silver", Warehouse(spark, run), f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/silver").drop("batch_id")
 
 

@@ -3,7 +3,8 @@
 Tables are replaced whole, silver before gold and the dashboard last.  The
 audit log is only ever appended to, stamped with the time of the write, so a
 rerun logs the same violations again while every silver and gold table comes
-out identical.  A refresh stopped midway is recovered by running it again.
+out identical.  A refresh stopped midway leaves each table in its old or its new
+version, never between, and is recovered by running it again.
 """
 
 from __future__ import annotations
@@ -48,11 +49,16 @@ def _done(hook: Hook | None, table: str, rows: int) -> None:
         hook(table, rows)
 
 
-def write_audit(wh: Warehouse, records: DataFrame, at: dt.datetime | None = None) -> tuple[int, dt.datetime]:
-    """Append audit records stamped with one write time; returns (rows appended, write time)."""
+def write_audit(
+    wh: Warehouse, records: DataFrame, at: dt.datetime | None = None, run: str | None = None
+) -> tuple[int, dt.datetime]:
+    """Append audit records stamped with one write time; returns (rows appended, write time).
+
+    Records of a `run` that is repeated replace those it wrote before.
+    """
     at = at or dt.datetime.now(dt.timezone.utc)
     written = Observation()
-    wh.append(stamp(records, at).observe(written, F.count(F.lit(1)).alias("rows")), AUDIT_TABLE)
+    wh.append(stamp(records, at).observe(written, F.count(F.lit(1)).alias("rows")), AUDIT_TABLE, run)
     return written.get["rows"], at
 
 

@@ -1,25 +1,33 @@
 """Layer tables stored as Parquet folders under one root.
 
 A table name is ``<layer>.<table>`` (``silver.customers``) and lives in
-``<root>/<layer>/<table>``.  Replacing a table is an overwrite write; appending
-adds files.  Row counts are read back from the written files, where Parquet keeps them
-in each file's footer, so reporting them does not rescan the data.
+``<root>/<layer>/<table>``.  A table is either replaced or appended to:
 
-Overwrites are not atomic: a write stopped midway can leave a partial table.
-Every layer is rebuilt from the one below, so the recovery is to rerun the
-refresh, which replaces each table whole.
+* Replacing writes a new version into a folder of its own.  Readers turn to it
+  once Spark has marked the write as complete, so they never meet a missing or
+  partial table, and a write stopped midway changes nothing.  Older versions
+  stay for results that still read them; remove them by age.
+* Appending adds one folder per run (``run=<name>``).  Repeating a run, as a
+  stream does after a failure, replaces that run's rows only.
+
+With ``sql_names`` every replaced table can be queried as ``<layer>.<table>`` in
+SQL.  Row counts come from the written files, where Parquet keeps them in each
+file's footer, so reporting them does not rescan the data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sql_names: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.sql_names = sql_names
 
     def path(self, table: str) -> str:
         layer, _, name = table.partition(".")
@@ -27,26 +35,42 @@ class Warehouse:
             raise ValueError(f"table names are <layer>.<table>, got {table!r}")
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, table: str) -> list[tuple[str, bool]]:
+        """Version folders, oldest first, and whether each was written to its end."""
+        new_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        home = new_path(self.path(table))
+        files = home.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in files.listStatus(home)] if files.exists(home) else []
+        return [(n, files.exists(new_path(f"{self.path(table)}/{n}/_SUCCESS"))) for n in sorted(names) if n.startswith("version-")]
+
+    def current(self, table: str) -> str:
+        """Folder that readers of the table see now."""
+        complete = [name for name, done in self._versions(table) if done]
+        return f"{self.path(table)}/{complete[-1]}" if complete else self.path(table)
+
     def replace(
         self, df: DataFrame, table: str, partition_by: list[str] | None = None, count_rows: bool = True
     ) -> int | None:
-        """Replace the table's rows and schema; returns the rows written, or None without `count_rows`.
+        """Replace the table's rows and schema; returns the rows written, or None without `count_rows`."""
+        versions = self._versions(table)
+        number = int(versions[-1][0].split("-")[1]) + 1 if versions else 1
+        path = f"{self.path(table)}/version-{number:09d}-{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        if self.sql_names:
+            self._name_in_sql(table, path)
+        return self.spark.read.parquet(path).count() if count_rows else None
 
-        The whole table is replaced even when the session overwrites partitions
-        dynamically by default, so no folder of an earlier run survives.
-        """
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table)).count() if count_rows else None
+    def _name_in_sql(self, table: str, path: str) -> None:
+        layer, _, name = table.partition(".")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{path}`")
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Append rows, creating the table when absent."""
-        df.write.mode("append").parquet(self.path(table))
+    def append(self, df: DataFrame, table: str, run: str | None = None) -> None:
+        """Add the rows of one run, creating the table when absent; a run of the same name is replaced."""
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/run={run or uuid.uuid4().hex}")
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.current(table)).drop("run")

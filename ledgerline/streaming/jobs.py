@@ -7,14 +7,17 @@ returned query running.
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.quality import audit_records, stamp
+from ledgerline.operators.quality import audit_records
 from ledgerline.plans import gold, payments, quality, silver
+from ledgerline.refresh import write_audit
+from ledgerline.schemas import SILVER_SCHEMAS
+from ledgerline.sources.warehouse import Warehouse
 
 
 def _start(writer, trigger_once: bool) -> StreamingQuery:
@@ -42,21 +45,21 @@ def ingest_bronze(bronze_stream: DataFrame, table_path: str, checkpoint: str, tr
 
 
 def silver_events_with_audit(
-    bronze_stream: DataFrame, silver_path: str, audit_path: str, checkpoint: str, trigger_once: bool = True
+    bronze_stream: DataFrame, silver_path: str, wh: Warehouse, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
-    """Type usage events per micro-batch and log negative counts to the stream's audit table.
+    """Type usage events per micro-batch and log negative counts to the warehouse's audit log.
 
-    Both outputs are partitioned by batch id and each batch overwrites only its
-    own partition, so a batch replayed after a failure is written once.
+    Each batch writes silver rows into its own partition and audit records as
+    its own run, named after the checkpoint folder and the batch, so a batch
+    replayed after a failure is written once.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         typed = silver.silver_usage_events(batch).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(typed, silver_path, ["batch_id"])
-        flagged = quality.negative_event_counts(typed.drop("batch_id"))
-        now = dt.datetime.now(dt.timezone.utc)
-        records = stamp(audit_records(quality.EVENT_COUNT, flagged), now).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(records, audit_path, ["batch_id"])
+        stored = batch.sparkSession.read.schema(SILVER_SCHEMAS["usage_events"]).parquet(f"{silver_path}/batch_id={batch_id}")
+        write_audit(wh, audit_records(quality.EVENT_COUNT, quality.negative_event_counts(stored)), run=f"{stream}-{batch_id}")
 
     writer = bronze_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger_once)

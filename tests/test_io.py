@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import queries as Q
 from ledgerline import refresh
@@ -125,3 +126,23 @@ def test_replace_drops_partitions_of_the_previous_version(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert [tuple(r) for r in wh.read("silver.split").collect()] == [("c", 2024)]
+
+
+def test_a_stopped_write_and_a_new_version_leave_earlier_results_readable(spark, tmp_path):
+    wh = Warehouse(spark, fresh(tmp_path), sql_names=True)
+    wh.replace(spark.range(3), "gold.dashboard_monthly")
+    held = wh.read("gold.dashboard_monthly")
+    stopped = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace(stopped, "gold.dashboard_monthly")
+    assert wh.read("gold.dashboard_monthly").count() == 3
+    wh.replace(spark.range(5), "gold.dashboard_monthly")
+    assert (held.count(), wh.read("gold.dashboard_monthly").count()) == (3, 5)
+    assert spark.sql("SELECT * FROM gold.dashboard_monthly").count() == 5
+
+
+def test_a_repeated_run_is_appended_once(spark, tmp_path):
+    wh = Warehouse(spark, fresh(tmp_path))
+    for run in ("a", "b", "b"):
+        wh.append(spark.range(2), "audit.log", run)
+    assert wh.read("audit.log").columns == ["id"] and wh.read("audit.log").count() == 4

@@ -4,8 +4,10 @@ import os
 import uuid
 
 from ledgerline.plans import gold, silver
+from ledgerline.refresh import AUDIT_TABLE
 from ledgerline.schemas import FEED_COLUMNS
 from ledgerline.sources.csv_feed import write_csv
+from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import jobs
 from ledgerline.streaming.sources import stream_csv_feed, stream_feed
 
@@ -33,14 +35,14 @@ def test_stream_jobs_survive_restart(spark, tmp_path):
                 os.link(f"{run}/staged{i}/{name}", f"{incoming}/wave{i}-{name}")
         jobs.ingest_bronze(stream_csv_feed(spark, incoming, "usage_events"), f"{run}/bronze", f"{run}/ck_bronze")
         jobs.silver_events_with_audit(stream_csv_feed(spark, incoming, "usage_events"), f"{run}/silver",
-                                      f"{run}/audit", f"{run}/ck_silver")
+                                      Warehouse(spark, run), f"{run}/ck_silver")
         jobs.dau_mau_incremental(stream_csv_feed(spark, incoming, "usage_events"), f"{run}/days", f"{run}/mart",
                                  f"{run}/ck_mart")
     everything = spark.createDataFrame([r for w in WAVES for r in w], schema())
     bronze = spark.read.parquet(f"{run}/bronze")
     assert sorted(map(tuple, bronze.collect())) == sorted(map(tuple, everything.collect()))
     assert spark.read.parquet(f"{run}/silver").count() == 7
-    audit = spark.read.parquet(f"{run}/audit")
+    audit = Warehouse(spark, run).read(AUDIT_TABLE)
     assert audit.count() == 1 and audit.first()["rule_name"] == "EVENT_COUNT_NON_NEGATIVE"
     mart = spark.read.parquet(f"{run}/mart").select("month", "dau", "mau", "dau_mau_ratio")
     want = gold.dau_mau_monthly(silver.silver_usage_events(everything))
@@ -76,7 +78,7 @@ def test_stream_reads_a_feed_of_part_files_and_ignores_days_to_come(spark, tmp_p
     stream = stream_feed(spark, f"{tmp_path}/feeds", "usage_events", max_files=1)
     jobs.daily_active_with_watermark(stream, f"{tmp_path}/daily", f"{tmp_path}/ck", lateness="30 days")
     events = stream_feed(spark, f"{tmp_path}/feeds", "usage_events")
-    jobs.silver_events_with_audit(events, f"{tmp_path}/silver", f"{tmp_path}/audit", f"{tmp_path}/ck2")
+    jobs.silver_events_with_audit(events, f"{tmp_path}/silver", Warehouse(spark, str(tmp_path)), f"{tmp_path}/ck2")
     assert spark.read.parquet(f"{tmp_path}/silver").count() == 61
     days = [r["event_date"] for r in spark.read.schema("event_date date, dau long").parquet(f"{tmp_path}/daily").collect()]
     assert all(day.year == 2024 for day in days)
