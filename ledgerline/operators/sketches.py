@@ -1,55 +1,15 @@
-"""Bounded-memory summaries: distinct-count sketches and frequent items.
+"""Distinct counts in bounded memory.
 
-Distinct counts use Spark's HyperLogLog sketches (Apache DataSketches), which
-merge: a sketch per day unions into a sketch per month without revisiting the
-rows.  Frequent items use the Misra-Gries summary: each task keeps at most k
-counters per column, the per-task summaries are summed by a shuffle, and every
-estimate falls short of its true count by at most N / (k + 1).
+Spark's HyperLogLog sketches (Apache DataSketches) merge: a sketch per day
+unions into a sketch per month without revisiting the rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
-    """(item, est, total): summed per-task Misra-Gries counters of non-NULL `column` values.
-
-    `total` is the number of rows summarised, NULLs included; est never exceeds
-    an item's true count and falls short of it by at most total / (k + 1).
-    Memory per task is bounded by k counters plus one Arrow batch.
-    """
-
-    # Self-contained so Python workers need only pandas, not this package.
-    def summarise(batches):
-        def prune(counts):
-            # Keep at most k counters: subtract the (k+1)-th largest count, drop what reaches zero.
-            if len(counts) <= k:
-                return counts
-            counts = counts - counts.nlargest(k + 1).iloc[-1]
-            return counts[counts > 0]
-
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            counts = prune(counts.add(values.value_counts(dropna=True), fill_value=0).astype("int64"))
-        out = pd.DataFrame({"item": counts.index.astype(str), "est": counts.values.astype("int64")})
-        out["is_total"] = False
-        yield pd.concat([out, pd.DataFrame({"item": [None], "est": [total], "is_total": [True]})], ignore_index=True)
-
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        summarise, "item string, est long, is_total boolean")
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("est").alias("est"))
-    total = merged.where("is_total").agg(F.sum("est").alias("total")).select(F.lit(1).alias("_one"), "total")
-    items = merged.where(~F.col("is_total")).select(F.lit(1).alias("_one"), "item", "est")
-    # `total` is a single row: the join attaches it to every item.
-    return items.join(F.broadcast(total), "_one").select("item", "est", "total")
-
-
 def daily_and_monthly_distinct(df: DataFrame, day: str, value: str, lg_k: int = 14) -> DataFrame:
     """(month, day_estimates_mean, month_estimate) from one HLL sketch per day.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sketches import daily_and_monthly_distinct, misra_gries
+from ledgerline.operators.sketches import daily_and_monthly_distinct
 from ledgerline.plans.engagement import activity
 
 
@@ -34,13 +34,17 @@ def approx_event_count_quantiles(events: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_heavy_users(events: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
-    """Users with at least `share` of all activity rows, from bounded per-task counters.
+def approx_heavy_users(events: DataFrame, share: float = 0.01, tracked: int = 2000) -> DataFrame:
+    """Users with at least `share` of all activity rows, from a summary of bounded size.
 
-    Estimates fall short by at most N / (k + 1), so keeping users whose
-    estimate reaches 0.75 * share * N returns every user at `share` or above
-    and none below half of it while k >= 4 / share.
+    Spark's frequent-items summary that tracks `tracked` users errs by at most
+    3.5 * N / tracked rows, so with tracked >= 14 / share keeping users whose
+    estimate reaches 0.75 * share * N returns every user at `share` or above and
+    none below half of it.
     """
-    summary = misra_gries(activity(events).select("user_id"), "user_id", k)
-    return summary.where(F.col("est") >= F.lit(0.75 * share) * F.col("total")).select(
-        F.col("item").alias("user_id"), F.col("est").cast("bigint").alias("est_rows"))
+    most = int(2 / share)
+    found = activity(events).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(user_id, {most}, {tracked}) FILTER (WHERE user_id IS NOT NULL)").alias("top"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.lit(0.75 * share) * F.col("total")).select(
+        F.col("item").alias("user_id"), F.col("count").alias("est_rows"))

@@ -1,7 +1,6 @@
 """Operators checked against brute-force versions on small rows the tests build, odd rows included."""
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from ledgerline.operators.components import components
 from ledgerline.operators.quality import duplicate_key_rows, orphan_rows
 from ledgerline.operators.rolling import trailing_distinct_counts
 from ledgerline.operators.runs import consecutive_runs, day_index
-from ledgerline.operators.sketches import misra_gries
+from ledgerline.plans.approx import approx_heavy_users
 
 
 def d(day):
@@ -98,17 +97,14 @@ def test_runs_and_rolling_counts_match_brute_force(spark):
         assert counts[d(t)] == (active(7), active(28))
 
 
-def test_misra_gries_bounds(spark):
-    values = ["hot"] * 300 + ["warm"] * 40 + [f"cold{i}" for i in range(660)] + [None] * 5
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(4)
-    est = {r["item"]: (r["est"], r["total"]) for r in misra_gries(df, "v", k=20).collect()}
-    total = len(values)
-    assert all(t == total for _, t in est.values())
-    assert 300 - total / 21 <= est["hot"][0] <= 300
-    for item, (e, _) in est.items():
-        true = values.count(item)
-        assert true - total / 21 <= e <= true
-    assert list(itertools.islice(sorted(est, key=lambda k: -est[k][0]), 1)) == ["hot"]
+def test_heavy_users_stay_within_their_error_bound(spark):
+    values = ["hot"] * 300 + ["warm"] * 40 + ["cool"] * 3 + [f"cold{i}" for i in range(2660)] + [None] * 50
+    rows = [(v, d(0), 1.0) for v in values]
+    events = spark.createDataFrame(rows, "user_id string, event_date date, event_count double").repartition(4)
+    got = {r["user_id"]: r["est_rows"] for r in approx_heavy_users(events).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert all(abs(got[u] - values.count(u)) <= 0.005 * len(values) for u in got)
+    assert approx_heavy_users(events.limit(0)).count() == 0
 
 
 def test_month_expansion_matches_brute_force(spark):
