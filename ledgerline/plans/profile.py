@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def parse_profile(raw: DataFrame, feed: str) -> DataFrame:
         aggs.append(F.count(F.when(cell.isNotNull() & parser(cell).isNull(), F.lit(1))).alias(f"{name}__unparsed"))
     totals = raw.agg(*aggs)
     per_column = [
-        totals.select(
+        F.struct(
             F.lit(f"raw_{feed}").alias("table_name"),
             F.lit(name).alias("column_name"),
             F.col("rows"),
@@ -41,7 +39,7 @@ def parse_profile(raw: DataFrame, feed: str) -> DataFrame:
         )
         for name, _ in PARSED_COLUMNS[feed]
     ]
-    return reduce(DataFrame.unionByName, per_column)
+    return totals.select(F.inline(F.array(*per_column)))
 
 
 def duplicate_deliveries(events: DataFrame) -> DataFrame:

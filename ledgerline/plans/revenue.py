@@ -339,21 +339,30 @@ GROUP BY f.month, i.industry
 def subscription_overlap_pairs(subscriptions: DataFrame) -> DataFrame:
     """(customer_id, subscription_a, subscription_b, overlap_months) for a customer's subscriptions sharing months.
 
-    Distinct (customer, subscription, month) rows are joined to themselves on
-    (customer, month) with subscription_a < subscription_b.  Every joined row is
-    one shared month of a returned pair, so the work is proportional to the
-    output's total overlap, with no candidate pairs that fail a test.  A
-    customer-month with very many subscriptions is split across tasks by
-    adaptive skew-join handling.
+    Months in a row form a spell.  Two spells that overlap do so from the month
+    in which the later one begins, so only first months are joined with the
+    months others cover: each shared stretch gives one row, however long it is,
+    and no candidate pair fails.  A customer-month with very many subscriptions
+    is split across tasks by adaptive skew-join handling.
     """
     known = subscriptions.where(F.col("customer_id").isNotNull() & F.col("subscription_id").isNotNull())
     months = expand_months(known.select("customer_id", "subscription_id", "start_date", "end_date")).select(
         "customer_id", "subscription_id", "month").distinct()
-    a = months.select("customer_id", "month", F.col("subscription_id").alias("subscription_a"))
-    b = months.select("customer_id", "month", F.col("subscription_id").alias("subscription_b"))
-    shared = a.join(b, ["customer_id", "month"]).where(F.col("subscription_a") < F.col("subscription_b"))
-    return shared.groupBy("customer_id", "subscription_a", "subscription_b").agg(
-        F.count(F.lit(1)).cast("int").alias("overlap_months"))
+    own = Window.partitionBy("customer_id", "subscription_id")
+    at = months.select("customer_id", "subscription_id", (F.year("month") * 12 + F.month("month")).alias("at"))
+    spells = at.withColumn("spell", F.col("at") - F.row_number().over(own.orderBy("at")))
+    spell = Window.partitionBy("customer_id", "subscription_id", "spell")
+    spans = spells.withColumn("first", F.min("at").over(spell)).withColumn("last", F.max("at").over(spell))
+    begun = spans.where(F.col("at") == F.col("first")).select(
+        "customer_id", "at", F.col("subscription_id").alias("later"), F.col("last").alias("later_last"))
+    covered = spans.select("customer_id", "at", "subscription_id", "first", "last")
+    shared = begun.join(covered, ["customer_id", "at"]).where(F.col("later") != F.col("subscription_id")).where(
+        (F.col("first") < F.col("at")) | (F.col("subscription_id") < F.col("later")))
+    return shared.groupBy(
+        "customer_id",
+        F.least("later", "subscription_id").alias("subscription_a"),
+        F.greatest("later", "subscription_id").alias("subscription_b"),
+    ).agg(F.sum(F.least("later_last", "last") - F.col("at") + 1).cast("int").alias("overlap_months"))
 
 
 SUBSCRIPTION_OVERLAP_PAIRS_SQL = f"""
