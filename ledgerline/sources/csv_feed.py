@@ -51,8 +51,8 @@ def bind_by_name(df: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, multi_line: bool = True) -> DataFrame:
-    """Read one feed's headed CSV files (a file, folder or glob) as bronze text columns.
+def read_csv_feed(spark: SparkSession, path: str | list[str], feed: str, multi_line: bool = True) -> DataFrame:
+    """Read one feed's headed CSV files (a file, folder, glob or list of files) as bronze text columns.
 
     `multi_line` allows quoted values spanning lines; it reads each file in
     one task, so feeds known to hold single-line values can turn it off to let

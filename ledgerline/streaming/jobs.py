@@ -8,8 +8,10 @@ returned query running.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,7 @@ from ledgerline.operators.quality import audit_records
 from ledgerline.plans import gold, payments, quality, silver
 from ledgerline.refresh import write_audit
 from ledgerline.schemas import SILVER_SCHEMAS
+from ledgerline.sources.csv_feed import CSV_READ_OPTIONS, read_csv_feed
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -37,11 +40,28 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     )
 
 
-def ingest_bronze(bronze_stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Append arriving feed rows to a bronze table exactly once (file sink with commit log)."""
-    writer = bronze_stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
-        "path", table_path).outputMode("append")
-    return _start(writer, trigger_once)
+def ingest_csv_files(
+    spark: SparkSession, folder: str, feed: str, table_path: str, checkpoint: str, max_files: int = 200, trigger_once: bool = True
+) -> StreamingQuery:
+    """Append the headed CSV files arriving in `folder` to a bronze table, each file once, whatever their column order.
+
+    The stream carries file names only.  Each batch, of at most `max_files`
+    files, looks at their headers, lets tasks read the files of each header
+    together, and overwrites its own partition (batch_id), so a batch replayed
+    after a failure is written once.
+    """
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    names = files.option("maxFilesPerTrigger", str(max_files)).load(folder).select("path")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session, by_header = batch.sparkSession, defaultdict(list)
+        for row in batch.collect():
+            by_header[tuple(session.read.options(**CSV_READ_OPTIONS).csv(row["path"]).columns)].append(row["path"])
+        if by_header:
+            rows = reduce(DataFrame.unionByName, [read_csv_feed(session, paths, feed) for paths in by_header.values()])
+            _overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), table_path, ["batch_id"])
+
+    return _start(names.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
 def silver_events_with_audit(

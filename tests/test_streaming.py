@@ -29,17 +29,22 @@ def test_stream_jobs_survive_restart(spark, tmp_path):
     incoming = f"{run}/incoming"
     os.makedirs(incoming)
     for i, wave in enumerate(WAVES):
-        write_csv(spark.createDataFrame(wave, schema()).coalesce(1), f"{run}/staged{i}")
+        # The second file has its columns in another order.
+        frame = spark.createDataFrame(wave, schema())
+        write_csv(frame.coalesce(1), f"{run}/staged{i}")
+        frame.select(frame.columns[:: 1 - 2 * i]).coalesce(1).write.mode("append").csv(f"{run}/csv", header=True)
         for name in os.listdir(f"{run}/staged{i}"):
             if name.endswith(".csv"):
                 os.link(f"{run}/staged{i}/{name}", f"{incoming}/wave{i}-{name}")
-        jobs.ingest_bronze(stream_csv_feed(spark, incoming, "usage_events"), f"{run}/bronze", f"{run}/ck_bronze")
+        jobs.ingest_csv_files(spark, f"{run}/csv", "usage_events", f"{run}/bronze", f"{run}/ck_bronze")
         jobs.silver_events_with_audit(stream_csv_feed(spark, incoming, "usage_events"), f"{run}/silver",
                                       Warehouse(spark, run), f"{run}/ck_silver")
         jobs.dau_mau_incremental(stream_csv_feed(spark, incoming, "usage_events"), f"{run}/days", f"{run}/mart",
                                  f"{run}/ck_mart")
     everything = spark.createDataFrame([r for w in WAVES for r in w], schema())
-    bronze = spark.read.parquet(f"{run}/bronze")
+    jobs.ingest_csv_files(spark, f"{run}/csv", "usage_events", f"{run}/bronze_at_once", f"{run}/ck_at_once")
+    assert spark.read.parquet(f"{run}/bronze_at_once").count() == 7
+    bronze = spark.read.parquet(f"{run}/bronze").drop("batch_id")
     assert sorted(map(tuple, bronze.collect())) == sorted(map(tuple, everything.collect()))
     assert spark.read.parquet(f"{run}/silver").count() == 7
     audit = Warehouse(spark, run).read(AUDIT_TABLE)
