@@ -1,7 +1,8 @@
-"""Removal of lines that a corpus repeats, found by overlapping windows of three consecutive lines.
+"""Removal of lines that a corpus repeats, found by overlapping windows of up to three consecutive lines.
 
-A single repeated line may be chance; three in a row are a copied passage. Windows are hashed, windows found more than
-once keep their first occurrence, and the lines that later occurrences cover are removed together.
+A single short line may be repeated by chance; three in a row are a copied passage, and so are one or two that hold many
+words. Windows are hashed, windows found more than once keep their first occurrence, and the lines that later
+occurrences cover are removed together.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm import text_arrays as ta
 
 LINES = 3
+#: Fewer lines are a passage too if they have more words than this together.
+WORDS = 50
 
 
-def _line_windows(lines: int):
+def _line_windows(lines: int, most: int):
     """Arrow function: key, id and text to one row per window with its hash, first and last line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,17 +33,22 @@ def _line_windows(lines: int):
                 new = np.ones(len(words), dtype=bool)
                 new[1:] = (line[1:] != line[:-1]) | (rows[1:] != rows[:-1])
                 at = np.flatnonzero(new)
-                if len(at) < lines:
+                if not len(at):
                     continue
-                starts, ends, of = words[at], word_ends[np.append(at[1:], len(words)) - 1], rows[at]
+                bounds = np.append(at, len(words))
+                starts, ends, of = words[at], word_ends[bounds[1:] - 1], rows[at]
                 before = np.concatenate([[0], breaks])[offsets[of]]
-                hashes, heads = ta.run_hashes(ta.span_hashes(data, starts, ends), of, lines)
-                taken = batch.slice(first, end - first).select([0, 1]).take(pa.array(of[heads]))
-                number = line[at] - before
-                yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(ta.signed(hashes)), pa.array(number[heads].astype(np.int32)),
-                     pa.array(number[heads + lines - 1].astype(np.int32))],
-                    ["key", "id", "window", "first", "last"])
+                hashed, number = ta.span_hashes(data, starts, ends), line[at] - before
+                for size in range(1, lines + 1):
+                    hashes, heads = ta.run_hashes(hashed, of, size)
+                    if size < lines:
+                        long = bounds[heads + size] - bounds[heads] > most
+                        hashes, heads = hashes[long], heads[long]
+                    taken = batch.slice(first, end - first).select([0, 1]).take(pa.array(of[heads]))
+                    yield pa.RecordBatch.from_arrays(
+                        [*taken.columns, pa.array(ta.signed(hashes)), pa.array(number[heads].astype(np.int32)),
+                         pa.array(number[heads + size - 1].astype(np.int32))],
+                        ["key", "id", "window", "first", "last"])
 
     return run
 
@@ -57,20 +65,23 @@ def _without(texts: pa.Array, spans: pa.Array) -> Iterator[str | None]:
             yield text.as_py()
 
 
-def remove_repeated_lines(docs: DataFrame, lines: int = LINES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, lines: int = LINES, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS
+) -> DataFrame:
     """The input with repeated passages removed from the text column, and `removed_lines`, how many lines each lost.
 
-    A passage is `lines` consecutive lines, blank ones skipped and white space around lines ignored. Of all places where
-    one stands, that of the smallest id (then text hash, then line) stays; null ids come first. Lines covered by a later
-    occurrence go, with blank lines between them. A text left without lines becomes ''. Texts of fewer lines, and null and
-    empty texts, stay as they are. Rows with equal id and text count as one document and are treated alike. An input
-    column named removed_lines gives way to the result's.
+    A passage is `lines` consecutive lines, or fewer that have more than `words` words together, blank lines skipped and
+    white space around lines ignored. Of all places where one stands, that of the smallest id (then text hash, then line)
+    stays; null ids come first. Lines covered by a later occurrence go, with blank lines between them. A text left without
+    lines becomes ''. Texts without a passage, and null and empty texts, stay as they are. Rows with equal id and text count
+    as one document and are treated alike. Words are parted by ASCII white space. An input column named removed_lines gives
+    way to the result's.
     """
     rest = [c for c in docs.columns if c not in (text_col, "removed_lines")]
     keyed = docs.select(*rest, F.col(text_col).cast("string").alias(text_col), F.xxhash64(F.col(id_col), F.col(text_col)).alias("_key"))
     kind = docs.schema[id_col].dataType.simpleString()
     windows = keyed.select(F.col("_key").alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _line_windows(lines), f"key long, id {kind}, window long, first int, last int")
+        _line_windows(lines, words), f"key long, id {kind}, window long, first int, last int")
     place = F.struct("id", "key", "first")
     kept = windows.groupBy("window").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(kept, "window").where((F.col("key") != F.col("kept.key")) | (F.col("first") != F.col("kept.first")))
