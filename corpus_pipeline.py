@@ -34,10 +34,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group that shares most five-word sequences."""
-    groups = jaccard_join.jaccard_groups(docs, words=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one document, that of the smallest id, of each group that shares most five-word sequences.
+
+    Each row is judged by its own text: of different texts under one id, only copies go. Of rows with equal id and text one
+    stays. Documents without an id come after all others, so one stays only if its whole group has no id.
+    """
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    docs = docs.withColumn("_row", own)
+    groups = jaccard_join.jaccard_groups(docs, words=5, percent=80, id_col="_row")
+    copies = groups.where("component_id <> _row").select("_row").distinct()
+    # The join has dealt the rows by the same key already, so their texts are not shuffled again.
+    return docs.join(copies, "_row", "left_anti").dropDuplicates(["_row"]).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

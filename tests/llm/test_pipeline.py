@@ -39,3 +39,18 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     sources = {r.doc_id: r.text for r in docs.collect()}
     back = decode(result, vocabulary("byte_bpe_multi_50k.tiktoken")).collect()
     assert len(back) > 100 and all(r.text == (sources[r.doc_id] or "") for r in back)
+
+
+def test_near_copies_are_judged_row_by_row(spark):
+    rng = random.Random(4)
+    a, b, c, d, e = (sentence(rng, 120) for _ in range(5))
+    near = f"{a} end"
+    rows = [(1, a), (2, near), (None, a), (7, b), (7, b), (9, c), (9, near), (None, d), (None, d), (None, f"{d} end"), (None, e),
+            (4, None), (4, None), (5, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == corpus_pipeline.COLUMNS
+    kept = [(r.doc_id, r.text) for r in got.collect()]
+    last = [row for row in kept if row in [(None, d), (None, f"{d} end")]]
+    assert len(last) == 1
+    assert sorted(map(str, kept)) == sorted(map(str, [(1, a), (7, b), (9, c), *last, (None, e), (4, None), (5, ""), (None, None)]))
