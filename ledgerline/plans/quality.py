@@ -23,6 +23,8 @@ FK_USERS = Rule("silver.users", "FK_CUSTOMER_EXISTS", "Invalid customer_id")
 SUBSCRIPTION_AMOUNT = Rule("silver.subscriptions", "AMOUNT_POSITIVE", "monthly_amount is negative")
 PAYMENT_AMOUNT = Rule("silver.payments", "PAYMENT_AMOUNT_POSITIVE", "payment_amount is zero or negative")
 EVENT_COUNT = Rule("silver.usage_events", "EVENT_COUNT_NON_NEGATIVE", "event_count is negative")
+#: For the stream of daily active users, which leaves such rows out; a refresh keeps them without a record.
+EVENT_DATE = Rule("silver.usage_events", "EVENT_DATE_NOT_AFTER_TODAY", "event_date is after today")
 
 RULES = (PK_CUSTOMERS, FK_USERS, SUBSCRIPTION_AMOUNT, PAYMENT_AMOUNT, EVENT_COUNT)
 

@@ -496,7 +496,7 @@ def stream_daily_active_watermark(spark: SparkSession, raw_dir: str) -> DataFram
     run = _stream_run(spark, "stream_daily_active_watermark")
     for _ in range(2):
         jobs.daily_active_with_watermark(
-            stream_feed(spark, raw_dir, "usage_events"), f"{run}/daily", f"{run}/checkpoint")
+            stream_feed(spark, raw_dir, "usage_events"), f"{run}/daily", Warehouse(spark, run), f"{run}/checkpoint")
     return spark.read.schema("event_date date, dau bigint").parquet(f"{run}/daily")
 
 

@@ -119,15 +119,24 @@ def dau_mau_incremental(
 
 
 def daily_active_with_watermark(
-    bronze_stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "3 days", trigger_once: bool = True
+    bronze_stream: DataFrame, out_path: str, wh: Warehouse, checkpoint: str, lateness: str = "3 days", trigger_once: bool = True
 ) -> StreamingQuery:
     """Daily active users, finalised once the event-time watermark passes the day.
 
     Rows dated more than `lateness` behind the latest day seen are dropped;
     state for a day is freed once the watermark passes it.  Rows dated after
-    today are mistyped: they are left out, so they never move the watermark.
+    today are mistyped: they are left out, so they never move the watermark,
+    and a second query with a checkpoint of its own (`<checkpoint>-audit`)
+    writes them to the warehouse's audit log.
     """
     typed = silver.silver_usage_events(bronze_stream)
+    stream = hashlib.sha256(f"{checkpoint}-audit".encode()).hexdigest()[:16]
+
+    def log_left_out(batch: DataFrame, batch_id: int) -> None:
+        write_audit(wh, audit_records(quality.EVENT_DATE, batch), run=f"{stream}-{batch_id}")
+
+    left_out = typed.where(F.col("event_date") > F.current_date()).writeStream.foreachBatch(log_left_out)
+    _start(left_out.option("checkpointLocation", f"{checkpoint}-audit"), trigger_once)
     act = typed.where((F.col("event_count") > 0) & (F.col("event_date") <= F.current_date()) & F.col("user_id").isNotNull())
     timed = act.select(F.col("event_date").cast("timestamp").alias("event_time"), "user_id").withWatermark(
         "event_time", lateness)

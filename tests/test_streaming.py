@@ -70,7 +70,7 @@ def test_watermark_drops_rows_later_than_the_bound(spark, tmp_path):
             if name.endswith(".csv"):
                 os.link(f"{run}/staged{i}/{name}", f"{incoming}/wave{i}-{name}")
         jobs.daily_active_with_watermark(
-            stream_csv_feed(spark, incoming, "usage_events"), f"{run}/daily", f"{run}/ck", lateness="3 days")
+            stream_csv_feed(spark, incoming, "usage_events"), f"{run}/daily", Warehouse(spark, run), f"{run}/ck", lateness="3 days")
     daily = {str(r["event_date"]): r["dau"] for r in spark.read.parquet(f"{run}/daily").collect()}
     assert "2024-01-02" not in daily
     assert daily.get("2024-01-01") == 1
@@ -81,7 +81,9 @@ def test_stream_reads_a_feed_of_part_files_and_ignores_days_to_come(spark, tmp_p
     rows = [(f"E{i}", f"U{i % 4}", "login", f"2024-01-{1 + i % 20:02d}", "1") for i in range(60)] + [("F", "U1", "login", "2099-12-31", "1")]
     spark.createDataFrame(rows, schema()).repartition(3).write.parquet(f"{tmp_path}/feeds/raw_usage_events.parquet")
     stream = stream_feed(spark, f"{tmp_path}/feeds", "usage_events", max_files=1)
-    jobs.daily_active_with_watermark(stream, f"{tmp_path}/daily", f"{tmp_path}/ck", lateness="30 days")
+    jobs.daily_active_with_watermark(stream, f"{tmp_path}/daily", Warehouse(spark, str(tmp_path)), f"{tmp_path}/ck", lateness="30 days")
+    audit = Warehouse(spark, str(tmp_path)).read(AUDIT_TABLE).collect()
+    assert [r.rule_name for r in audit] == ["EVENT_DATE_NOT_AFTER_TODAY"] and "2099-12-31" in audit[0].row_data
     events = stream_feed(spark, f"{tmp_path}/feeds", "usage_events")
     jobs.silver_events_with_audit(events, f"{tmp_path}/silver", Warehouse(spark, str(tmp_path)), f"{tmp_path}/ck2")
     assert spark.read.parquet(f"{tmp_path}/silver").count() == 61
