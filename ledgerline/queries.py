@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,13 +214,18 @@ def refresh_rerun_idempotent(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def refresh_restart_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A refresh stopped after a few tables, then rerun to completion; returns silver and gold counts."""
+    """A refresh stopped between two tables, then within one, then rerun to completion; returns silver and gold counts."""
     wh = warehouse_for(spark, "refresh_restart_after_stop")
     bronze = _raw_bronze(spark, raw_dir)
     try:
         refresh.refresh_all(wh, bronze, on_written=refresh.stop_after(3))
     except refresh.RefreshStopped:
         pass
+    try:
+        refresh.refresh_silver(wh, refresh.stop_within(bronze, "subscriptions"))
+    except PySparkException as stopped:
+        if refresh.STOPPED_WITHIN not in str(stopped):
+            raise
     counts = refresh.refresh_all(wh, bronze)
     return refresh.counts_frame(spark, [(t, n) for t, n in counts if t != refresh.AUDIT_TABLE])
 

@@ -119,6 +119,9 @@ def refresh_all(wh: Warehouse, bronze: BronzeSource, on_written: Hook | None = N
     return refresh_silver(wh, bronze, on_written) + refresh_gold(wh, on_written)
 
 
+STOPPED_WITHIN = "stopped while writing a table"
+
+
 class RefreshStopped(RuntimeError):
     """Raised by a hook to stop a refresh between two table writes."""
 
@@ -135,6 +138,21 @@ def stop_after(n_tables: int) -> Hook:
     return hook
 
 
+def stop_within(bronze: BronzeSource, feed: str) -> BronzeSource:
+    """The same source, but a task that writes the feed's silver table fails at its second row, if there is one."""
+
+    def source(name: str) -> DataFrame:
+        rows = bronze(name)
+        if name != feed:
+            return rows
+        key = rows.columns[0]
+        # Ids of the first partition count from 0: its second row fails, when one is written.
+        failing = F.monotonically_increasing_id() == 1
+        return rows.withColumn(key, F.when(failing, F.raise_error(F.lit(STOPPED_WITHIN)).cast("string")).otherwise(F.col(key)))
+
+    return source
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

@@ -146,3 +146,21 @@ def test_a_repeated_run_is_appended_once(spark, tmp_path):
     for run in ("a", "b", "b"):
         wh.append(spark.range(2), "audit.log", run)
     assert wh.read("audit.log").columns == ["id"] and wh.read("audit.log").count() == 4
+
+
+def test_restart_after_a_stop_within_a_write(spark, small_dir, tmp_path, monkeypatch):
+    stopped = []
+
+    class Watched(Warehouse):
+        def replace(self, df, table, *args, **kwargs):
+            try:
+                return super().replace(df, table, *args, **kwargs)
+            except Exception:
+                stopped.append(table)
+                raise
+
+    wh = Watched(spark, str(tmp_path))
+    monkeypatch.setattr(Q, "warehouse_for", lambda *_: wh)
+    counts = {r.table_name: r.rows for r in Q.refresh_restart_after_stop(spark, small_dir).collect()}
+    assert stopped == ["silver.subscriptions"]
+    assert counts["silver.subscriptions"] == wh.read("silver.subscriptions").count() == Q.silver_subscriptions(spark, small_dir).count()
