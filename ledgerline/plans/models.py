@@ -12,16 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lookup import user_customers
-from ledgerline.operators.months import expand_months
-from ledgerline.operators.movement import customer_month_flags, customer_monthly_mrr
+from ledgerline.operators.movement import customer_month_flags
 
 
 def present_month(subscriptions: DataFrame, run_date: dt.date | None = None) -> dt.date | None:
@@ -44,14 +41,34 @@ CHURN_FEATURES = [
 ]
 
 
+def running_subscriptions(customer_months: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """(customer_id, month, subscriptions, mrr) as known at the end of each of the given customer-months.
+
+    A subscription counts from its start month on, until the month in which it ended is over: an end still to come is not
+    known yet. Its status is today's and tells nothing of the past, so all statuses count.
+    """
+    known = subscriptions.where("customer_id is not null and start_date is not null").select(
+        "customer_id", "subscription_id", "start_date", "end_date", F.coalesce("monthly_amount", F.lit(0)).alias("amount")).distinct()
+    started, ended = F.trunc("start_date", "month"), F.add_months(F.trunc("end_date", "month"), 1)
+    steps = known.select("customer_id", F.explode(F.array(
+        F.struct(started.alias("month"), F.lit(1).alias("n"), F.col("amount")),
+        # No end leaves this month null; an end before the start never comes.
+        F.struct(F.when(ended > started, ended).alias("month"), F.lit(-1).alias("n"), (-F.col("amount")).alias("amount")))).alias("s"))
+    steps = steps.select("customer_id", "s.*").where("month is not null").groupBy("customer_id", "month").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.lit(False).alias("asked"))
+    asked = customer_months.select("customer_id", "month", F.lit(0).cast("long").alias("n"), F.lit(0).alias("amount"), F.lit(True).alias("asked"))
+    so_far = Window.partitionBy("customer_id").orderBy("month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.unionByName(asked).select(
+        "customer_id", "month", "asked", F.sum("n").over(so_far).alias("subscriptions"), F.sum("amount").over(so_far).alias("mrr")).where("asked").drop("asked")
+
+
 def churn_features(subscriptions: DataFrame, payments: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
-    """(customer_id, month, is_churned, feature columns) per customer-month of activity."""
+    """(customer_id, month, is_churned, feature columns) per customer-month of activity.
+
+    The features hold only what was known by the end of the month.
+    """
     flags = customer_month_flags(subscriptions)
     first = flags.where("is_new").select("customer_id", F.col("month").alias("first_month"))
-    c = customer_monthly_mrr(subscriptions)
-    subs = subscriptions.where(F.col("customer_id").isNotNull())
-    sub_counts = expand_months(subs.select("customer_id", "subscription_id", "start_date", "end_date")).groupBy(
-        "customer_id", "month").agg(F.count_distinct("subscription_id").alias("subscriptions"))
     act = events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull() & F.col("user_id").isNotNull())
     per_user = act.groupBy(F.trunc("event_date", "month").alias("month"), "user_id").agg(
         F.count(F.lit(1)).alias("rows"))
@@ -64,8 +81,7 @@ def churn_features(subscriptions: DataFrame, payments: DataFrame, events: DataFr
         F.count(F.when(F.lower("payment_status") == "failed", F.lit(1))).alias("failed_payments"))
     joined = (
         flags.join(first, "customer_id")
-        .join(c, ["customer_id", "month"], "left")
-        .join(sub_counts, ["customer_id", "month"], "left")
+        .join(running_subscriptions(flags, subscriptions), ["customer_id", "month"], "left")
         .join(usage, ["customer_id", "month"], "left")
         .join(pay, ["customer_id", "month"], "left")
     )
@@ -76,21 +92,23 @@ def churn_features(subscriptions: DataFrame, payments: DataFrame, events: DataFr
     )
 
 
-def churn_risk_scores(features: DataFrame, as_of: dt.date) -> DataFrame:
+def churn_risk_scores(features: DataFrame, as_of: dt.date | None) -> DataFrame:
     """(customer_id, month, churn_probability) for customers active in `as_of`.
 
-    A logistic regression learns churn-next-month from every earlier
-    customer-month (whose outcome is known) and scores the `as_of` month.
+    A logistic regression learns churn-next-month from every earlier customer-month, whose outcome is known. Its few
+    coefficients then score the `as_of` month as a plain expression. Without earlier months every customer gets one half.
     """
     train = features.where(F.col("month") < F.lit(as_of)).withColumn("label", F.col("is_churned").cast("double"))
-    score = features.where(F.col("month") == F.lit(as_of))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ]).fit(train)
-    return model.transform(score).select(
-        "customer_id", "month", vector_to_array("probability")[1].alias("churn_probability"))
+    logit = F.lit(0.0)
+    if not train.isEmpty():
+        gathered = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(train)
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(gathered)
+        # Outcomes that are all the same give an infinite intercept.
+        logit = F.lit(max(-30.0, min(30.0, float(model.intercept))))
+        for name, weight in zip(CHURN_FEATURES, model.coefficients):
+            logit = logit + F.col(name) * F.lit(float(weight))
+    return features.where(F.col("month") == F.lit(as_of)).select(
+        "customer_id", "month", (1 / (1 + F.exp(-logit))).alias("churn_probability"))
 
 
 def _growth_path(history: list[tuple[int, float]], months: list[int], window: int = 12) -> list[tuple[float, float, float]]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import stamp
@@ -57,9 +57,7 @@ def write_audit(
     Records of a `run` that is repeated replace those it wrote before.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    written = Observation()
-    wh.append(stamp(records, at).observe(written, F.count(F.lit(1)).alias("rows")), AUDIT_TABLE, run)
-    return written.get["rows"], at
+    return wh.append(stamp(records, at), AUDIT_TABLE, run), at
 
 
 # The two large fact tables are stored split by year (their last column), so

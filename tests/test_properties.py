@@ -74,8 +74,8 @@ def test_top_k_limits_each_month_before_the_shuffle(subs):
 
 
 def test_year_split_table_prunes_partitions(spark, mid_dir):
-    Q.silver_events_by_year(spark, mid_dir).collect()
-    wh = Q.warehouse_for(spark, "silver_events_by_year")
+    wh = Q.warehouse_for(spark, "year_split")
+    wh.replace(Q.typed(spark, mid_dir, "usage_events"), "silver.usage_events", partition_by=["event_year"])
     one_year = wh.read("silver.usage_events").where(F.col("event_year") == 2024)
     assert "PartitionFilters: [isnotnull(event_year" in plan_text(one_year)
     assert one_year.where(F.col("event_year") != 2024).count() == 0

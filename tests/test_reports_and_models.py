@@ -64,7 +64,8 @@ def test_anomaly_detector_flags_an_injected_spike(spark):
     assert [r["event_date"] for r in flagged.where("is_anomaly").collect()] == [days[45][0]]
 
 
-def test_churn_scores_rank_customers_who_leave_higher(spark, mid_dir):
+def test_churn_scores_rank_customers_who_leave_higher(spark, small_dir, mid_dir):
+    Q.refresh_all(spark, small_dir)  # must leave nothing in the session that gets in the way of scoring
     scores = Q.churn_risk_scores(spark, mid_dir)
     as_of = models.present_month(Q.typed(spark, mid_dir, "subscriptions"))
     current = Q.customer_months(spark, mid_dir).where(F.col("month") == F.lit(as_of))
@@ -131,3 +132,22 @@ def test_health_grades_of_a_worked_example(spark):
     rows = engagement.customer_health_monthly(subs, events, users, payments).orderBy("month").collect()
     assert [(r["active_users"], r["active_users_change"], r["failed_payments"], r["mrr_change"], r["health_grade"]) for r in rows] == [
         (2, 2, 0, 70, "A"), (1, -1, 1, -20, "D"), (1, 0, 0, 0, "A")]
+
+
+def test_subscriptions_known_at_the_end_of_a_month(spark):
+    day = dt.date
+    subs = spark.createDataFrame([
+        ("S1", "C1", day(2024, 1, 5), day(2024, 2, 9), 10), ("S2", "C1", day(2024, 2, 5), None, 5), ("S2", "C1", day(2024, 2, 5), None, 5),
+        ("S3", "C1", day(2024, 3, 5), day(2024, 1, 1), 1), ("S4", "C1", day(2024, 5, 1), day(2029, 1, 1), None), ("S5", None, day(2024, 1, 1), None, 9)],
+        "subscription_id string, customer_id string, start_date date, end_date date, monthly_amount int")
+    asked = spark.createDataFrame([("C1", day(2024, m, 1)) for m in range(1, 6)], "customer_id string, month date")
+    rows = models.running_subscriptions(asked, subs).orderBy("month").collect()
+    assert [(r["subscriptions"], int(r["mrr"])) for r in rows] == [(1, 10), (2, 15), (2, 6), (2, 6), (3, 6)]
+
+
+def test_churn_scores_without_history(spark):
+    row = ("C1", dt.date(2024, 1, 1), True, *[1.0] * len(models.CHURN_FEATURES))
+    features = spark.createDataFrame([row], "customer_id string, month date, is_churned boolean, " + ", ".join(f"{c} double" for c in models.CHURN_FEATURES))
+    assert models.churn_risk_scores(features, dt.date(2024, 1, 1)).first()["churn_probability"] == 0.5
+    assert models.churn_risk_scores(features, dt.date(2024, 2, 1)).count() == 0
+    assert models.churn_risk_scores(features, None).count() == 0
