@@ -26,8 +26,9 @@ from pyspark.sql.types import StructType
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Parts and states that one Python worker remembers before it starts anew; this bounds memory, not results.
-REMEMBERED = 1_000_000
+#: Parts of texts, steps between states, and pairs of tokens that one Python worker remembers before it starts anew. This
+#: bounds memory, at about 250 bytes each, not results. Parts are forgotten at the end of each task as well.
+PARTS, STEPS, PAIRS = 200_000, 400_000, 400_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -77,7 +78,7 @@ class Transducer(dict):
         """
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) > 2 * REMEMBERED:
+            if len(self.pairs) > PAIRS:
                 self.pairs.clear()
             rank, first = self.ranks.get, self.edge(right, 0)
             known = self.pairs[left, right] = not any(
@@ -122,7 +123,7 @@ class Transducer(dict):
         return following
 
     def encode(self, data: bytes) -> bytes:
-        if len(self.goes) > REMEMBERED // 2:
+        if len(self.goes) > STEPS:
             self.forget()
         state, out, goes, emits = 0, b"", self.goes, self.emits
         for byte in data:
@@ -135,7 +136,7 @@ class Transducer(dict):
         return out + next(pending for pending, _, partial in self.states[state] if not partial)
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) > PARTS:
             self.clear()
         ids = self[part] = self.encode(part.encode())
         return ids
@@ -206,7 +207,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN, text_col: st
         flat = np.concatenate([np.zeros(0, "<u4"), *encoded]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
 
-    return _by_row(docs, text_col, ids, "ids array<int>")
+    return _by_row(docs, text_col, ranks, ids, "ids array<int>")
 
 
 def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFrame:
@@ -217,7 +218,7 @@ def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFram
         rows = (np.asarray(row.values) if row.is_valid else np.zeros(0, np.int32) for row in ids)
         return [pa.array(["".join(decode_stream([row], ranks)) for row in rows], pa.string())]
 
-    return _by_row(encoded, ids_col, texts, "text string")
+    return _by_row(encoded, ids_col, ranks, texts, "text string")
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str, pattern: str = PATTERN, text_col: str = "text", chunk: int = 4096) -> DataFrame:
@@ -237,10 +238,10 @@ def round_trip_digests(docs: DataFrame, rank_file: str, pattern: str = PATTERN,
             rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), decoded.hexdigest()))
         return [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
 
-    return _by_row(docs, text_col, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _by_row(docs, text_col, ranks, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def _by_row(rows: DataFrame, column: str, work, added: str) -> DataFrame:
+def _by_row(rows: DataFrame, column: str, ranks: bytes, work, added: str) -> DataFrame:
     """Replace one column by the columns that `work` makes of it; others of the same names give way."""
     names = [a.split()[0] for a in added.split(", ")]
     kept = [c for c in rows.columns if c not in (column, *names)]
@@ -251,6 +252,7 @@ def _by_row(rows: DataFrame, column: str, work, added: str) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.column(len(kept)))], [*kept, *names])
+        _transducer(ranks).clear()
 
     schema = StructType(rows.drop("_value").schema.fields + StructType.fromDDL(added).fields)
     return rows.mapInArrow(run, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe_transducer, host_reputation, jaccard_join, lattice_lm, line_windows, lz_fingerprint, poisson_mix,
+from ledgerline.llm import (bpe_transducer, filter_orders, host_reputation, jaccard_join, lattice_lm, line_windows, lz_fingerprint, poisson_mix,
                             quality_ratio, token_counts, toxicity_cnn)
 
 #: Texts of more tokens than this do not fit one training sequence.
@@ -31,10 +31,17 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+#: So many documents that people marked as good stand for good language; their ids are sent to every task.
+TRUSTED_DOCUMENTS = 20_000
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Faults of every document, and whether it reads like the documents that people marked as good."""
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    docs = table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    """Faults of every document, and whether it reads like the documents that people marked as good.
+
+    Those with the smallest hashes, at most TRUSTED_DOCUMENTS, are the trusted texts; the raw corpus is counted whole.
+    """
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    docs = table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
     return quality_ratio.judge_quality(docs, F.col("good"))
 
 
@@ -99,8 +106,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a classifier that learned from four of five folds."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = fold(5) == 0
-    seen = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity_cnn.train(docs.join(seen, "doc_id"))
+    model = toxicity_cnn.train(docs, table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out))
     scored = toxicity_cnn.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          (F.col("score") >= F.col("toxic_threshold")).alias("toxic_for_language"))
@@ -115,3 +121,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with how alike they are to tell edits from other texts."""
     found = lz_fingerprint.edit_likeness(table(spark, folder, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """How five filters overlap in each language, for every order in which they may be applied.
+
+    Filters A to D are the faults of `filter_orders.text_faults`; E leaves out a text that a smaller doc_id has already.
+    """
+    docs = table(spark, folder, "documents")
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    first = filter_orders.first_copies(docs.select("doc_id", digest.alias("digest"))).select(F.col("doc_id").alias("first_id"), F.col("digest").alias("first_digest"))
+    marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    found = docs.select("doc_id", F.col("lang").alias("part"), digest.alias("digest"), *[c.alias(k) for k, c in filter_orders.text_faults(F.col("text")).items()])
+    found = found.join(first, found["doc_id"].eqNullSafe(first["first_id"]) & (found["digest"] == first["first_digest"]), "left")
+    found = found.withColumn("E", F.isnull("first_digest")).join(marks, "doc_id", "left")
+    return filter_orders.audit_orders(found, "ABCDE", ["good", "toxic"])
