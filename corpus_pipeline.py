@@ -21,8 +21,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents whose toxicity reaches the threshold of their language."""
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity_cnn.train(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    model = toxicity_cnn.train(docs, table(spark, folder, "labels"))
     return toxicity_cnn.score_toxicity(docs, model).where("score < toxic_threshold").select(COLUMNS)
 
 
