@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe_transducer, filter_orders, host_reputation, jaccard_join, lattice_lm, line_windows, lz_fingerprint, poisson_mix,
+from ledgerline.llm import (bpe_transducer, count_bitmaps, filter_orders, host_reputation, jaccard_join, lattice_lm, line_windows, lz_fingerprint, poisson_mix,
                             quality_ratio, token_counts, toxicity_cnn)
 
 #: Texts of more tokens than this do not fit one training sequence.
@@ -136,3 +136,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     found = found.join(first, found["doc_id"].eqNullSafe(first["first_id"]) & (found["digest"] == first["first_digest"]), "left")
     found = found.withColumn("E", F.isnull("first_digest")).join(marks, "doc_id", "left")
     return filter_orders.audit_orders(found, "ABCDE", ["good", "toxic"])
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return count_bitmaps.source_divergence(table(spark, folder, "documents"))
