@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (bpe_transducer, count_bitmaps, filter_orders, host_reputation, jaccard_join, lattice_lm, line_windows, lz_fingerprint, poisson_mix,
-                            quality_ratio, token_counts, toxicity_cnn)
+                            quality_ratio, repeated_bytes, token_counts, toxicity_cnn)
 
 #: Texts of more tokens than this do not fit one training sequence.
 CONTEXT_TOKENS = 4096
@@ -141,3 +141,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that mark each source."""
     return count_bitmaps.source_divergence(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier place of the corpus has already, with a digest of what is left."""
+    kept = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
