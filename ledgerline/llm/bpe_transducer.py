@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import marshal
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -26,9 +27,9 @@ from pyspark.sql.types import StructType
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Parts of texts, steps between states, and pairs of tokens that one Python worker remembers before it starts anew. This
-#: bounds memory, at about 250 bytes each, not results. Parts are forgotten at the end of each task as well.
-PARTS, STEPS, PAIRS = 200_000, 400_000, 400_000
+#: Parts of texts, steps between states, and pairs of tokens that one Python worker remembers; what comes later is worked out
+#: each time. This bounds memory, at about 200 bytes each, not results. Each task learns parts anew.
+PARTS, STEPS, PAIRS = 200_000, 300_000, 250_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -36,6 +37,9 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+State = tuple[tuple[bytes, int, bytes], ...]
+
+
 class Transducer(dict):
     """Token ids of each part of a text, as little-endian 32-bit integers, worked out when first asked for."""
 
@@ -45,7 +49,10 @@ class Transducer(dict):
         self.reach = {t[:k]: -1 for t in self.ranks for k in range(1, len(t) + 1)} | self.ranks
         self.pairs: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
-        self.forget()
+        self.states = [marshal.dumps(((b"", -1, b""),), 2)]  # packed, which takes a quarter of the memory
+        self.numbers = {self.states[0]: 0}
+        self.goes: dict[int, int] = {}
+        self.emits: dict[int, bytes] = {}
 
     def merged(self, data: bytes, below: int = 1 << 32) -> list[bytes]:
         """Merge the lowest rank first, leftmost on ties, while there are ranks below the given one."""
@@ -78,29 +85,22 @@ class Transducer(dict):
         """
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) > PAIRS:
-                self.pairs.clear()
             rank, first = self.ranks.get, self.edge(right, 0)
-            known = self.pairs[left, right] = not any(
+            known = not any(
                 rank(a + b, 1 << 32) < a_ends and rank(a + b, 1 << 32) <= b_ends for a, a_ends in self.edge(left, -1) for b, b_ends in first)
+            if len(self.pairs) < PAIRS:
+                self.pairs[left, right] = known
         return known
 
-    def forget(self) -> None:
-        """Begin with the start state alone. A state has a number; steps are kept under 256 * number + byte."""
-        self.states = [((b"", -1, b""),)]
-        self.numbers = {self.states[0]: 0}
-        self.goes: dict[int, int] = {}
-        self.emits: dict[int, bytes] = {}
-
-    def step(self, state: int, byte: int) -> int:
-        """Work out one step: the next state and the tokens that are then certain.
+    def advance(self, state: State, byte: int) -> tuple[bytes, State]:
+        """One step: the tokens that are then certain, and the next state.
 
         A state holds (tokens not emitted yet, last token, bytes of the token being read) of each live sequence; tokens
         are little-endian 32-bit integers.
         """
         live, data, reach, pairs = [], bytes((byte,)), self.reach, self.pairs
         certain = None  # what all sequences have pending, as far as it is the same
-        for pending, last, partial in self.states[state]:
+        for pending, last, partial in state:
             partial += data
             token = reach.get(partial)
             if token is None:
@@ -114,31 +114,41 @@ class Transducer(dict):
                 live.append((pending + token.to_bytes(4, "little"), token, b""))
         agreed = len(certain) & ~3
         if agreed:
-            self.emits[state << 8 | byte] = certain[:agreed]
             live = [(pending[agreed:], last, partial) for pending, last, partial in live]
-        following = self.numbers.setdefault(tuple(live), len(self.states))
-        if following == len(self.states):
-            self.states.append(tuple(live))
-        self.goes[state << 8 | byte] = following
-        return following
+        return certain[:agreed], tuple(live)
 
     def encode(self, data: bytes) -> bytes:
-        if len(self.goes) > STEPS:
-            self.forget()
+        """States have numbers, and known steps are kept under 256 * number + byte."""
         state, out, goes, emits = 0, b"", self.goes, self.emits
-        for byte in data:
+        for place, byte in enumerate(data):
             at = state << 8 | byte
             state = goes.get(at, -1)
             if state < 0:
-                state = self.step(at >> 8, byte)
+                if len(goes) >= STEPS:
+                    return out + self._finish(marshal.loads(self.states[at >> 8]), data[place:])
+                certain, following = self.advance(marshal.loads(self.states[at >> 8]), byte)
+                following = marshal.dumps(following, 2)
+                if certain:
+                    emits[at] = certain
+                state = goes[at] = self.numbers.setdefault(following, len(self.states))
+                if state == len(self.states):
+                    self.states.append(following)
             if at in emits:
                 out += emits[at]
-        return out + next(pending for pending, _, partial in self.states[state] if not partial)
+        return out + self._finish(marshal.loads(self.states[state]), b"")
+
+    def _finish(self, state: State, data: bytes) -> bytes:
+        """Tokens of the rest of a part, without remembering any step."""
+        out = b""
+        for byte in data:
+            certain, state = self.advance(state, byte)
+            out += certain
+        return out + next(pending for pending, _, partial in state if not partial)
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) > PARTS:
-            self.clear()
-        ids = self[part] = self.encode(part.encode())
+        ids = self.encode(part.encode())
+        if len(self) < PARTS:
+            self[part] = ids
         return ids
 
 
