@@ -66,6 +66,13 @@ def parse_date(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_PATTERN), day_part.try_cast("date"))
 
 
+def parse_time(c: Column | str) -> Column:
+    """Time of a y-M-d text with a time of day, as written and without a time zone; NULL for anything else."""
+    c = _col(c)
+    timed = c.rlike(DATE_PATTERN) & (F.regexp_extract(c, DATE_PATTERN, 2) != "")
+    return F.when(timed, c.try_cast("timestamp_ntz"))
+
+
 def _number_text(c: Column) -> Column:
     trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)

@@ -29,6 +29,11 @@ def date(x: str) -> str:
     )
 
 
+def time(x: str) -> str:
+    timed = f"regexp_matches({x}, {_quote(DATE_PATTERN)}) AND regexp_extract({x}, {_quote(DATE_PATTERN)}, 2) <> ''"
+    return f"(CASE WHEN {timed} THEN try_cast({x} AS TIMESTAMP) END)"
+
+
 def _trimmed(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 

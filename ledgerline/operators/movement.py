@@ -23,10 +23,14 @@ def customer_month_flags(subscriptions: DataFrame, keep_null_customers: bool = F
     whose rows carry a NULL customer keep one NULL-customer row, so month
     spines derived from this frame include them.
     """
-    expanded = expand_months(subscriptions.select("customer_id", "start_date", "end_date"))
-    pairs = expanded.select("customer_id", "month")
+    pairs = expand_months(subscriptions.select("customer_id", "start_date", "end_date")).select("customer_id", "month")
     if not keep_null_customers:
         pairs = pairs.where(F.col("customer_id").isNotNull())
+    return flag_months(pairs)
+
+
+def flag_months(pairs: DataFrame) -> DataFrame:
+    """(customer_id, month, is_new, is_churned) from (customer_id, month) rows; repeats are harmless."""
     pairs = pairs.distinct()
     w = Window.partitionBy("customer_id").orderBy("month")
     return pairs.select(

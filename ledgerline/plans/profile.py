@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import sql_text as q
@@ -42,6 +45,21 @@ def parse_profile(raw: DataFrame, feed: str) -> DataFrame:
     return totals.select(F.inline(F.array(*per_column)))
 
 
+def table_dictionary(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
+    """(table_name, position, column_name, data_type, row_count, filled) of every column of tables named as in SQL.
+
+    Each table is counted in one aggregation over all its columns.
+    """
+    parts = []
+    for name in tables:
+        table = spark.table(name)
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(F.col(f"`{f.name}`")).alias(f"filled_{i}") for i, f in enumerate(table.schema)])
+        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                            F.lit(f.dataType.simpleString()).alias("data_type"), "row_count", F.col(f"filled_{i}").alias("filled")) for i, f in enumerate(table.schema)]
+        parts.append(counts.select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def duplicate_deliveries(events: DataFrame) -> DataFrame:
     """(event_id, deliveries, versions) for non-NULL event ids delivered more than once.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -79,6 +81,18 @@ def violation_summary(records: DataFrame) -> DataFrame:
     return records.groupBy("table_name", "rule_name").agg(F.count(F.lit(1)).alias("violations"))
 
 
+def violation_changes(log: DataFrame, before: dt.datetime, now: dt.datetime) -> DataFrame:
+    """(table_name, rule_name, row_data, records_before, records_now, state) of every violation that two refreshes logged.
+
+    `before` and `now` are the times at which the refreshes began; what was logged earlier is left out. A violation is known
+    by its payload alone: it is new, open or resolved in the second refresh.
+    """
+    earlier = F.col("rejected_at") < F.lit(now).cast("timestamp")
+    counts = log.where(F.col("rejected_at") >= F.lit(before).cast("timestamp")).groupBy("table_name", "rule_name", "row_data").agg(
+        F.count_if(earlier).alias("records_before"), F.count_if(~earlier).alias("records_now"))
+    return counts.withColumn("state", F.when(F.col("records_before") == 0, "new").when(F.col("records_now") == 0, "resolved").otherwise("open"))
+
+
 def payload_key_counts(records: DataFrame) -> DataFrame:
     """(rule_name, record_key, flagged): how often each offending record key was flagged.
 

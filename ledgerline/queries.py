@@ -10,6 +10,7 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import refresh
-from ledgerline.plans import accounts, approx, engagement, gold, models, payments, profile, quality, reports, revenue, silver
+from ledgerline.plans import accounts, approx, engagement, gold, lifecycle, models, payments, profile, quality, reports, revenue, silver
 from ledgerline.schemas import FEEDS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from ledgerline.session import scratch_root
 from ledgerline.sources import export, jdbc
 from ledgerline.sources.raw import read_feed, read_feed_as_is
+from ledgerline.sources.csv_feed import load_bronze
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming import jobs
+from ledgerline.streaming import jobs, sessions
 from ledgerline.streaming.sources import stream_feed
 
 
@@ -230,6 +232,34 @@ def refresh_restart_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.counts_frame(spark, [(t, n) for t, n in counts if t != refresh.AUDIT_TABLE])
 
 
+def load_layers(wh: Warehouse, raw_dir: str) -> refresh.BronzeSource:
+    """Store the raw feeds as bronze tables; returns these as the source of a refresh."""
+    load_bronze(wh, {feed: read_feed(wh.spark, raw_dir, feed) for feed in FEEDS})
+    return lambda feed: wh.read(f"bronze.{feed}")
+
+
+def warehouse_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every column of all stored tables after a load and a refresh, through the tables' names in SQL."""
+    wh = Warehouse(spark, workspace(spark, "warehouse_dictionary"), sql_names=True)
+    refresh.refresh_all(wh, load_layers(wh, raw_dir))
+    return profile.table_dictionary(spark, [*(f"bronze.{feed}" for feed in FEEDS), *refresh.SILVER_TABLES, refresh.AUDIT_TABLE, *refresh.GOLD_TABLES])
+
+
+def remove_old_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Three refreshes in a row, then removal of the table versions replaced before the third began."""
+    wh = warehouse_for(spark, "remove_old_versions")
+    bronze = load_layers(wh, raw_dir)
+    for _ in range(3):
+        began = dt.datetime.now(dt.timezone.utc)
+        refresh.refresh_all(wh, bronze)
+    rows = []
+    for table in (*refresh.SILVER_TABLES, *refresh.GOLD_TABLES):
+        before = len(wh.versions(table))
+        wh.remove_versions(table, began)
+        rows.append((table, before, len(wh.versions(table)), wh.read(table).count()))
+    return spark.createDataFrame(rows, "table_name string, versions_before int, versions_after int, row_count bigint")
+
+
 # Revenue.
 
 
@@ -316,9 +346,23 @@ def payment_subscription_asof(spark: SparkSession, raw_dir: str) -> DataFrame:
         typed(spark, raw_dir, "payments"), typed(spark, raw_dir, "subscriptions"))
 
 
+def payment_allocation_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    return lifecycle.payment_allocation_monthly(subs, typed(spark, raw_dir, "payments"), models.present_month(subs))
+
+
 # Engagement and accounts.
 
 
+def onboarding_funnel_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return lifecycle.onboarding_funnel_monthly(*[typed(spark, raw_dir, feed) for feed in FEEDS])
+
+
+def customer_survival_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    return lifecycle.customer_survival_curve(subs, models.present_month(subs))
+
+
 def event_type_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return engagement.event_type_monthly(typed(spark, raw_dir, "usage_events"))
 
@@ -513,6 +557,14 @@ def stream_payments_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/mart")
 
 
+def stream_user_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_user_sessions")
+    wh = Warehouse(spark, run)
+    for _ in range(2):
+        sessions.keep_sessions(stream_feed(spark, raw_dir, "activity_log"), wh, f"{run}/checkpoint")
+    return sessions.current_sessions(spark, wh)
+
+
 # Approximate metrics.
 
 

@@ -140,17 +140,18 @@ def stop_within(bronze: BronzeSource, feed: str) -> BronzeSource:
     """The same source, but a task that writes the feed's silver table fails at its second row, if there is one."""
 
     def source(name: str) -> DataFrame:
-        rows = bronze(name)
-        if name != feed:
-            return rows
-        key = rows.columns[0]
-        # Ids of the first partition count from 0: its second row fails, when one is written.
-        failing = F.monotonically_increasing_id() == 1
-        return rows.withColumn(key, F.when(failing, F.raise_error(F.lit(STOPPED_WITHIN)).cast("string")).otherwise(F.col(key)))
+        return fail_at(bronze(name), 1) if name == feed else bronze(name)
 
     return source
 
 
+def fail_at(rows: DataFrame, number: int) -> DataFrame:
+    """The same rows, but a task that writes row `number`, from 0, of the first partition fails."""
+    first = rows.schema[0]
+    failing = F.monotonically_increasing_id() == number  # ids of the first partition count from 0
+    return rows.withColumn(first.name, F.when(failing, F.raise_error(F.lit(STOPPED_WITHIN)).cast(first.dataType)).otherwise(F.col(first.name)))
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

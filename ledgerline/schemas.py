@@ -38,9 +38,11 @@ FEED_COLUMNS = {
         "payment_status",
     ],
     "usage_events": ["event_id", "user_id", "event_type", "event_date", "event_count"],
+    "activity_log": ["activity_id", "user_id", "activity_type", "occurred_at", "received_at"],
 }
 
-FEEDS = tuple(FEED_COLUMNS)
+#: Feeds that the daily refresh types and stores. The activity log is only streamed.
+FEEDS = ("customers", "users", "subscriptions", "payments", "usage_events")
 
 
 def feed_schema(feed: str) -> StructType:

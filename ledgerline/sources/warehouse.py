@@ -71,6 +71,11 @@ class Warehouse:
         complete = [v.path for v in self.versions(table) if v.completed]
         return complete[-1] if complete else self.path(table)
 
+    def exists(self, table: str) -> bool:
+        """Whether the table was ever written to."""
+        files, home = self._folder(self.path(table))
+        return files.exists(home)
+
     def replace(
         self, df: DataFrame, table: str, partition_by: list[str] | None = None, count_rows: bool = True
     ) -> int | None:
@@ -102,6 +107,7 @@ class Warehouse:
         """Add the rows of one run, creating the table when absent; a run of the same name is replaced. Returns its rows."""
         home = self.current(table)
         path = f"{home}/{RUN}={run or uuid.uuid4().hex}"
+        self._made.add(path)
         df.write.mode("overwrite").parquet(path)
         if self.sql_names:
             self._name_in_sql(table, home, df.schema)
@@ -123,12 +129,16 @@ class Warehouse:
         The current version always stays, whatever its age. What a stopped write left behind counts as replaced by the
         next complete version. Only versions written through this object are removed, never folders it merely found.
         """
-        removed, versions = [], self.versions(table)
-        for place, version in enumerate(versions):
-            follower = next((v.completed for v in versions[place + 1 :] if v.completed), None)
-            if follower and follower < replaced_before and version.path in self._made:
-                files, folder = self._folder(version.path)
+        versions = self.versions(table)
+        # Runs appended before the table was first replaced lie beside its versions.
+        replaced = {path: 0 for path in self._made if path.startswith(f"{self.path(table)}/{RUN}=")}
+        replaced |= {v.path: place + 1 for place, v in enumerate(versions) if v.path in self._made}
+        removed = []
+        for path, later in replaced.items():
+            follower = next((v.completed for v in versions[later:] if v.completed), None)
+            if follower and follower < replaced_before:
+                files, folder = self._folder(path)
                 files.delete(folder, True)
-                self._made.discard(version.path)
-                removed.append(version.path)
+                removed.append(path)
+        self._made -= set(removed)
         return removed

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("raw_customers", "raw_users", "raw_subscriptions", "raw_payments", "raw_usage_events")
+FEED_TABLES = ("raw_customers", "raw_users", "raw_subscriptions", "raw_payments", "raw_usage_events", "raw_activity_log")
 
 
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:

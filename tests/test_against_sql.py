@@ -7,7 +7,9 @@ import pytest
 from ledgerline import queries as Q
 from ledgerline import refresh
 from ledgerline.functions import sql_text
-from ledgerline.plans import engagement, gold, payments, profile, quality, reports, revenue
+from ledgerline.plans import engagement, gold, lifecycle, payments, profile, quality, reports, revenue
+
+from ledgerline.streaming import sessions
 
 from .conftest import DATA_ROOT
 from .sql_check import assert_matches_sql
@@ -82,6 +84,10 @@ CASES = {
     "stream_usage_silver_audit": sql_text.silver("usage_events"),
     "stream_dau_mau_monthly": gold.DAU_MAU_MONTHLY_SQL,
     "stream_payments_monthly": payments.PAYMENTS_MONTHLY_SQL,
+    "stream_user_sessions": sessions.USER_SESSIONS_SQL,
+    "onboarding_funnel_monthly": lifecycle.ONBOARDING_FUNNEL_MONTHLY_SQL,
+    "payment_allocation_monthly": lifecycle.PAYMENT_ALLOCATION_MONTHLY_SQL,
+    "customer_survival_curve": lifecycle.CUSTOMER_SURVIVAL_CURVE_SQL,
 }
 
 # The odd folder holds NULLs, repeated rows and repeated keys in every feed.
