@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lookup import user_customers
-from ledgerline.operators.movement import customer_month_flags
+from ledgerline.operators.movement import customer_month_flags, customer_monthly_mrr
 
 
 def present_month(subscriptions: DataFrame, run_date: dt.date | None = None) -> dt.date | None:
@@ -111,6 +111,61 @@ def churn_risk_scores(features: DataFrame, as_of: dt.date | None) -> DataFrame:
         "customer_id", "month", (1 / (1 + F.exp(-logit))).alias("churn_probability"))
 
 
+VALUE_FEATURES = ["running_mrr", "tenure_months", "collected"]
+
+
+def value_features(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
+    """(customer_id, month, mrr, next_year, feature columns) for each month in which a customer has MRR.
+
+    `next_year` is the customer's MRR summed over the twelve months that follow. The features hold only what was known by the
+    end of the month: subscriptions not known to have ended, and the money collected in the last twelve months.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    ahead = Window.partitionBy("customer_id").orderBy("number").rangeBetween(1, 12)
+    mrr = customer_monthly_mrr(subscriptions).withColumn("number", number).withColumn("next_year", F.coalesce(F.sum("mrr").over(ahead), F.lit(0)).cast("decimal(28,2)"))
+    asked = mrr.where("mrr > 0")
+    running = running_subscriptions(asked, subscriptions).withColumnRenamed("mrr", "running_mrr")
+    first = subscriptions.where("customer_id is not null").groupBy("customer_id").agg(F.trunc(F.min("start_date"), "month").alias("first_month"))
+
+    paid = payments.where((F.col("payment_amount") > 0) & (F.lower("payment_status") == "succeeded")).where("customer_id is not null and payment_date is not null")
+    paid = paid.groupBy("customer_id", F.trunc("payment_date", "month").alias("month")).agg(F.sum("payment_amount").cast("decimal(28,2)").alias("amount"), F.lit(False).alias("asked"))
+    both = paid.unionByName(asked.select("customer_id", "month", F.lit(0).cast("decimal(28,2)").alias("amount"), F.lit(True).alias("asked")))
+    year = Window.partitionBy("customer_id").orderBy("number").rangeBetween(-11, 0)
+    collected = both.withColumn("number", number).select("customer_id", "month", "asked", F.sum("amount").over(year).alias("collected")).where("asked").drop("asked")
+
+    joined = asked.join(running, ["customer_id", "month"]).join(collected, ["customer_id", "month"]).join(first, "customer_id")
+    return joined.withColumn("tenure_months", F.months_between("month", "first_month")).select(
+        "customer_id", "month", "mrr", "next_year", *[F.col(c).cast("double").alias(c) for c in VALUE_FEATURES])
+
+
+def customer_value_forecast(features: DataFrame, present: dt.date | None, prior_months: int = 50) -> DataFrame:
+    """(kind, month, customer_id, mrr, predicted, actual): each paying customer's revenue over the next twelve months.
+
+    Rows of kind 'forecast' look ahead from the `present` month; rows of kind 'test' show what the same method would have said
+    a year before, next to what came. The method learns by what factor the next twelve months' revenue exceeds the running
+    MRR, from all customer-months whose next twelve months were over by then. Customers who paid within the last year and those
+    who did not have factors of their own, as have those in their first year, drawn towards the common factor as if by
+    `prior_months` more customer-months. Without any past, the running MRR is taken to last.
+    """
+    year_before = present and present.replace(year=present.year - 1)
+    running = F.greatest("running_mrr", F.lit(0.0))
+    groups = {"paying": F.col("collected") > 0, "first_year": F.col("tenure_months") < 12}
+    results = []
+    for kind, month, actual in (("test", year_before, F.col("next_year")), ("forecast", present, F.lit(None))):
+        past = features.where(F.col("month") <= F.add_months(F.lit(month).cast("date"), -12))
+        sums = [F.sum("next_year").cast("double").alias("came"), F.sum(running).alias("ran"), F.count("*").alias("months")]
+        whole = past.agg(*sums).first()
+        common = max(whole["came"] / whole["ran"], 0.0) if whole["ran"] else 12.0
+        weight = prior_months * whole["ran"] / whole["months"] if whole["ran"] else 1.0
+        factors = past.groupBy(*[c.alias(name) for name, c in groups.items()]).agg(*sums).select(
+            *groups, ((F.greatest("came", F.lit(0.0)) + weight * common) / (F.col("ran") + weight)).alias("factor"))
+        scored = features.where(F.col("month") == F.lit(month)).withColumns(groups).join(factors, [*groups], "left")
+        results.append(scored.select(
+            F.lit(kind).alias("kind"), "month", "customer_id", "mrr", (running * F.coalesce("factor", F.lit(common))).alias("predicted"),
+            actual.cast("decimal(28,2)").alias("actual")))
+    return results[0].unionByName(results[1])
+
+
 def _growth_path(history: list[tuple[int, float]], months: list[int], window: int = 12) -> list[tuple[float, float, float]]:
     """Forecast with lower and upper 80% bounds for each month number after a history of (month number, MRR).
 

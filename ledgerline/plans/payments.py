@@ -143,3 +143,40 @@ SELECT {q.month_of('f.payment_date')} AS month, count(*) AS failed_payments,
     AS DOUBLE) / count(*) AS recovery_rate
 FROM f GROUP BY 1
 """
+
+
+def invoice_retry_outcomes(payments: DataFrame, attempts: DataFrame) -> DataFrame:
+    """(attempt, invoices_tried, invoices_paid, amount_paid, paid_share, avg_days) for the first, second and each further attempt.
+
+    `attempts` links payments to the invoice they were to pay. Payments of one id are one payment: made on their earliest
+    day, and paid if any of them brought in money. What follows an invoice's first paid attempt no longer counts.
+    """
+    collected = (F.col("payment_amount") > 0) & (F.lower("payment_status") == "succeeded")
+    made = payments.where("payment_id is not null and payment_date is not null").groupBy("payment_id").agg(
+        F.min("payment_date").alias("day"), F.max(F.when(collected, F.col("payment_amount"))).alias("paid"))
+    links = attempts.where("payment_id is not null and invoice_id is not null").select("payment_id", "invoice_id").distinct()
+    in_time = Window.partitionBy("invoice_id").orderBy("day", "payment_id")
+    numbered = links.join(made, "payment_id").select(
+        F.row_number().over(in_time).alias("attempt"), "paid",
+        F.date_diff("day", F.first("day").over(in_time)).alias("days"),
+        F.count("paid").over(in_time.rowsBetween(Window.unboundedPreceding, -1)).alias("paid_before"))
+    return numbered.where("paid_before = 0").groupBy("attempt").agg(
+        F.count("*").alias("invoices_tried"),
+        F.count("paid").alias("invoices_paid"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,2)").alias("amount_paid"),
+        (F.count("paid") / F.count("*")).alias("paid_share"),
+        F.avg(F.when(F.col("paid").isNotNull(), F.col("days"))).alias("avg_days"),
+    )
+
+
+INVOICE_RETRY_OUTCOMES_SQL = f"""
+WITH p AS (SELECT payment_id, min(payment_date) AS day,
+             max(payment_amount) FILTER (WHERE payment_amount > 0 AND lower(payment_status) = 'succeeded') AS paid
+           FROM ({_P}) p WHERE payment_date IS NOT NULL GROUP BY 1),
+a AS (SELECT DISTINCT invoice_id, payment_id, day, paid FROM ({q.bronze('payment_attempts')}) l JOIN p USING (payment_id) WHERE invoice_id IS NOT NULL),
+n AS (SELECT a.*, (SELECT count(*) FROM a b WHERE b.invoice_id = a.invoice_id AND (b.day, b.payment_id) <= (a.day, a.payment_id)) AS attempt,
+        day - (SELECT min(day) FROM a b WHERE b.invoice_id = a.invoice_id) AS days
+      FROM a WHERE NOT EXISTS (SELECT 1 FROM a b WHERE b.invoice_id = a.invoice_id AND b.paid IS NOT NULL AND (b.day, b.payment_id) < (a.day, a.payment_id)))
+SELECT CAST(attempt AS INTEGER) AS attempt, count(*) AS invoices_tried, count(paid) AS invoices_paid, CAST(coalesce(sum(paid), 0) AS DECIMAL(28,2)) AS amount_paid,
+  count(paid) / count(*) AS paid_share, avg(days) FILTER (WHERE paid IS NOT NULL) AS avg_days FROM n GROUP BY 1
+"""

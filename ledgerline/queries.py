@@ -18,8 +18,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline import refresh
-from ledgerline.plans import accounts, approx, engagement, gold, lifecycle, models, payments, profile, quality, reports, revenue, silver
+from ledgerline import history, refresh
+from ledgerline.plans import accounts, approx, engagement, gold, lifecycle, models, paths, payments, profile, quality, reports, revenue, silver
 from ledgerline.schemas import FEEDS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from ledgerline.session import scratch_root
 from ledgerline.sources import export, jdbc
@@ -351,9 +351,18 @@ def payment_allocation_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lifecycle.payment_allocation_monthly(subs, typed(spark, raw_dir, "payments"), models.present_month(subs))
 
 
+def invoice_retry_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.invoice_retry_outcomes(typed(spark, raw_dir, "payments"), read_feed(spark, raw_dir, "payment_attempts"))
+
+
 # Engagement and accounts.
 
 
+def usage_paths_before_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    subs = typed(spark, raw_dir, "subscriptions")
+    return paths.usage_paths_before_churn(subs, typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"), models.present_month(subs))
+
+
 def onboarding_funnel_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lifecycle.onboarding_funnel_monthly(*[typed(spark, raw_dir, feed) for feed in FEEDS])
 
@@ -565,9 +574,24 @@ def stream_user_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sessions.current_sessions(spark, wh)
 
 
+def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _stream_run(spark, "customer_history")
+    wh = Warehouse(spark, run)
+    for _ in range(2):
+        history.keep_history(stream_feed(spark, raw_dir, "customer_deliveries"), wh, f"{run}/checkpoint")
+    return history.customer_versions(wh)
+
+
 # Approximate metrics.
 
 
+def approx_user_retention_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores a summary of each month, then compares the stored summaries."""
+    wh = warehouse_for(spark, "approx_user_retention_monthly")
+    wh.append(approx.month_summaries(typed(spark, raw_dir, "usage_events")), "state.month_users")
+    return approx.approx_user_retention_monthly(wh.read("state.month_users"))
+
+
 def approx_dau_mau_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_dau_mau_monthly(typed(spark, raw_dir, "usage_events"))
 
@@ -616,6 +640,14 @@ def churn_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.churn_risk_scores(features, models.present_month(subs))
 
 
+def customer_value_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the features first, as learning and scoring read them several times."""
+    subs = typed(spark, raw_dir, "subscriptions")
+    wh = warehouse_for(spark, "customer_value_forecast")
+    wh.replace(models.value_features(subs, typed(spark, raw_dir, "payments")), "state.value_features", count_rows=False)
+    return models.customer_value_forecast(wh.read("state.value_features"), models.present_month(subs))
+
+
 def mrr_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     subs = typed(spark, raw_dir, "subscriptions")
     return models.mrr_forecast(gold.mrr_monthly(subs), models.present_month(subs))

@@ -39,9 +39,11 @@ FEED_COLUMNS = {
     ],
     "usage_events": ["event_id", "user_id", "event_type", "event_date", "event_count"],
     "activity_log": ["activity_id", "user_id", "activity_type", "occurred_at", "received_at"],
+    "customer_deliveries": ["delivered_on", "customer_id", "customer_name", "industry", "country", "plan_type"],
+    "payment_attempts": ["payment_id", "invoice_id"],
 }
 
-#: Feeds that the daily refresh types and stores. The activity log is only streamed.
+#: Feeds that the daily refresh types and stores. The others are read by single jobs.
 FEEDS = ("customers", "users", "subscriptions", "payments", "usage_events")
 
 

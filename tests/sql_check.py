@@ -9,7 +9,10 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("raw_customers", "raw_users", "raw_subscriptions", "raw_payments", "raw_usage_events", "raw_activity_log")
+FEED_TABLES = (
+    "raw_customers", "raw_users", "raw_subscriptions", "raw_payments", "raw_usage_events", "raw_activity_log",
+    "raw_customer_deliveries", "raw_payment_attempts",
+)
 
 
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:

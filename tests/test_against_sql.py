@@ -5,9 +5,9 @@ import os
 import pytest
 
 from ledgerline import queries as Q
-from ledgerline import refresh
+from ledgerline import history, refresh
 from ledgerline.functions import sql_text
-from ledgerline.plans import engagement, gold, lifecycle, payments, profile, quality, reports, revenue
+from ledgerline.plans import approx, engagement, gold, lifecycle, paths, payments, profile, quality, reports, revenue
 
 from ledgerline.streaming import sessions
 
@@ -88,6 +88,10 @@ CASES = {
     "onboarding_funnel_monthly": lifecycle.ONBOARDING_FUNNEL_MONTHLY_SQL,
     "payment_allocation_monthly": lifecycle.PAYMENT_ALLOCATION_MONTHLY_SQL,
     "customer_survival_curve": lifecycle.CUSTOMER_SURVIVAL_CURVE_SQL,
+    "customer_history": history.CUSTOMER_HISTORY_SQL,
+    "invoice_retry_outcomes": payments.INVOICE_RETRY_OUTCOMES_SQL,
+    "usage_paths_before_churn": paths.USAGE_PATHS_BEFORE_CHURN_SQL,
+    "approx_user_retention_monthly": approx.USER_RETENTION_MONTHLY_SQL,  # exact for so few users
 }
 
 # The odd folder holds NULLs, repeated rows and repeated keys in every feed.
