@@ -150,7 +150,8 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str, id_col: str = "
 
     Words are runs of characters other than ASCII white space, A-Z lower-cased; each text has one end, counted as a word.
     Columns: the id column, n_tokens, n_known (words that the learned texts hold), train_tokens, base_score (add-one
-    smoothing of whole words, for comparison) and score. A null or empty text has its end alone. Repeated rows have equal
+    smoothing of whole words, for comparison), lattice_score (what the pieces alone give the words, without the end) and
+    score, which also counts whole words that the learned texts hold. A null or empty text has its end alone. Repeated rows have equal
     results. Other columns are not read, but for those in `learn`; a null `learn` is false.
     """
     with open(model_file, "rb") as f:
@@ -175,16 +176,16 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str, id_col: str = "
             logs = np.array([lattice.log_probability(w) for w in batch.column(2).to_pylist()])
             seen = np.maximum(c - DISCOUNT, 0) / max(total, 1)
             score = np.logaddexp(np.log(np.maximum(seen, 1e-300)), math.log(spare) + logs) / math.log(10)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], ["hash", "c", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score), pa.array(logs / math.log(10))], ["hash", "c", "score", "lattice"])
 
-    known = words.select("hash", "c", "word").mapInArrow(run, "hash long, c long, score double").checkpoint()
+    known = words.select("hash", "c", "word").mapInArrow(run, "hash long, c long, score double, lattice double").checkpoint()
     sent = known.where((F.col("c") > 0) & (F.col("c") * SENT_WORDS >= total)).toArrow().sort_by("hash")
-    table = [np.ascontiguousarray(sent.column(k).to_numpy()) for k in ("hash", "c", "score")]
+    table = [np.ascontiguousarray(sent.column(k).to_numpy()) for k in ("hash", "c", "score", "lattice")]
     end_base, end_score = float(base(ends)), math.log10(max(ends - DISCOUNT, 0) / total) if ends else -1.0
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text with the sums over its frequent words, and one for each of its other distinct words."""
-        hashes, counts, scores = table
+        hashes, counts, scores, lattices = table
         for batch in batches:
             for first, end, data, offsets in ta.slices(batch.column(2)):
                 data = ta.lower_ascii(data)
@@ -196,7 +197,8 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str, id_col: str = "
                 by_text = lambda values, own_rows: np.bincount(own_rows, values, size)
                 c, near = (counts[at[found]], rows[found]) if len(hashes) else (np.zeros(0), rows[:0])
                 sums = [np.bincount(rows, minlength=size) + 1, by_text((c > 0) * 1.0, near).astype(np.int64) + (ends > 0),
-                        by_text(base(c), near) + end_base, by_text(scores[at[found]] if len(hashes) else c, near) + end_score]
+                        by_text(base(c), near) + end_base, by_text(scores[at[found]] if len(hashes) else c, near) + end_score,
+                        by_text(lattices[at[found]] if len(hashes) else c, near).astype(float)]
                 rest, times = np.unique(np.stack([rows[~found], own[~found]]), axis=1, return_counts=True) if (~found).any() else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64))
                 of = np.concatenate([np.arange(size), rest[0]])
                 keys = batch.slice(first, size).select([0, 1]).take(pa.array(of))
@@ -205,18 +207,20 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str, id_col: str = "
                 yield pa.RecordBatch.from_arrays([
                     *keys.columns, pa.array(np.concatenate([key[:size], rest[1]])), pa.array(np.concatenate([np.zeros(size, np.int64), times])),
                     *(pa.array(np.concatenate([s, nothing.astype(s.dtype)])) for s in sums)],
-                    ["key", "id", "hash", "times", "n_tokens", "n_known", "base_score", "score"])
+                    ["key", "id", "hash", "times", "n_tokens", "n_known", "base_score", "score", "lattice_score"])
 
     parts = rows.select(F.xxhash64("id", "text").alias("key"), "id", "text").mapInArrow(
-        split, f"key long, id {kind}, hash long, times long, n_tokens long, n_known long, base_score double, score double")
-    rare = known.select(F.col("hash"), F.col("c"), F.col("score").alias("word_score"))
+        split, f"key long, id {kind}, hash long, times long, n_tokens long, n_known long, base_score double, score double, lattice_score double")
+    rare = known.select(F.col("hash"), F.col("c"), F.col("score").alias("word_score"), F.col("lattice").alias("word_lattice"))
     # A text's own row has times = 0, so a word that had its key by chance would add nothing.
     times, c = F.col("times"), F.coalesce("c", F.lit(0))
     summed = parts.join(rare, "hash", "left").groupBy("key", "id").agg(
         F.count_if(times == 0).alias("copies"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + times * (c > 0).cast("long")).alias("n_known"),
         F.sum(F.col("base_score") + times * F.log10((c + 1) / F.lit(float(total + distinct + 1)))).alias("base_score"),
-        F.sum(F.col("score") + times * F.coalesce("word_score", F.lit(0.0))).alias("score"))
+        F.sum(F.col("score") + times * F.coalesce("word_score", F.lit(0.0))).alias("score"),
+        F.sum(F.col("lattice_score") + times * F.coalesce("word_lattice", F.lit(0.0))).alias("lattice_score"))
     copies = F.col("copies")
     return summed.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(
         F.col("id").alias(id_col), (F.col("n_tokens") / copies).cast("long").alias("n_tokens"), (F.col("n_known") / copies).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") / copies).alias("base_score"), (F.col("score") / copies).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") / copies).alias("base_score"), (F.col("lattice_score") / copies).alias("lattice_score"),
+        (F.col("score") / copies).alias("score"))

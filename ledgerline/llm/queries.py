@@ -94,7 +94,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(7) == 2
     scored = lattice_lm.score_texts(docs, ~held_out, vocabulary("piece_bpe_32k.model"))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,3 +61,24 @@ def test_repeated_rows_nulls_and_empty_table(spark):
     assert got == [("1", 4, 4), ("1", 4, 4), ("2", 1, 1), ("3", 1, 1), ("None", 2, 1)]
     assert lm.score_texts(docs, F.lit(False), PIECES).count() == 5
     assert lm.score_texts(docs.limit(0), F.lit(True), PIECES).count() == 0
+
+
+def test_scores_of_plain_words(spark):
+    """Single words give the lattice's share of each word; texts then follow from counting."""
+    texts = ["river", "river stone", "stone", "qzx", "River river qzx", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    untaught = {r.doc_id: r for r in lm.score_texts(docs, F.lit(False), PIECES).collect()}
+    lattice = lm.Lattice(lm.vocabulary_weights(open(PIECES, "rb").read()))
+    for i, text in enumerate(texts):
+        assert untaught[i].lattice_score == pytest.approx(sum(lattice.log_probability(w) for w in text.lower().split()) / math.log(10))
+        assert untaught[i].score == pytest.approx(untaught[i].lattice_score - 1)
+
+    taught = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") < 3, PIECES).collect()}
+    counts, total = {"river": 2, "stone": 2}, 7  # three of the seven are ends
+    alone = {texts[i]: taught[i].lattice_score for i in (0, 2, 3)}
+    chance = lambda n, rest: math.log10(max(n - lm.DISCOUNT, 0) / total + rest)
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        assert taught[i].lattice_score == pytest.approx(sum(alone[w] for w in words))
+        spare = lm.DISCOUNT * 3 / total
+        assert taught[i].score == pytest.approx(sum(chance(counts.get(w, 0), spare * 10 ** alone[w]) for w in words) + chance(3, 0))
