@@ -67,8 +67,7 @@ def churn_features(subscriptions: DataFrame, payments: DataFrame, events: DataFr
 
     The features hold only what was known by the end of the month.
     """
-    flags = customer_month_flags(subscriptions)
-    first = flags.where("is_new").select("customer_id", F.col("month").alias("first_month"))
+    flags = customer_month_flags(subscriptions).withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
     act = events.where((F.col("event_count") > 0) & F.col("event_date").isNotNull() & F.col("user_id").isNotNull())
     per_user = act.groupBy(F.trunc("event_date", "month").alias("month"), "user_id").agg(
         F.count(F.lit(1)).alias("rows"))
@@ -79,12 +78,10 @@ def churn_features(subscriptions: DataFrame, payments: DataFrame, events: DataFr
         F.sum(F.when((F.col("payment_amount") > 0) & (F.lower("payment_status") == "succeeded"),
                      F.col("payment_amount"))).cast("double").alias("collected"),
         F.count(F.when(F.lower("payment_status") == "failed", F.lit(1))).alias("failed_payments"))
-    joined = (
-        flags.join(first, "customer_id")
-        .join(running_subscriptions(flags, subscriptions), ["customer_id", "month"], "left")
-        .join(usage, ["customer_id", "month"], "left")
-        .join(pay, ["customer_id", "month"], "left")
-    )
+    # Spark takes months expanded from subscriptions to be as small as these, and would gather them all to broadcast them.
+    joined = flags
+    for known in (running_subscriptions(flags, subscriptions), usage, pay):
+        joined = joined.join(known.hint("merge"), ["customer_id", "month"], "left")
     return joined.select(
         "customer_id", "month", "is_churned",
         F.months_between("month", "first_month").cast("double").alias("tenure_months"),

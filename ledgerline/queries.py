@@ -634,10 +634,12 @@ def customer_state_steady_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def churn_risk_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the features first, as learning and scoring read them several times."""
     subs = typed(spark, raw_dir, "subscriptions")
-    features = models.churn_features(
-        subs, typed(spark, raw_dir, "payments"), typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users"))
-    return models.churn_risk_scores(features, models.present_month(subs))
+    wh = warehouse_for(spark, "churn_risk_scores")
+    wh.replace(models.churn_features(
+        subs, typed(spark, raw_dir, "payments"), typed(spark, raw_dir, "usage_events"), typed(spark, raw_dir, "users")), "state.churn_features", count_rows=False)
+    return models.churn_risk_scores(wh.read("state.churn_features"), models.present_month(subs))
 
 
 def customer_value_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
