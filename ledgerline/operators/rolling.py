@@ -6,42 +6,30 @@ apart merge into one covered interval [first, last + L - 1]; the count for a
 day is then the number of intervals covering it, a running sum of +1/-1
 boundary markers over the calendar.  Work is proportional to the distinct
 (user, day) pairs, not to pairs times L: one window pass per user (at most
-one row per calendar day) numbers the intervals of every length at once.
+one row per calendar day) finds the ends of the intervals of every length.
 The final running sum runs over one row per calendar day between the first
 and last activity, which the calendar bounds.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def interval_marks(user_days: DataFrame, user: str, day: str, lengths: dict[str, int]) -> DataFrame:
-    """(day, name, delta): +1 where a merged covered interval starts, -1 the day after it ends.
+    """(day, name, delta): +1 where a merged covered interval starts, -1 the day after it ends; NULL users mark nothing.
 
-    Rows with a NULL user mark nothing (delta 0) but keep their days, so the
-    same distinct rows can also supply the calendar without a second scan.
+    An interval starts with a day that the user's day before is too far from, and ends with one that the next is too far from.
     """
     w = Window.partitionBy(user).orderBy(day)
-    gap = F.date_diff(F.col(day), F.lag(day).over(w))
-    numbered = user_days.select(
-        user,
-        day,
-        *[
-            F.sum(F.when(gap.isNull() | (gap >= length), F.lit(1)).otherwise(F.lit(0))).over(w).alias(f"_i_{name}")
-            for name, length in lengths.items()
-        ],
-    )
+    before, after = F.date_diff(F.col(day), F.lag(day).over(w)), F.date_diff(F.lead(day).over(w), F.col(day))
+    near = user_days.where(F.col(user).isNotNull()).select(day, before.alias("_before"), after.alias("_after"))
     marks = []
     for name, length in lengths.items():
-        iv = numbered.groupBy(user, f"_i_{name}").agg(F.min(day).alias("s"), F.max(day).alias("e"))
-        counted = F.when(F.col(user).isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        marks.append(iv.select(F.col("s").alias("day"), F.lit(name).alias("name"), counted.alias("delta")))
-        marks.append(iv.select(F.date_add("e", length).alias("day"), F.lit(name).alias("name"), (-counted).alias("delta")))
-    return reduce(DataFrame.unionByName, marks)
+        for gap, at, delta in (("_before", F.col(day), 1), ("_after", F.date_add(day, length), -1)):
+            marks.append(F.when(F.coalesce(F.col(gap) >= length, F.lit(True)), F.struct(at.alias("day"), F.lit(name).alias("name"), F.lit(delta).alias("delta"))))
+    return near.select(F.inline(F.array_compact(F.array(*marks))))
 
 
 def trailing_distinct_counts(

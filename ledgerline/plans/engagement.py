@@ -17,12 +17,22 @@ from ledgerline.plans.gold import engaged_events
 from ledgerline.operators.movement import customer_month_flags, customer_monthly_mrr
 from ledgerline.operators.rolling import trailing_distinct_counts
 from ledgerline.operators.runs import consecutive_runs, day_index, month_index
+from ledgerline.operators.spread import by_key
 
 
 def activity(events: DataFrame) -> DataFrame:
     return engaged_events(events)
 
 
+def active_days(events: DataFrame) -> DataFrame:
+    """Distinct (user_id, event_date), the days of a user in one task, NULL users included.
+
+    The days are made distinct before they meet by user, so a user with a large share of all rows brings a row for each day.
+    """
+    days = by_key(activity(events).select("user_id", "event_date"), "user_id", "event_date").distinct()
+    return by_key(days, "user_id")
+
+
 def event_type_monthly(events: DataFrame) -> DataFrame:
     act = activity(events)
     return act.groupBy(F.trunc("event_date", "month").alias("month"), "event_type").agg(
@@ -34,7 +44,7 @@ def event_type_monthly(events: DataFrame) -> DataFrame:
 
 def user_activity_streaks(events: DataFrame) -> DataFrame:
     """Each user's longest run of consecutive active days, the earliest on ties."""
-    days = activity(events).where(F.col("user_id").isNotNull()).select("user_id", "event_date").distinct()
+    days = active_days(events.where(F.col("user_id").isNotNull()))
     runs = consecutive_runs(days, "user_id", "event_date", day_index)
     best = runs.groupBy("user_id").agg(
         F.min(F.struct((-F.col("length")).alias("neg"), F.col("run_start"), F.col("run_end"))).alias("b")
@@ -53,7 +63,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     Days whose activity rows all lack a user still belong to the calendar; the
     same distinct (user, day) rows supply the calendar and the counts.
     """
-    days = activity(events).select("user_id", "event_date").distinct()
+    days = active_days(events)
     return trailing_distinct_counts(days, "user_id", "event_date", {"active_7d": 7, "active_28d": 28})
 
 

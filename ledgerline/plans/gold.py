@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import sql_text as q
 from ledgerline.operators.months import expand_months
 from ledgerline.operators.movement import customer_month_flags, monthly_customer_counts
+from ledgerline.operators.spread import by_key
 
 
 def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -78,9 +79,8 @@ def _user_days(events: DataFrame) -> DataFrame:
 def dau_mau_monthly(events: DataFrame) -> DataFrame:
     """(month, dau, mau, dau_mau_ratio) in one scan and one shuffle keyed by (month, user).
 
-    Each (month, user) keeps a 31-bit mask of its active days, combined
-    map-side, so a service user with a large share of all rows sends one small
-    row per month from each task.  Per month, MAU counts the non-NULL users;
+    Each (month, user) keeps a 31-bit mask of its active days; a service user
+    with a large share of all rows is spread by month.  Per month, MAU counts the non-NULL users;
     the sum of their masks' bit counts is the sum of the daily distinct-user
     counts, and the bit count of all masks OR-ed together (NULL users
     included) is the number of days with activity, the divisor of average DAU.
@@ -95,13 +95,17 @@ def user_month_masks(user_days: DataFrame) -> DataFrame:
     or repeated rows merge into the same result.
     """
     day_bit = F.expr("shiftleft(CAST(1 AS BIGINT), dayofmonth(event_date) - 1)")
-    return user_days.groupBy(F.trunc("event_date", "month").alias("month"), "user_id").agg(
-        F.bit_or(day_bit).alias("days"))
+    days = user_days.select(F.trunc("event_date", "month").alias("month"), "user_id", day_bit.alias("day"))
+    return by_key(days, "month", "user_id").groupBy("month", "user_id").agg(F.bit_or("day").alias("days"))
 
 
 def dau_mau_from_masks(masks: DataFrame) -> DataFrame:
     """DAU/MAU mart from (month, user_id, days) masks; several masks per user and month are merged."""
-    per_user = masks.groupBy("month", "user_id").agg(F.bit_or("days").alias("days"))
+    return _dau_mau(masks.groupBy("month", "user_id").agg(F.bit_or("days").alias("days")))
+
+
+def _dau_mau(per_user: DataFrame) -> DataFrame:
+    """DAU/MAU mart from one mask for each month and user."""
     known = F.col("user_id").isNotNull()
     monthly = per_user.groupBy("month").agg(
         F.count("user_id").alias("mau"),
@@ -119,7 +123,7 @@ def dau_mau_from_masks(masks: DataFrame) -> DataFrame:
 
 def dau_mau_from_user_days(user_days: DataFrame) -> DataFrame:
     """DAU/MAU mart from (event_date, user_id) activity rows, NULL users included; repeats are harmless."""
-    return dau_mau_from_masks(user_month_masks(user_days))
+    return _dau_mau(user_month_masks(user_days))
 
 
 def dashboard_monthly(

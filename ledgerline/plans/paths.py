@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import sql_text as q
 from ledgerline.operators.lookup import user_customers
 from ledgerline.operators.movement import customer_month_flags
+from ledgerline.operators.spread import by_key
 from ledgerline.plans.gold import engaged_events
 from ledgerline.plans.lifecycle import PRESENT_MONTH_SQL
 from ledgerline.plans.revenue import CUSTOMER_MONTHS_SQL
@@ -21,10 +22,10 @@ def active_types(subscriptions: DataFrame, events: DataFrame, users: DataFrame,
     `days` has a bit for each day of the month with such activity, `first` and `last` are the outermost of them. Activity is
     reduced to one row for each user, month and type before users are mapped to customers.
     """
-    day = F.dayofmonth("event_date")
-    per_user = engaged_events(events).where("user_id is not null and event_type is not null").groupBy(
-        "user_id", F.trunc("event_date", "month").alias("month"), "event_type").agg(
-        F.bit_or(F.expr("shiftleft(1L, dayofmonth(event_date))")).alias("days"), F.min(day).alias("first"), F.max(day).alias("last"))
+    active = engaged_events(events).where("user_id is not null and event_type is not null").select(
+        "user_id", F.trunc("event_date", "month").alias("month"), "event_type", F.dayofmonth("event_date").alias("day"))
+    per_user = by_key(active, "user_id", "month", "event_type").groupBy("user_id", "month", "event_type").agg(
+        F.bit_or(F.expr("shiftleft(1L, day)")).alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
     per_customer = per_user.join(user_customers(users), "user_id").groupBy("customer_id", "month", "event_type").agg(
         F.bit_or("days").alias("days"), F.min("first").alias("first"), F.max("last").alias("last"))
     months = customer_month_flags(subscriptions).where(F.col("month") < F.lit(present)).select("customer_id", "month", "is_churned")

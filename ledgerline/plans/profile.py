@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import sql_text as q
 from ledgerline.functions.parse import clean_cell, parse_count, parse_date, parse_flag, parse_money
+from ledgerline.operators.spread import by_key
 
 # Typed columns of each raw feed and the parser that types them.
 PARSED_COLUMNS = {
@@ -65,13 +66,9 @@ def duplicate_deliveries(events: DataFrame) -> DataFrame:
 
     versions counts distinct rows, comparing all columns with NULL equal to NULL.
     """
-    whole_row = F.struct(*[F.col(c) for c in events.columns])
-    return (
-        events.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct(whole_row).alias("versions"))
-        .where(F.col("deliveries") > 1)
-    )
+    rows = by_key(events.where(F.col("event_id").isNotNull()), "event_id")
+    versions = rows.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return versions.groupBy("event_id").agg(F.sum("_rows").alias("deliveries"), F.count(F.lit(1)).alias("versions")).where(F.col("deliveries") > 1)
 
 
 def _profile_sql(feed: str, column: str, parser) -> str:

@@ -23,3 +23,15 @@ def test_months_of_customers_are_never_broadcast(spark):
     tables = [spark.range(1).selectExpr(*[f"CAST(CAST(id AS string) AS {column.split()[1]}) AS {column.split()[0]}" for column in schema.split(", ")])
               for schema in (SUBSCRIPTIONS, PAYMENTS, EVENTS, USERS)]
     assert not re.search(r"BroadcastHashJoin \[customer_id#", plan(models.churn_features(*tables)))
+
+
+@pytest.mark.parametrize("query", [gold.dau_mau_monthly, engagement.user_activity_streaks, engagement.rolling_active_users, profile.duplicate_deliveries])
+def test_usage_is_dealt_out_before_it_is_grouped(spark, query):
+    lines = plan(query(spark.createDataFrame([], EVENTS))).splitlines()
+    deepest = [line for line in lines if "Exchange" in line or "Aggregate" in line][-1]
+    assert "REPARTITION_BY_NUM" in deepest
+
+
+def test_usage_paths_deal_out_usage_before_it_is_grouped(spark):
+    tables = [spark.createDataFrame([], schema) for schema in (SUBSCRIPTIONS, EVENTS, USERS)]
+    assert "REPARTITION_BY_NUM" in plan(paths.active_types(*tables, dt.date(2024, 1, 1)))
