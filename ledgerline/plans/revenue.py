@@ -336,33 +336,47 @@ GROUP BY f.month, i.industry
 """
 
 
+def subscription_spells(subscriptions: DataFrame) -> DataFrame:
+    """(customer_id, subscription_id, first, last, others): each run of months in a row that a subscription's rows cover.
+
+    Months are counted from year 0. `others` has all spells of a subscription that has several, else it is NULL.
+    """
+    first, last = F.col("start_date"), F.coalesce("end_date", "start_date")
+    rows = subscriptions.where("customer_id is not null and subscription_id is not null").select(
+        "customer_id", "subscription_id", (F.year(first) * 12 + F.month(first)).alias("first"), (F.year(last) * 12 + F.month(last)).alias("last")).where("first <= last")
+    own = Window.partitionBy("customer_id", "subscription_id").orderBy("first", "last")
+    reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("begins", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    runs = rows.withColumn("spell", F.sum("begins").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))).groupBy(
+        "customer_id", "subscription_id", "spell").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    spells = runs.groupBy("customer_id", "subscription_id").agg(F.collect_list(F.struct("first", "last")).alias("spells"))
+    return spells.select("customer_id", "subscription_id", F.when(F.size("spells") > 1, F.col("spells")).alias("others"), F.inline("spells"))
+
+
 def subscription_overlap_pairs(subscriptions: DataFrame) -> DataFrame:
     """(customer_id, subscription_a, subscription_b, overlap_months) for a customer's subscriptions sharing months.
 
-    Months in a row form a spell.  Two spells that overlap do so from the month
-    in which the later one begins, so only first months are joined with the
-    months others cover: each shared stretch gives one row, however long it is,
-    and no candidate pair fails.  A customer-month with very many subscriptions
-    is split across tasks by adaptive skew-join handling.
+    Two spells that overlap do so from the month in which the later one begins, so only first months are joined with the
+    months others cover. A pair is written where it first meets, with all its shared months: as many pairs as a customer
+    may have, they are never gathered. A customer-month with very many subscriptions is split across tasks by adaptive
+    skew-join handling.
     """
-    known = subscriptions.where(F.col("customer_id").isNotNull() & F.col("subscription_id").isNotNull())
-    months = expand_months(known.select("customer_id", "subscription_id", "start_date", "end_date")).select(
-        "customer_id", "subscription_id", "month").distinct()
-    own = Window.partitionBy("customer_id", "subscription_id")
-    at = months.select("customer_id", "subscription_id", (F.year("month") * 12 + F.month("month")).alias("at"))
-    spells = at.withColumn("spell", F.col("at") - F.row_number().over(own.orderBy("at")))
-    spell = Window.partitionBy("customer_id", "subscription_id", "spell")
-    spans = spells.withColumn("first", F.min("at").over(spell)).withColumn("last", F.max("at").over(spell))
-    begun = spans.where(F.col("at") == F.col("first")).select(
-        "customer_id", "at", F.col("subscription_id").alias("later"), F.col("last").alias("later_last"))
-    covered = spans.select("customer_id", "at", "subscription_id", "first", "last")
-    shared = begun.join(covered, ["customer_id", "at"]).where(F.col("later") != F.col("subscription_id")).where(
+    spells = subscription_spells(subscriptions)
+    begun = spells.select("customer_id", F.col("first").alias("at"), F.col("subscription_id").alias("later"), F.col("last").alias("later_last"), F.col("others").alias("later_others"))
+    covered = spells.withColumn("at", F.explode(F.sequence("first", "last")))
+    met = covered.join(begun.hint("merge"), ["customer_id", "at"]).where(F.col("later") != F.col("subscription_id")).where(
         (F.col("first") < F.col("at")) | (F.col("subscription_id") < F.col("later")))
-    return shared.groupBy(
+    shared = F.expr("""filter(flatten(transform(coalesce(others, array(struct(first, last))), x ->
+        transform(coalesce(later_others, array(struct(at AS first, later_last AS last))), y ->
+            struct(greatest(x.first, y.first) AS first, least(x.last, y.last) AS last)))), z -> z.first <= z.last)""")
+    once = F.col("others").isNull() & F.col("later_others").isNull()
+    months = F.aggregate(shared, F.lit(0), lambda n, z: n + z["last"] - z["first"] + 1)
+    return met.where(F.when(once, F.lit(True)).otherwise(F.array_min(shared)["first"] == F.col("at"))).select(
         "customer_id",
         F.least("later", "subscription_id").alias("subscription_a"),
         F.greatest("later", "subscription_id").alias("subscription_b"),
-    ).agg(F.sum(F.least("later_last", "last") - F.col("at") + 1).cast("int").alias("overlap_months"))
+        F.when(once, F.least("later_last", "last") - F.col("at") + 1).otherwise(months).cast("int").alias("overlap_months"),
+    )
 
 
 SUBSCRIPTION_OVERLAP_PAIRS_SQL = f"""

@@ -35,3 +35,9 @@ def test_usage_is_dealt_out_before_it_is_grouped(spark, query):
 def test_usage_paths_deal_out_usage_before_it_is_grouped(spark):
     tables = [spark.createDataFrame([], schema) for schema in (SUBSCRIPTIONS, EVENTS, USERS)]
     assert "REPARTITION_BY_NUM" in plan(paths.active_types(*tables, dt.date(2024, 1, 1)))
+
+
+def test_overlapping_pairs_are_not_gathered(spark):
+    lines = plan(revenue.subscription_overlap_pairs(spark.createDataFrame([], SUBSCRIPTIONS))).splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    assert not any("Aggregate" in line for line in lines[:join])
