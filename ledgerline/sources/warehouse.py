@@ -84,7 +84,9 @@ class Warehouse:
         number = int(versions[-1].path.rsplit("/", 1)[1].split("-")[1]) + 1 if versions else 1
         path = f"{self.path(table)}/version-{number:09d}-{uuid.uuid4().hex}"
         self._made.add(path)
-        df.write.partitionBy(*partition_by or []).parquet(path)
+        # A task sorts its rows by folder before it writes them. Gathered by folder first, they come in parts of bounded size.
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        rows.write.partitionBy(*partition_by or []).parquet(path)
         if partition_by:
             self._keep_columns(df, path)
         if self.sql_names:

@@ -41,3 +41,9 @@ def test_overlapping_pairs_are_not_gathered(spark):
     lines = plan(revenue.subscription_overlap_pairs(spark.createDataFrame([], SUBSCRIPTIONS))).splitlines()
     join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
     assert not any("Aggregate" in line for line in lines[:join])
+
+
+def test_rows_are_gathered_by_folder_before_a_split_table_is_written(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    assert wh.replace(spark.range(1000, numPartitions=8).selectExpr("id", "id % 2 AS year"), "silver.things", partition_by=["year"]) == 1000
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 2
