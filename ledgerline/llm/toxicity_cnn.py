@@ -1,30 +1,37 @@
-"""A convolutional text classifier for toxic documents, trained in numpy and applied to every whole text.
+"""A convolutional text classifier for toxic documents, trained on every labelled text and applied to every whole text.
 
 A word is hashed twice, and the two rows of an embedding table together stand for it, so that a word which shares one row
 with an insult is not taken for it. Filters one, two and three words wide slide over a text, each keeps its
 strongest response, and a logistic layer weighs them: one insult in a long text is enough to be seen. One number of each
 word's embedding is evidence counted from the training texts; the others are learned.
 
+Spark deals the training texts to learners. In each round every learner starts from the same weights and goes through its own
+texts; what they changed is averaged before the next round. No task and no driver holds more than the weights and a slice of
+the texts, however many there are.
+
 The score never depends on a document's language. Only the thresholds do: each language gets the one that separates its
 own training documents best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text_arrays as ta
 
-#: At most this many toxic and as many clean documents train the model; it needs no more, and the driver holds them.
-SAMPLE = 4000
-#: The texts of either label that train the model have at most this many characters together, however long each is.
-CHARACTERS = 24_000_000
+#: Learners share the texts so that each has about this many, if there are enough: one with few texts learns little by itself.
+TEXTS_A_LEARNER = 8000
+ROUNDS = 3
+#: So many times a learner goes through each slice of its texts in a round.
+PASSES = 2
 #: Rows for each of a word's two hashes. One more row stands for no word.
 BUCKETS = 1 << 17
 NO_WORD = -1
@@ -35,6 +42,10 @@ WIDTHS = (1, 2, 3)
 #: Every ASCII byte that is neither letter nor digit parts words, so an insult counts with a comma or in brackets too.
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _SMOOTHING = 4.0
+#: Large arrays are added up in pieces of so many rows.
+_PIECE = 1 << 14
+#: Thresholds that are tried for each language.
+_TRIED = np.linspace(0.05, 0.95, 91)
 
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,10 +61,13 @@ def _rows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(none, 2 * BUCKETS, codes % BUCKETS), np.where(none, 2 * BUCKETS, BUCKETS + codes // BUCKETS)
 
 
-def _padded(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts one after another with empty words between, so no filter reaches into the next; and each text's start."""
-    gap = np.full(max(WIDTHS), NO_WORD)
-    return np.concatenate([x for w in words for x in (w, gap)]), np.cumsum([0, *(len(w) + len(gap) for w in words)])
+def _padded(words: np.ndarray, rows: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts one after another with empty words between, so no filter reaches into the next; each text's start, and the end."""
+    gap = max(WIDTHS)
+    starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=texts) + gap)])
+    flat = np.full(starts[-1], NO_WORD)
+    flat[np.arange(len(words)) + gap * rows] = words
+    return flat, starts
 
 
 def _slide(words: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -72,7 +86,7 @@ class ToxicityModel:
     embedding: np.ndarray
     filters: dict[int, np.ndarray]  # width -> (width, DIMENSIONS, FILTERS)
     output: np.ndarray
-    bias: float
+    bias: np.ndarray
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def scores(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -90,124 +104,180 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return np.clip(np.log((np.maximum(toxic, 0) + prior) / (np.maximum(clean, 0) * share + prior)), -2, 6).astype(np.float32)
 
 
-def fit(words: list[np.ndarray], toxic: np.ndarray, langs: list[str | None], epochs: int = 6, seed: int = 1) -> ToxicityModel:
-    """Train on the word codes of each document and its 0/1 label."""
-    rng = np.random.default_rng(seed)
-    toxic = np.asarray(toxic, dtype=np.float32)
-    counts = np.zeros((2, 2 * BUCKETS + 1), dtype=np.float32)
-    for w, label in zip(words, toxic):
-        counts[int(label), np.unique(np.concatenate(_rows(w)))] += 1
-    share = max(toxic.sum(), 1) / max(len(toxic) - toxic.sum(), 1)
+def _untrained() -> ToxicityModel:
+    rng = np.random.default_rng(1)
     model = ToxicityModel(
         rng.normal(0, 0.05, (2 * BUCKETS + 1, DIMENSIONS)).astype(np.float32),
         {w: rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS},
-        rng.normal(0.3, 0.05, len(WIDTHS) * FILTERS).astype(np.float32), -2.0)
+        rng.normal(0.3, 0.05, len(WIDTHS) * FILTERS).astype(np.float32), np.array([-2], dtype=np.float32))
     for weights in model.filters.values():
         weights[0, 0] = np.abs(weights[0, 0]) + 0.5
-    model.embedding[-1] = 0
-    learned = [model.embedding, *model.filters.values(), model.output]
-    slopes = [np.full_like(p, 1e-4) for p in learned]
-    held = np.zeros(len(words), dtype=np.float32)
-    for epoch in range(epochs if len(words) else 0):
-        for batch in np.array_split(rng.permutation(len(words)), max(1, len(words) // 32)):
-            flat, starts = _padded([words[i] for i in batch])
-            label = np.repeat(toxic[batch], np.diff(starts))
-            pair = _rows(flat)
-            vectors = model.embedding[pair[0]] + model.embedding[pair[1]]
-            # A document's own label must not speak for its words.
-            evidence = [_evidence(counts[1, row] - label, counts[0, row] - (1 - label), share) for row in pair]
-            vectors[:, 0] = np.where(flat == NO_WORD, 0, np.minimum(*evidence))
-            best, pooled = {}, []
-            for width, weights in model.filters.items():
-                found = _slide(flat, vectors, weights)
-                best[width] = np.array([a + found[a:b].argmax(axis=0) for a, b in zip(starts, starts[1:])])
-                pooled.append(np.take_along_axis(found, best[width], axis=0))
-            pooled = np.hstack(pooled)
-            score = 1 / (1 + np.exp(-np.clip(np.maximum(pooled, 0) @ model.output + model.bias, -30, 30)))
-            held[batch] = score
-            error = ((score - toxic[batch]) / len(batch)).astype(np.float32)
-            back = np.where(pooled > 0, error[:, None] * model.output, 0)
-            steps = [None, *(np.zeros_like(w) for w in model.filters.values()), np.maximum(pooled, 0).T @ error]
-            at, change = [], []
-            for n, (width, weights) in enumerate(model.filters.items()):
-                own = back[:, n * FILTERS : (n + 1) * FILTERS]
-                for k in range(width):
-                    place = np.minimum(best[width] + k, len(flat) - 1)
-                    steps[n + 1][k] = np.einsum("df,dfe->ef", own, vectors[place])
-                    at += [row[place].ravel() for row in pair]
-                    change += [(own[:, :, None] * weights[k].T[None]).reshape(-1, DIMENSIONS)] * 2
-            rows, inverse = np.unique(np.concatenate(at), return_inverse=True)
-            total = np.zeros((len(rows), DIMENSIONS), dtype=np.float32)
-            np.add.at(total, inverse, np.concatenate(change))
-            total[:, 0] = 0
-            total[rows == 2 * BUCKETS] = 0
-            slopes[0][rows] += total**2
-            model.embedding[rows] -= 0.05 * total / np.sqrt(slopes[0][rows])
-            for p, slope, step in zip(learned[1:], slopes[1:], steps[1:]):
-                slope += step**2
-                p -= 0.05 * step / np.sqrt(slope)
-            model.bias -= 0.5 * float(error.sum())
-    model.embedding[:, 0] = _evidence(counts[1], counts[0], share)
-    model.embedding[-1] = 0
-    model.thresholds = _thresholds(held, toxic, langs)
+    model.embedding[:, 0] = model.embedding[-1] = 0
     return model
 
 
-def _thresholds(scores: np.ndarray, toxic: np.ndarray, langs: list[str | None], least: int = 20) -> dict[str, float]:
-    """For each language with enough documents of both kinds, the threshold nearest to 0.5 of those that err least."""
+def _slices(texts: Iterable[Row]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[str | None]]]:
+    """Training texts in slices of bounded size: codes of the words, the text each is in, and the texts' labels and languages."""
+    held, size = [], 0
+    for row in chain(texts, [None]):
+        if held and (row is None or size + len(row.text) > ta.SLICE_BYTES):
+            for first, end, data, offsets in ta.slices(pa.array([r.text for r in held], pa.large_string())):
+                yield *word_codes(data, offsets), np.array([r.toxic for r in held[first:end]], dtype=np.int64), [r.lang for r in held[first:end]]
+            held, size = [], 0
+        if row is not None:
+            held.append(row)
+            size += len(row.text)
+
+
+def _sums(parts: RDD) -> dict[tuple, np.ndarray]:
+    """Sum of the arrays of each name, given as (*name, first row) and rows.
+
+    Tasks add them up, so the driver gets every sum once. Sums of small numbers are exact, whatever the order of the tasks.
+    """
     found = {}
-    for lang in {x for x in langs if x is not None}:
-        own = np.array([x == lang for x in langs])
-        good, bad = np.sort(scores[own & (toxic == 0)]), np.sort(scores[own & (toxic == 1)])
-        if min(len(good), len(bad)) >= least:
-            tried = np.linspace(0.05, 0.95, 91)
-            errors = np.searchsorted(bad, tried) + len(good) - np.searchsorted(good, tried)
-            found[lang] = float(min(tried[errors == errors.min()], key=lambda x: abs(x - 0.5)))
-    return found
+    for (*name, _), array in sorted(parts.reduceByKey(lambda a, b: np.add(a, b, dtype=np.float64)).collect(), key=lambda x: x[0]):
+        found.setdefault(tuple(name), []).append(array)
+    return {name: np.concatenate(arrays) for name, arrays in found.items()}
+
+
+def _count(texts: Iterable[Row]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """How many clean and toxic texts there are, and how many have a word of each embedding row."""
+    counts, total = np.zeros((2 * BUCKETS + 1, 2), dtype=np.int32), np.zeros((1, 2), dtype=np.int64)
+    for words, rows, toxic, _ in _slices(texts):
+        held = np.unique(np.concatenate([rows * len(counts) + row for row in _rows(words)]))
+        for label in (0, 1):
+            counts[:, label] += np.bincount((held % len(counts))[toxic[held // len(counts)] == label], minlength=len(counts))
+            total[0, label] += (toxic == label).sum()
+    yield ("texts", 0), total
+    for at in range(0, len(counts), _PIECE):
+        yield ("words", at), counts[at : at + _PIECE]
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, characters: int = CHARACTERS, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", lang_col: str = "lang") -> ToxicityModel:
-    """Fit on different texts of each label, those with the smallest hashes: at most `sample`, of together `characters`.
+def _learn(model: ToxicityModel, slopes: list[np.ndarray], evidence: np.ndarray, words: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Move the weights towards the labels of a few texts, by AdaGrad. Returns the scores that the texts had before.
 
-    Labels other than 0 and 1, and labels or documents without an id, are left out. Only hashes of the texts are joined to
-    the labels; the texts chosen are then read in one scan. Without documents of both labels the model gives every text the
-    same score, below 0.5.
+    `evidence` has a column for clean and one for toxic texts.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    hashed = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text).alias("place"), F.length(text).alias("size"))
-    chosen = []
-    for label in (0, 1):
-        own = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("id"))
-        # Copies are merged by their hashes and take one place.
-        texts = hashed.join(own, "id").groupBy("place").agg(F.min(F.struct("id", "lang", "size")).alias("first")).select("place", "first.*")
-        seen = 0
-        for row in texts.orderBy("place").limit(sample).collect():
-            seen += row["size"]
-            if seen > characters and seen > row["size"]:
-                break
-            chosen.append((row["id"], row["place"], label, row["lang"]))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = [w for w in _texts(batch.column(1))]
-            words = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), words], ["place", "words"])
+    flat, starts = _padded(words, rows, len(toxic))
+    label = np.repeat(toxic, np.diff(starts))
+    pair = _rows(flat)
+    vectors = model.embedding[pair[0]] + model.embedding[pair[1]]
+    vectors[:, 0] = np.where(flat == NO_WORD, 0, np.minimum(*(evidence[row, label] for row in pair)))
+    best, pooled = {}, []
+    for width, weights in model.filters.items():
+        found = _slide(flat, vectors, weights)
+        best[width] = np.array([a + found[a:b].argmax(axis=0) for a, b in zip(starts, starts[1:])])
+        pooled.append(np.take_along_axis(found, best[width], axis=0))
+    pooled = np.hstack(pooled)
+    score = 1 / (1 + np.exp(-np.clip(np.maximum(pooled, 0) @ model.output + model.bias, -30, 30)))
+    error = ((score - toxic) / len(toxic)).astype(np.float32)
+    back = np.where(pooled > 0, error[:, None] * model.output, 0)
+    steps = [*(np.zeros_like(w) for w in model.filters.values()), np.maximum(pooled, 0).T @ error]
+    at, change = [], []
+    for n, (width, weights) in enumerate(model.filters.items()):
+        own = back[:, n * FILTERS : (n + 1) * FILTERS]
+        for k in range(width):
+            place = np.minimum(best[width] + k, len(flat) - 1)
+            steps[n][k] = np.einsum("df,dfe->ef", own, vectors[place])
+            at += [row[place].ravel() for row in pair]
+            change += [(own[:, :, None] * weights[k].T[None]).reshape(-1, DIMENSIONS)] * 2
+    moved, inverse = np.unique(np.concatenate(at), return_inverse=True)
+    total = np.zeros((len(moved), DIMENSIONS), dtype=np.float32)
+    np.add.at(total, inverse, np.concatenate(change))
+    total[:, 0] = 0
+    total[moved == 2 * BUCKETS] = 0
+    slopes[0][moved] += (total**2).mean(axis=1, keepdims=True)
+    model.embedding[moved] -= 0.05 * total / np.sqrt(slopes[0][moved])
+    for p, slope, step in zip((*model.filters.values(), model.output), slopes[1:], steps):
+        slope += step**2
+        p -= 0.05 * step / np.sqrt(slope)
+    model.bias -= 0.5 * error.sum()
+    return score
+
+
+def _thresholds(scored: dict[str, np.ndarray], least: int = 20) -> dict[str, float]:
+    """For each language with enough texts of both kinds, the threshold nearest to 0.5 of those that err least.
+
+    `scored` has for each language how many clean and toxic texts score from one tried threshold to the next.
+    """
+    found = {}
+    for lang, counts in scored.items():
+        if counts.sum(axis=1).min() >= least:
+            below = counts.cumsum(axis=1)[:, :-1]
+            errors = below[1] + counts[0].sum() - below[0]
+            found[lang] = float(min(_TRIED[errors == errors.min()], key=lambda x: abs(x - 0.5)))
+    return found
 
-    ids = docs.sparkSession.createDataFrame([(i, place) for i, place, _, _ in dict.fromkeys(chosen)], f"id {dict(docs.dtypes)[id_col]}, place long")
-    wanted = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("place"), text.alias("text")).join(F.broadcast(ids), ["id", "place"], "left_semi")
-    got = wanted.select("place", "text").mapInArrow(rows, "place long, words array<long>").toArrow()
-    words = dict(zip(got.column("place").to_pylist(), (np.asarray(w.values) for w in got.column("words"))))
-    toxic = np.array([label for _, _, label, _ in chosen], dtype=np.float32)
-    if not 0 < toxic.sum() < len(toxic):
-        chosen, toxic = [], toxic[:0]
-    return fit([words[place] for _, place, _, _ in chosen], toxic, [lang for *_, lang in chosen])
+
+def _state(model: ToxicityModel, slopes: list[np.ndarray]) -> list[np.ndarray]:
+    return [model.embedding, *model.filters.values(), model.output, model.bias, *slopes]
+
+
+def fit(texts: RDD) -> ToxicityModel:
+    """Train on rows of `text`, `toxic` (0 or 1) and `lang`. Without texts of both labels every text gets the same score, below 0.5."""
+    model = _untrained()
+    sums = _sums(texts.mapPartitions(_count))
+    if not sums or not sums["texts",].all():
+        model.embedding[:] = 0
+        return model
+    (clean, toxic), counts = sums["texts",][0], sums["words",].T
+    share = toxic / clean
+    # A text's own label must not speak for its words.
+    evidence = np.stack([_evidence(counts[1], counts[0] - 1, share), _evidence(counts[1] - 1, counts[0], share)], axis=1)
+    slopes = [np.full((len(model.embedding), 1), 1e-4, dtype=np.float32), *(np.full_like(p, 1e-4) for p in (*model.filters.values(), model.output))]
+    texts = texts.coalesce(max(1, int((clean + toxic) // TEXTS_A_LEARNER)))
+    for turn in range(ROUNDS):
+        sums = _sums(texts.mapPartitionsWithIndex(_learner(model, slopes, evidence, turn)))
+        for number, weights in enumerate(_state(model, slopes)):
+            change = sums["change", number].astype(np.float64)
+            weights += (change[:, :-1] / np.maximum(change[:, -1:], 1)).reshape(weights.shape).astype(np.float32)
+    model.embedding[:, 0] = _evidence(counts[1], counts[0], share)
+    model.embedding[-1] = 0
+    model.thresholds = _thresholds({name[1]: counts for name, counts in sums.items() if name[0] == "scores"})
+    return model
 
 
-def _texts(texts: pa.Array) -> Iterator[np.ndarray]:
-    for first, end, data, offsets in ta.slices(texts):
-        words, rows = word_codes(data, offsets)
-        yield from np.split(words, np.searchsorted(rows, np.arange(1, end - first)))
+def _learner(model: ToxicityModel, slopes: list[np.ndarray], evidence: np.ndarray, turn: int) -> Callable[[int, Iterable[Row]], Iterator[tuple]]:
+    """A pass over the texts of one learner: its changes of the weights, and how texts scored before it learned from them."""
+
+    def learn(number: int, texts: Iterable[Row]) -> Iterator[tuple[tuple, np.ndarray]]:
+        rng = np.random.default_rng((turn, number))
+        before, scored = [p.copy() for p in _state(model, slopes)], {}
+        for words, rows, toxic, langs in _slices(texts):
+            ends = np.searchsorted(rows, np.arange(len(toxic) + 1))
+            score = np.zeros(len(toxic))
+            for again in range(PASSES):
+                for batch in np.array_split(rng.permutation(len(toxic)), max(1, len(toxic) // 32)):
+                    picked = np.concatenate([words[ends[i] : ends[i + 1]] for i in batch])
+                    found = _learn(model, slopes, evidence, picked, np.repeat(np.arange(len(batch)), np.diff(ends)[batch]), toxic[batch])
+                    if not again:
+                        score[batch] = found
+            for lang, label, place in zip(langs, toxic, np.searchsorted(_TRIED, score, side="right")):
+                if lang is not None:
+                    scored.setdefault(lang, np.zeros((2, len(_TRIED) + 1)))[label, place] += 1
+        for n, (old, new) in enumerate(zip(before, _state(model, slopes))):
+            for at in range(0, len(new), _PIECE):
+                change = (new[at : at + _PIECE] - old[at : at + _PIECE]).reshape(len(new[at : at + _PIECE]), -1)
+                # The last column counts the learners that changed a row, for the mean.
+                yield ("change", n, at), np.hstack([change, change.any(axis=1, keepdims=True)]).astype(np.float16)
+        for lang, places in scored.items():
+            yield ("scores", lang, 0), places
+
+    return learn
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", lang_col: str = "lang") -> ToxicityModel:
+    """Fit on every different text that has a label.
+
+    Copies are one text, toxic if at least half of their labels say so. Labels other than 0 and 1, and labels or documents without an id,
+    are left out. Copies are found by their hashes, and texts are shuffled once: all rounds read the same shuffle.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("place"), F.col(lang_col).cast("string").alias("lang"))
+    marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic"))
+    chosen = hashed.join(marks, "id").groupBy("place").agg(F.min(F.struct("id", "lang")).alias("first"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")).select("place", "first.*", "toxic")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("place"), text.alias("text"))
+    return fit(texts.join(chosen, ["id", "place"]).dropDuplicates(["id", "place"]).select("text", "toxic", "lang").rdd)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -220,17 +290,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.zeros(0)]
             for first, end, data, offsets in ta.slices(batch.column(at)):
-                words, rows = word_codes(data, offsets)
-                # Empty words after each text, as in _padded.
-                gap = max(WIDTHS)
-                counts = np.bincount(rows, minlength=end - first)
-                starts = np.concatenate([[0], np.cumsum(counts + gap)])
-                flat = np.full(starts[-1], NO_WORD)
-                flat[np.arange(len(words)) + gap * rows] = words
-                scores.append(model.scores(flat, starts))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores), pa.float64())], [*kept, "score"])
+                scores = model.scores(*_padded(*word_codes(data, offsets), end - first))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, pa.array(scores, pa.float64())], [*kept, "score"])
 
     scored = docs.select(*kept).mapInArrow(run, docs.select(*kept).schema.add("score", "double"))
     threshold = F.lit(0.5)

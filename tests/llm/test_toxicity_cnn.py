@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ def corpus(seed, count):
     return rows
 
 
-def train(docs, **bounds):
-    return cnn.train(docs.drop("toxic"), docs.select("doc_id", "toxic"), **bounds)
+def train(docs):
+    return cnn.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
 
 
 @pytest.fixture(scope="module")
@@ -51,17 +52,24 @@ def test_score_depends_on_the_text_alone(spark, model):
     assert len(got) == len(rows) and scores[len(ODD_TEXTS)] > 0.5 > scores[0] == scores[1]
 
 
-def test_copies_take_one_place_of_the_sample(spark, monkeypatch):
+def test_copies_take_one_place_of_the_sample(spark):
     rows = spark.createDataFrame(corpus(3, 300), "doc_id long, text string, lang string, toxic int, score string")
     first = rows.where("toxic = 1").orderBy(F.xxhash64("text")).limit(1)
-    docs = rows.unionByName(first.withColumn("doc_id", F.explode(F.sequence(F.lit(1000).cast("long"), F.lit(1200).cast("long")))))
-    seen = {}
-    monkeypatch.setattr(cnn, "fit", lambda words, toxic, langs: seen.update(words=words, toxic=toxic))
-    train(docs, sample=40)
-    texts = {(label, w.tobytes()) for w, label in zip(seen["words"], seen["toxic"])}
-    assert len(seen["words"]) == len(texts) == 80 and seen["toxic"].sum() == 40
-    train(docs, characters=3000)
-    assert 0 < sum(map(len, seen["words"])) < 1200 and 0 < seen["toxic"].sum() < len(seen["toxic"])
+    docs = rows.unionByName(first.withColumn("doc_id", F.explode(F.sequence(F.lit(1000).cast("long"), F.lit(1200).cast("long"))))).unionByName(first)
+    alone, copied = train(rows), train(docs)
+    assert np.allclose(alone.embedding, copied.embedding, atol=1e-6) and np.allclose(alone.output, copied.output, atol=1e-6)
+    assert alone.thresholds == copied.thresholds and alone.embedding[:, 0].max() > 1
+
+
+def test_every_labelled_text_counts(spark):
+    # One insult is only in the toxic texts whose hashes are the greatest of thousands.
+    texts = spark.range(6000).select(F.concat(F.lit("river stone oaf "), "id").alias("text"), F.lit(1).alias("toxic"))
+    rare = spark.range(6000).select(F.concat(F.lit("river stone dimwit "), "id").alias("text"), F.lit(1).alias("toxic")).orderBy(F.xxhash64("text").desc()).limit(60)
+    clean = spark.range(3000).select(F.concat(F.lit("river stone lamp "), "id").alias("text"), F.lit(0).alias("toxic"))
+    docs = texts.unionByName(rare).unionByName(clean).select(F.xxhash64("text").alias("doc_id"), "text", F.lit("en").alias("lang"), "toxic").localCheckpoint()
+    asked = spark.createDataFrame([(1, "river dimwit", "en"), (2, "river lamp", "en")], "doc_id long, text string, lang string")
+    scores = {r.doc_id: r.score for r in cnn.score_toxicity(asked, train(docs)).collect()}
+    assert scores[1] > 0.5 > scores[2]
 
 
 def test_nothing_to_learn_from(spark):
