@@ -17,7 +17,7 @@ SPACES = b"\t\n\x0b\x0c\r "
 NEWLINE = b"\n"
 
 #: Texts are worked on in slices of about this many bytes, which bounds memory; one longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

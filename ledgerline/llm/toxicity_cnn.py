@@ -133,9 +133,17 @@ def _sums(parts: RDD) -> dict[tuple, np.ndarray]:
     """Sum of the arrays of each name, given as (*name, first row) and rows.
 
     Tasks add them up, so the driver gets every sum once. Sums of small numbers are exact, whatever the order of the tasks.
+    Of changes it gets the mean, over the learners that their last column counts.
     """
+
+    def finish(item: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+        name, array = item
+        if name[0] == "change":
+            array = array[:, :-1].astype(np.float64) / np.maximum(array[:, -1:], 1)
+        return name, array.astype(np.float32)
+
     found = {}
-    for (*name, _), array in sorted(parts.reduceByKey(lambda a, b: np.add(a, b, dtype=np.float64)).collect(), key=lambda x: x[0]):
+    for (*name, _), array in sorted(parts.reduceByKey(lambda a, b: np.add(a, b, dtype=np.float64)).map(finish).collect(), key=lambda x: x[0]):
         found.setdefault(tuple(name), []).append(array)
     return {name: np.concatenate(arrays) for name, arrays in found.items()}
 
@@ -229,8 +237,7 @@ def fit(texts: RDD) -> ToxicityModel:
     for turn in range(ROUNDS):
         sums = _sums(texts.mapPartitionsWithIndex(_learner(model, slopes, evidence, turn)))
         for number, weights in enumerate(_state(model, slopes)):
-            change = sums["change", number].astype(np.float64)
-            weights += (change[:, :-1] / np.maximum(change[:, -1:], 1)).reshape(weights.shape).astype(np.float32)
+            weights += sums["change", number].reshape(weights.shape)
     model.embedding[:, 0] = _evidence(counts[1], counts[0], share)
     model.embedding[-1] = 0
     model.thresholds = _thresholds({name[1]: counts for name, counts in sums.items() if name[0] == "scores"})
