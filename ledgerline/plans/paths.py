@@ -20,16 +20,18 @@ def active_types(subscriptions: DataFrame, events: DataFrame, users: DataFrame,
     """(customer_id, month, is_churned, event_type, days, first, last) for customer-months before the present one.
 
     `days` has a bit for each day of the month with such activity, `first` and `last` are the outermost of them. Activity is
-    reduced to one row for each user, month and type before users are mapped to customers.
+    reduced to one row for each user, month and type before users are mapped to customers. A customer's month stays in one task
+    from there on.
     """
     active = engaged_events(events).where("user_id is not null and event_type is not null").select(
         "user_id", F.trunc("event_date", "month").alias("month"), "event_type", F.dayofmonth("event_date").alias("day"))
     per_user = by_key(active, "user_id", "month", "event_type").groupBy("user_id", "month", "event_type").agg(
         F.bit_or(F.expr("shiftleft(1L, day)")).alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
-    per_customer = per_user.join(user_customers(users), "user_id").groupBy("customer_id", "month", "event_type").agg(
+    owned = by_key(per_user, "user_id").join(user_customers(users), "user_id")
+    per_customer = by_key(owned, "customer_id", "month").groupBy("customer_id", "month", "event_type").agg(
         F.bit_or("days").alias("days"), F.min("first").alias("first"), F.max("last").alias("last"))
     months = customer_month_flags(subscriptions).where(F.col("month") < F.lit(present)).select("customer_id", "month", "is_churned")
-    return per_customer.join(months, ["customer_id", "month"])
+    return per_customer.join(by_key(months, "customer_id", "month"), ["customer_id", "month"])
 
 
 def usage_paths_before_churn(subscriptions: DataFrame, events: DataFrame, users: DataFrame, present: dt.date | None, percent: int = 1) -> DataFrame:

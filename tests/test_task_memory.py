@@ -37,6 +37,14 @@ def test_usage_paths_deal_out_usage_before_it_is_grouped(spark):
     assert "REPARTITION_BY_NUM" in plan(paths.active_types(*tables, dt.date(2024, 1, 1)))
 
 
+def test_usage_of_customers_is_dealt_out_before_it_is_grouped(spark):
+    tables = [spark.createDataFrame([], schema) for schema in (SUBSCRIPTIONS, EVENTS, USERS)]
+    exchanges = [line for line in plan(paths.active_types(*tables, dt.date(2024, 1, 1))).splitlines() if "Exchange" in line]
+    by_month = [line for line in exchanges if re.search(r"hashpartitioning\(customer_id#\d+, month#", line)]
+    assert sum("REPARTITION_BY_NUM" in line for line in by_month) == 2
+    assert sum("ENSURE_REQUIREMENTS" in line for line in by_month) == 1  # the distinct months of subscriptions
+
+
 def test_overlapping_pairs_are_not_gathered(spark):
     lines = plan(revenue.subscription_overlap_pairs(spark.createDataFrame([], SUBSCRIPTIONS))).splitlines()
     join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
