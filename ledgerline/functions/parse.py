@@ -48,6 +48,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
+# Most numbers: digits with an optional fraction and nothing around them. Told first, they need no trimming, the slowest step.
+_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,9 +64,8 @@ def clean_cell(c: Column | str) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """Date of a y-M-d text (time of day dropped); NULL for other forms and impossible dates."""
-    c = _col(c)
-    day_part = F.regexp_extract(c, DATE_PATTERN, 1)
-    return F.when(c.rlike(DATE_PATTERN), day_part.try_cast("date"))
+    # The extract of a text that does not match is empty, which is no date.
+    return F.regexp_extract(_col(c), DATE_PATTERN, 1).try_cast("date")
 
 
 def parse_time(c: Column | str) -> Column:
@@ -75,7 +77,7 @@ def parse_time(c: Column | str) -> Column:
 
 def _number_text(c: Column) -> Column:
     trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)
+    return F.when(c.rlike(_PLAIN_NUMBER), c).when(trimmed.rlike(NUMBER_PATTERN), trimmed)
 
 
 def parse_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

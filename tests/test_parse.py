@@ -64,3 +64,7 @@ def test_row_payload_keeps_nulls_and_text_forms(spark):
 
 def test_date_before_a_line_break_is_no_date(spark):
     assert one_column(spark, ["2024-01-01", "2024-01-01\n", "2024-01-01 10:00:00\n"], parse_date) == [dt.date(2024, 1, 1), None, None]
+
+
+def test_a_date_is_matched_against_its_pattern_once(spark):
+    assert str(parse_date("s")).count("[0-9]{4}") == 1
