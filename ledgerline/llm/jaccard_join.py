@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text_arrays as ta
@@ -113,13 +113,20 @@ def _spread(signed: DataFrame, roots: DataFrame, lowest: DataFrame, id_col: str)
         F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def shared_members(members: DataFrame) -> DataFrame:
+    """The rows (set_id, token) whose token stands in more than one row, with that number as df.
+
+    Counted where the rows lie, as most of them leave here: a join with the counts would shuffle every token twice.
+    """
+    return members.withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1")
+
+
 def _links(base: DataFrame, by_set: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): linked pairs of different sets that connect every group of linked sets."""
     size = F.col("n_shingles")
     misses = size - F.ceil(size * percent / 100)
     keys = by_set.select("set_id", F.explode("members").alias("token"))
-    shared = keys.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    met = keys.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("met"))
+    met = shared_members(keys).groupBy("set_id").agg(F.count("*").alias("met"))
     # Of any partner's members, at least this many are in both prefixes.
     least = F.floor(F.ceil(size * percent / 100) * _spare(percent) / 100) + 1
     chosen = by_set.select("set_id", "id", "n_shingles").join(met, "set_id").where(F.col("met") >= least).select("id").checkpoint()
@@ -130,8 +137,7 @@ def _links(base: DataFrame, by_set: DataFrame, words: int, percent: int) -> Data
     sets = sets.where("set_id is not null").checkpoint()
 
     tokens = sets.select("set_id", F.explode("members").alias("token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = tokens.join(common, "token").groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("df", "token"))).alias("t"))
+    ranked = shared_members(tokens).groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("df", "token"))).alias("t"))
     ranked = ranked.join(sets.select("set_id", "n_shingles").distinct(), "set_id")
     # Members that no other set has come first in this order: they take places of the prefix and join with nothing.
     alone = size - F.size("t")

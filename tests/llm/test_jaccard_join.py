@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerline.llm.jaccard_join import jaccard_groups
+from ledgerline.llm.jaccard_join import jaccard_groups, shared_members
 from tests.llm.corpora import near_copies
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -49,3 +49,10 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_members_are_found_with_one_shuffle(spark):
+    rows = [(1, 10), (2, 10), (2, 20), (3, 30), (3, 10), (4, 30)]
+    shared = shared_members(spark.createDataFrame(rows, "set_id long, token long"))
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, shared.select("set_id", "token", "df").collect())) == [(1, 10, 3), (2, 10, 3), (3, 10, 3), (3, 30, 2), (4, 30, 2)]
